@@ -1,0 +1,2 @@
+-- uses: printable_figures
+SELECT review_count, title FROM printable_figures
