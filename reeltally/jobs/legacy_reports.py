@@ -13,7 +13,7 @@ from reeltally.functions.titles import utf16_order
 from reeltally.operators.ordering import greatest_per_key
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.csv_records import RATINGS_CSV, is_data_line
-from reeltally.sources.lines import parse_once
+from reeltally.sources.lines import compute_once
 from reeltally.sources.report_files import (
     POPULARITY_REPORT,
     TOP_RATED_REPORT,
@@ -42,14 +42,14 @@ def write_legacy_top_rated(movie_lines: DataFrame, rating_lines: DataFrame, fold
 def _ratings(lines: DataFrame) -> DataFrame:
     pieces = split_plain(F.col("line"))
     values = {"movie_id": as_integer(F.get(pieces, 1)), "rating": as_score(F.get(pieces, 2))}
-    return parse_once(lines.where(is_data_line(RATINGS_CSV)), values)
+    return compute_once(lines.where(is_data_line(RATINGS_CSV)), values)
 
 
 def _titles(lines: DataFrame, raw_title: Column) -> DataFrame:
     movie_id = as_integer(F.substring_index("line", ",", 1))
     title = F.col("title")
     return (
-        parse_once(lines, {"movie_id": movie_id, "title": strip_outer_quotes(raw_title)})
+        compute_once(lines, {"movie_id": movie_id, "title": strip_outer_quotes(raw_title)})
         .where(has_movie() & (title != "") & ~title.contains("\t"))
         .groupBy("movie_id")
         .agg(F.max_by(title, utf16_order(title)).alias("title"))

@@ -35,7 +35,8 @@ def fit_biases(scores: Links, iterations: int, movie_damping: float, user_dampin
     movie_offset = offset(F.col("user_offset"), movie_damping).alias("movie_offset")
     user_offset = offset(F.col("movie_offset"), user_damping).alias("user_offset")
     unbiased = scores.rows.withColumn("user_offset", F.lit(0.0))
-    movies = scores.save(unbiased.groupBy("movie_id").agg(movie_offset))
+    movies = unbiased.groupBy("movie_id").agg(movie_offset)
     for _ in range(iterations - 1):
         movies = scores.send(scores.send(movies, "user_id", user_offset), "movie_id", movie_offset)
+    movies = scores.save(movies)
     return Biases(mean, movies, scores.attach(movies).groupBy("user_id").agg(user_offset))

@@ -38,9 +38,8 @@ def find_communities(edges: DataFrame, sweeps: int) -> DataFrame:
 def _move(graph: Links, labels: DataFrame, total_strength: int | None, sweep: int) -> DataFrame:
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     offers = balanced_join(labels, volumes, "community")
-    offers = graph.save(offers.select(F.col("node").alias("neighbor"), "community", "volume"))
     ties = (
-        graph.attach(offers)
+        graph.attach(offers.select(F.col("node").alias("neighbor"), "community", "volume"))
         .groupBy("node", "strength", "community", "volume")
         .agg(F.sum("weight").alias("tie"), F.max(F.col("node") == F.col("neighbor")).alias("own"))
     )

@@ -3,35 +3,51 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import SALT, copy_to_salts, fits_broadcast, hot_keys, salt
+from reeltally.operators.skew import SALT, broadcast_limit, copy_to_salts, hot_keys, salt
 from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import Workspace
 
+# Saving cuts the lineage, which bounds both the plan and the work that a lost executor repeats.
+_STEPS_PER_SAVE = 4
+
+_BYTES_PER_NUMBER = 8
+
 
 class Links(Workspace):
     """Links stored once, and a workspace for the values computed from them.
 
-    Values small enough to broadcast are broadcast. For larger ones the links are partitioned by
-    that end once, with hot ends split, and cached. From then on each step shuffles only values and
-    partial aggregates, never the links. A lost cache block is rebuilt from the stored links.
+    Values are a few numbers for each node at one end of the links. If that end has few enough
+    nodes, they are broadcast. Otherwise the links are partitioned by that end once, with hot nodes
+    split, and cached. Either way a step shuffles only values and partial aggregates, never the
+    links. A lost cache block is rebuilt from the stored links.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         super().__init__(rows.sparkSession)
         self.rows = self.save(rows)
+        self._steps = 0
+        self._node_counts: dict[str, int] = {}
         self._layouts: dict[str, tuple[DataFrame, DataFrame]] = {}
 
     def attach(self, values: DataFrame) -> DataFrame:
         """The links whose end is in `values`, with its columns. Its first column names the end."""
         end = values.columns[0]
-        if fits_broadcast(values):
+        size = self._node_count(end) * len(values.columns) * _BYTES_PER_NUMBER
+        if size <= broadcast_limit(values.sparkSession):
             return self.rows.join(F.broadcast(values), end)
         hot, partitioned = self._layout(end)
         return partitioned.join(copy_to_salts(values, hot), [end, SALT]).drop(SALT)
 
     def send(self, values: DataFrame, to: str, *aggregates: Column) -> DataFrame:
-        """Carry values over the links, aggregate them at the other end, and save the result."""
-        return self.save(self.attach(values).groupBy(to).agg(*aggregates))
+        """Carry values over the links and aggregate them at the other end."""
+        received = self.attach(values).groupBy(to).agg(*aggregates)
+        self._steps += 1
+        return received if self._steps % _STEPS_PER_SAVE else self.save(received)
+
+    def _node_count(self, end: str) -> int:
+        if end not in self._node_counts:
+            self._node_counts[end] = self.rows.select(end).distinct().count()
+        return self._node_counts[end]
 
     def _layout(self, end: str) -> tuple[DataFrame, DataFrame]:
         if end not in self._layouts:

@@ -60,8 +60,7 @@ def movie_influence_rank(
     passed_on = F.avg(F.col("influence") / F.col("rater_count")).alias("passed_on")
     influence = (F.sum("passed_on") * damping + (1 - damping)).alias("influence")
     with Links(links(ratings)) as graph:
-        start = graph.rows.groupBy("movie_id").agg(raters, F.lit(1.0).alias("influence"))
-        ranks = graph.save(start)
+        ranks = graph.rows.groupBy("movie_id").agg(raters, F.lit(1.0).alias("influence"))
         for _ in range(iterations):
             users = graph.send(ranks, "user_id", passed_on)
             ranks = graph.send(users, "movie_id", raters, influence)
@@ -106,14 +105,16 @@ def dense_rating_core(ratings: DataFrame, links_above: int = 10) -> DataFrame:
         all_users = graph.save(graph.rows.groupBy("user_id").agg(core_links))
         all_movies = graph.rows.groupBy("movie_id").agg(core_links)
 
+        def still_dense(partners: DataFrame, end: str) -> DataFrame:
+            return graph.attach(partners).groupBy(end).agg(core_links).where(dense)
+
         users, movies_before = all_users.where(dense), None
         while True:
-            movies = graph.send(users.select("user_id"), "movie_id", core_links).where(dense)
+            movies = graph.save(still_dense(users.select("user_id"), "movie_id"))
             movies_left = movies.count()
             if movies_left == movies_before:
                 break
-            users = graph.send(movies.select("movie_id"), "user_id", core_links).where(dense)
-            movies_before = movies_left
+            users, movies_before = still_dense(movies.select("movie_id"), "user_id"), movies_left
 
         def members(kind: str, core: DataFrame, everyone: DataFrame) -> DataFrame:
             counts = core.toDF("member_id", "core_links")

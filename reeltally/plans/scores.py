@@ -34,17 +34,23 @@ def threshold_sweep(
 ) -> DataFrame:
     """The movies and reviews on the top-rated list under each pair of thresholds, in one pass."""
 
-    def outcome(thresholds: Thresholds) -> Column:
-        reviews = F.when(thresholds.passed(), F.col("review_count"))
-        return F.struct(
-            F.lit(thresholds.count_above).alias("count_above"),
-            F.lit(float(thresholds.average_above)).alias("average_above"),
-            F.count(reviews).alias("movie_count"),
-            F.zeroifnull(F.sum(reviews)).alias("review_count"),
-        )
+    def under_each_pair(rows: DataFrame) -> DataFrame:
+        by_count = rows.withColumn("count_above", F.explode(F.lit(sorted(set(counts)))))
+        return by_count.withColumn("average_above", F.explode(F.lit(sorted(set(averages)))))
 
-    outcomes = [outcome(Thresholds(count, average)) for count in counts for average in averages]
-    return movie_totals(ratings).agg(F.array(*outcomes).alias("sweep")).select(F.inline("sweep"))
+    listed = under_each_pair(movie_totals(ratings)).where(
+        "review_count > count_above AND avg_rating > average_above"
+    )
+    # A row without a movie keeps the pairs that no movie passes.
+    every_pair = under_each_pair(ratings.sparkSession.range(1))
+    return (
+        listed.unionByName(every_pair, allowMissingColumns=True)
+        .groupBy("count_above", "average_above")
+        .agg(
+            F.count("movie_id").alias("movie_count"),
+            F.zeroifnull(F.sum("review_count")).alias("review_count"),
+        )
+    )
 
 
 def movie_score_spread(ratings: DataFrame, thresholds: Thresholds = TOP_RATED) -> DataFrame:

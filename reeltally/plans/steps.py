@@ -15,7 +15,7 @@ from reeltally.operators.compare import bag_difference
 from reeltally.operators.ordering import greatest_per_key
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.csv_records import MOVIES_CSV, RATINGS_CSV, is_data_line
-from reeltally.sources.lines import parse_once
+from reeltally.sources.lines import compute_once
 from reeltally.sources.report_files import POPULARITY_REPORT, TOP_RATED_REPORT
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import read_table, read_tables
@@ -42,7 +42,7 @@ def split_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie line cut at commas outside quotes and unquoted; null if badly quoted."""
     lines = read_table(spark, data_dir, "movie_lines")
     texts = [MOVIES_CSV.text(name).alias(name) for name in MOVIES_CSV.columns]
-    split = parse_once(lines, {"fields": fields.split_record(F.col("line"))})
+    split = compute_once(lines, {"fields": fields.split_record(F.col("line"))})
     return split.select("file_name", "line_no", F.array_size("fields").alias("field_count"), *texts)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import as_double, as_integer, as_score, field_text, split_record
-from reeltally.sources.lines import parse_once, read_lines
+from reeltally.sources.lines import compute_once, read_lines
 
 
 @dataclass(frozen=True)
@@ -129,5 +129,5 @@ def write_csv(rows: DataFrame, layout: CsvLayout, folder: str) -> str:
 
 
 def _parsed(lines: DataFrame, layout: CsvLayout, names: list[str]) -> DataFrame:
-    split = parse_once(lines, {"fields": split_record(F.col("line"))})
-    return parse_once(split, {name: layout.value(name) for name in names})
+    split = compute_once(lines, {"fields": split_record(F.col("line"))})
+    return compute_once(split, {name: layout.value(name) for name in names})

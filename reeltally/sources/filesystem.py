@@ -14,6 +14,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    filesystem, location = _resolve(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an output path is taken."""
     for path in paths:

@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.sources.filesystem import matches_any
+
 LINES_PER_PIECE = 1_000_000
 
 # The stretch of a file that one task reads from start to end. `position` rises by one with each
@@ -16,23 +18,30 @@ LINES_PER_PIECE = 1_000_000
 SPLIT = ("file_name", "piece", "split_start")
 FILE_ORDER = (*SPLIT, "position")
 
+# Spark gives file names with the escapes of a URI.
+_PLAIN_FILE_NAME = """
+    if(contains(_metadata.file_name, '%'),
+       url_decode(replace(_metadata.file_name, '+', '%2B')),
+       _metadata.file_name)
+"""
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file, folder or pattern, with the columns of `SPLIT`."""
-    text = spark.read.text(path)
-    if "piece" in text.columns:
+    """Every `line` of a file, folder or pattern, with its `file_path` and the columns of `SPLIT`."""
+    if matches_any(spark, f"{path}/file_name=*"):
         text = spark.read.schema("value STRING, file_name STRING, piece BIGINT").text(path)
-        name, piece = F.coalesce("file_name", F.lit("")), F.col("piece")
+        name, piece = "coalesce(file_name, '')", "piece"
     else:
-        name, piece = F.col("_metadata.file_name"), F.lit(0)
-    return text.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        name.alias("file_name"),
-        piece.alias("piece"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
+        text = spark.read.text(path)
+        name, piece = _PLAIN_FILE_NAME, "0"
+    return text.selectExpr(
+        "_metadata.file_path",
+        f"{name} AS file_name",
+        f"{piece} AS piece",
+        "_metadata.file_block_start AS split_start",
+        "value AS line",
     )
 
 
@@ -50,7 +59,7 @@ def without_first_lines(lines: DataFrame) -> DataFrame:
     return marked.where(~F.col("_is_first")).select(*lines.columns)
 
 
-def parse_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def compute_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns through a one-row generator.
 
     The optimizer pushes a filter below a projection by repeating its expressions, which would

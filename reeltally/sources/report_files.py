@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.fields import split_plain, tsv_line
 from reeltally.operators.ordering import with_place
-from reeltally.sources.lines import FILE_ORDER, keep_leading_mark, read_lines, with_position
+from reeltally.sources.lines import (
+    FILE_ORDER,
+    compute_once,
+    keep_leading_mark,
+    read_lines,
+    with_position,
+)
 
 
 @dataclass(frozen=True)
@@ -39,7 +45,8 @@ def write_report(rows: DataFrame, layout: ReportLayout, folder: str) -> None:
     """Write the rows as they come, one file per partition."""
     # Ids count from a multiple of 2^33 in each partition.
     opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = rows.select(layout.line()).select(keep_leading_mark(F.col("line"), opens_file))
+    lines = compute_once(rows.select(*layout.columns), {"line": layout.line()})
+    lines = lines.select(keep_leading_mark(F.col("line"), opens_file))
     lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 

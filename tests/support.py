@@ -1,21 +1,51 @@
-"""Comparing results, and running SQL over a data folder."""
+"""Building small inputs, comparing results, and running SQL over a data folder."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.tables import SCHEMAS
 
-_SQL_TYPES = {
-    "int": "INTEGER",
-    "string": "VARCHAR",
-    "array<bigint>": "BIGINT[]",
+_SQL_TYPES = {"int": "INTEGER", "string": "VARCHAR", "array<bigint>": "BIGINT[]"}
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "BOOLEAN": pa.bool_(),
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def write_data_dir(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """A data folder with the given rows; the other tables are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_lines(path: Path, lines: Iterable[str], ending: str = "\n") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + ending for line in lines).encode())
+    return str(path)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -56,6 +86,12 @@ def written_text(folder: str | Path) -> str:
     return "".join(path.read_text(encoding="utf-8") for path in part_files(folder))
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
 def _order(row: tuple) -> tuple:
     exact = [(0, 0) if value is None or isinstance(value, float) else (1, value) for value in row]
     rounded = [float(f"{value:.9g}") if isinstance(value, float) else -math.inf for value in row]
