@@ -24,16 +24,11 @@ def split_plain(line: Column, separator: str = ",", limit: int = -1) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a CSV record, still in their quotes; null if the quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), split_plain(line)).when(line.rlike(_RECORD), quoted)
-
-
-def field_text(fields: Column, position: int) -> Column:
-    """One field of `split_record`, from 0, unquoted but untrimmed; null if missing or empty."""
-    field = F.get(fields, position)
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The fields of a CSV record, unquoted but untrimmed; null if the quoting is broken."""
+    # A line holds no line break, so that can stand in for the commas between fields.
+    one_per_line = F.regexp_replace(line, rf"\G({_FIELD}),", "$1\n")
+    unquoted = F.split(F.regexp_replace(one_per_line, r'(?md)^"|"$|"(")', "$1"), "\n")
+    return F.when(~line.contains('"'), split_plain(line)).when(line.rlike(_RECORD), unquoted)
 
 
 def strip_outer_quotes(text: Column) -> Column:
@@ -41,6 +36,11 @@ def strip_outer_quotes(text: Column) -> Column:
     return F.regexp_replace(text, r'\A"|"\z', "")
 
 
+def as_text(text: Column) -> Column:
+    """The text as it is; null if empty."""
+    return F.when(text != "", text)
+
+
 def as_integer(text: Column) -> Column:
     """Digits with an optional sign, within 64 bits; null for anything else."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.times import rated_day
+from reeltally.operators.skew import SALT, hot_keys, salt
 from reeltally.sources.scratch import Workspace
 from reeltally.sources.tables import RATING_COLUMNS, RATINGS
 
@@ -35,8 +36,7 @@ class MonthlyHistory:
             # Believable times cover about 1,500 months, so this list is short.
             months = offered.agg(F.collect_set("rated_month")).first()[0]
             stored = self.read().where(F.col("rated_month").isin(months))
-            missing = offered.subtract(stored.select(*offered.columns).distinct())
-            self._write(missing, from_feed=True, mode="append")
+            self._write(work.save(_missing(offered, stored)), from_feed=True, mode="append")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(self.folder)
@@ -52,9 +52,17 @@ class MonthlyHistory:
         )
 
     def _write(self, rows: DataFrame, from_feed: bool, mode: str) -> None:
-        # Rebalancing gives a small month one file and splits a large one over many tasks.
-        by_month = rows.withColumn("from_feed", F.lit(from_feed)).hint("rebalance", "rated_month")
-        by_month.write.mode(mode).partitionBy("rated_month").parquet(self.folder)
+        # A small month gets one file, and a large one is written by many tasks.
+        sliced = salt(rows, hot_keys(rows, ["rated_month"])).hint("rebalance", "rated_month", SALT)
+        stored = sliced.drop(SALT).withColumn("from_feed", F.lit(from_feed))
+        stored.write.mode(mode).partitionBy("rated_month").parquet(self.folder)
+
+
+def _missing(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered rows that are not stored. Grouping takes nulls as equal and folds copies early."""
+    both = offered.unionByName(stored, allowMissingColumns=True)
+    copies = both.groupBy(*offered.columns).agg(F.count("from_feed").alias("stored_copies"))
+    return copies.where(F.col("stored_copies") == 0).select(*offered.columns)
 
 
 def _with_month(ratings: DataFrame) -> DataFrame:

@@ -67,10 +67,12 @@ class NextMovieRecommender:
         recency = F.col("recency")
         nearby = F.explode(F.sequence(recency + 1, recency + self.steps)).alias("recency")
         others = timeline.select("user_id", F.col("movie_id").alias("other_id"), nearby)
-        pairs = both_directions(timeline.join(others, ["user_id", "recency"]))
-        return pairs.groupBy("movie_id", "other_id").count()
+        pair = [F.least("movie_id", "other_id"), F.greatest("movie_id", "other_id")]
+        counts = timeline.join(others, ["user_id", "recency"]).groupBy(*pair).count()
+        return counts.toDF("movie_id", "other_id", "count")
 
     def _neighbors(self, transitions: DataFrame, chart: DataFrame) -> DataFrame:
+        transitions = both_directions(transitions, "count")
         order = [F.desc("count"), "other_id"]
         nearest = top_per_group(transitions, "movie_id", order, self.neighbors_per_movie)
         totals = transitions.groupBy("movie_id").agg(F.sum("count").alias("total"))

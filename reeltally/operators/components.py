@@ -40,6 +40,13 @@ def _tidy(edges: DataFrame) -> DataFrame:
 
 def _hook(work: Workspace, edges: DataFrame) -> DataFrame:
     roots = work.save(edges.groupBy("a").agg(F.min("b")).toDF("node", "root"))
-    while not roots.select("root").distinct().intersect(roots.select("node")).isEmpty():
+    while _has_deep_tree(roots):
         roots = work.save(relabel(roots, "root", roots))
     return roots
+
+
+def _has_deep_tree(roots: DataFrame) -> bool:
+    """Some node is both pointed at and points on."""
+    ends = roots.select(F.posexplode(F.array("node", "root")).alias("role", "node"))
+    in_both_roles = (F.min("role") != F.max("role")).alias("both")
+    return not ends.groupBy("node").agg(in_both_roles).where("both").isEmpty()

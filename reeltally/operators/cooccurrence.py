@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.operators.ordering import top_per_group, with_place
-from reeltally.operators.skew import balanced_join, slice_count
-from reeltally.session import shuffle_partitions
+from reeltally.operators.skew import balanced_join
+from reeltally.session import shuffle_partitions, slice_count
 from reeltally.sources.scratch import Workspace, materialize
 
 LONGEST_LIST = 2_000

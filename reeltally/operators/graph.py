@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import SALT, broadcast_limit, copy_to_salts, hot_keys, salt
-from reeltally.session import shuffle_partitions
+from reeltally.operators.skew import SALT, copy_to_salts, hot_keys, salt
+from reeltally.session import broadcast_limit, shuffle_partitions
 from reeltally.sources.scratch import Workspace
 
 # Saving cuts the lineage, which bounds both the plan and the work that a lost executor repeats.

@@ -6,16 +6,13 @@ here have an aggregate on one side, so hot keys are found and split explicitly.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import shuffle_partitions
+from reeltally.session import broadcast_limit, slice_count
 
 SALT = "_salt"
 
-# Slices land in tasks at random, so they are cut finer than one task's share.
-_SLICES_PER_TASK = 4
-
 
 def balanced_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -35,11 +32,6 @@ def balanced_join(
     return salt(facts, hot).join(copy_to_salts(lookup, hot), [*keys, SALT], how).drop(SALT)
 
 
-def slice_count(spark: SparkSession) -> int:
-    """No key should send more than one part in this many of a table to a single task."""
-    return _SLICES_PER_TASK * shuffle_partitions(spark)
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one slice, and last the number of `_slices` each needs.
 
@@ -52,8 +44,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add each row's slice. It depends on the row's values alone, so a retried task agrees."""
-    slice_no = F.pmod(F.xxhash64(*rows.columns), F.col("_slices")).cast("int")
+    """Add each row's slice.
+
+    It follows from the row's values and its partition, which splits even exact copies. It does not
+    depend on chance or on row order, so a retried task deals its rows the same way.
+    """
+    slice_no = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_slices"))
     return _with_slices(rows, hot).select(*rows.columns, slice_no.alias(SALT))
 
 
@@ -69,11 +65,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(size) <= broadcast_limit(rows.sparkSession)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def _with_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:
     joined = rows.join(F.broadcast(hot), hot.columns[:-1], "left")
     return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import has_both_ids
 from reeltally.operators.cooccurrence import PairMeasure, both_directions, jaccard, movie_pairs
-from reeltally.operators.ordering import top_per_group
+from reeltally.operators.ordering import top_per_group, with_place
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import PAIR, latest_votes, likes
 from reeltally.sources.scratch import materialize
@@ -75,7 +75,9 @@ def also_liked_recommendations(
     weights = both_directions(movie_pairs(liked, min_shared_fans), "shared_users")
     closest_first = [F.desc("shared_users"), "other_id"]
     neighbors = top_per_group(weights, "movie_id", closest_first, neighbors_per_movie)
-    strongest = F.min(F.struct(-F.col("shared_users"), "movie_id"))["movie_id"]
+    # One number for "heaviest, then smallest id" lets the large aggregate hash instead of sort.
+    neighbors = materialize(with_place(neighbors.drop("place"), F.desc("shared_users"), "movie_id"))
+    strongest = F.min_by("movie_id", "place")
     candidates = (
         balanced_join(liked, neighbors, "movie_id")
         .groupBy("user_id", "other_id")

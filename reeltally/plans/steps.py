@@ -41,7 +41,7 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_quoted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie line cut at commas outside quotes and unquoted; null if badly quoted."""
     lines = read_table(spark, data_dir, "movie_lines")
-    texts = [MOVIES_CSV.text(name).alias(name) for name in MOVIES_CSV.columns]
+    texts = [fields.as_text(MOVIES_CSV.text(name)).alias(name) for name in MOVIES_CSV.columns]
     split = compute_once(lines, {"fields": fields.split_record(F.col("line"))})
     return split.select("file_name", "line_no", F.array_size("fields").alias("field_count"), *texts)
 
@@ -106,13 +106,14 @@ def collapse_equal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_count_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies in the order of the popularity report."""
-    rows = join_keep_orphans(spark, data_dir).select(*POPULARITY_REPORT.columns)
-    return rows.orderBy(*POPULARITY_REPORT.order)
+    rows = join_keep_orphans(spark, data_dir)
+    return rows.orderBy(*POPULARITY_REPORT.order, "movie_id").select(*POPULARITY_REPORT.columns)
 
 
 def sort_by_average_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies in the order of the top-rated report."""
-    return join_keep_orphans(spark, data_dir).drop("movie_id").orderBy(*TOP_RATED_REPORT.order)
+    rows = join_keep_orphans(spark, data_dir)
+    return rows.orderBy(*TOP_RATED_REPORT.order, "movie_id").select(*TOP_RATED_REPORT.columns)
 
 
 def format_result_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def top_rated_spells(ratings: DataFrame, thresholds: Thresholds = TOP_RATED) ->
         mean_rating(before["rating_sum"], before["score_count"]).alias("avg_before"),
     )
     entered = thresholds.passed()
-    turns = states.where(entered != thresholds.passed("count_before", "avg_before"))
+    turns = materialize(states.where(entered != thresholds.passed("count_before", "avg_before")))
 
     # A movie that hovers at the threshold can turn with every rating, so no plain window here.
     numbered = with_running_totals(turns, ["movie_id"], ["rated_at"], {"spell": entered.cast("int")})
@@ -113,10 +113,11 @@ def rating_bursts(
 
     known = dated.where(has_user())
     first_days = known.groupBy("user_id").agg(F.min("rated_day").alias("rated_day"))
-    in_bursts = materialize(balanced_join(known.select("user_id", *day), bursts, day, "left_semi"))
+    in_bursts = balanced_join(known.select("user_id", *day), bursts, day, "left_semi")
+    in_bursts = materialize(in_bursts.groupBy("user_id", *day).count())
     newcomers = (
         balanced_join(in_bursts, first_days, ["user_id", "rated_day"])
         .groupBy(*day)
-        .agg(F.count("*").alias("newcomer_count"))
+        .agg(F.sum("count").alias("newcomer_count"))
     )
     return bursts.join(newcomers, day, "left").fillna(0, ["newcomer_count"])

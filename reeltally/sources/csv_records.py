@@ -16,32 +16,33 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.functions.fields import as_double, as_integer, as_score, field_text, split_record
+from reeltally.functions.fields import as_double, as_integer, as_score, as_text, split_record
 from reeltally.sources.lines import compute_once, read_lines
 
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """A file's header, and for each field its column name and parser (none for plain text)."""
+    """A file's header, and for each field its column name and parser."""
 
     header: tuple[str, ...]
-    parsers: Mapping[str, Callable[[Column], Column] | None]
+    parsers: Mapping[str, Callable[[Column], Column]]
 
     @property
     def columns(self) -> list[str]:
         return list(self.parsers)
 
-    def text(self, name: str) -> Column:
-        return field_text(F.col("fields"), self.columns.index(name))
+    @property
+    def numbers(self) -> list[str]:
+        return [name for name, parse in self.parsers.items() if parse is not as_text]
 
-    def value(self, name: str) -> Column:
-        parse = self.parsers[name]
-        return parse(self.text(name)) if parse else self.text(name)
+    def text(self, name: str) -> Column:
+        """A field of the split record in `fields`; null if the record is too short."""
+        return F.get("fields", self.columns.index(name))
 
 
 MOVIES_CSV = CsvLayout(
     header=("movieId", "title", "genres"),
-    parsers={"movie_id": as_integer, "title": None, "genres": None},
+    parsers={"movie_id": as_integer, "title": as_text, "genres": as_text},
 )
 RATINGS_CSV = CsvLayout(
     header=("userId", "movieId", "rating", "timestamp"),
@@ -85,11 +86,7 @@ def checked_records(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The problem is the first that applies of 'quoting', 'field_count' and 'number'. The fields of
     such a line are null. An empty field is null and no problem.
     """
-    bad_numbers = [
-        F.col(name).isNull() & layout.text(name).isNotNull()
-        for name, parse in layout.parsers.items()
-        if parse
-    ]
+    bad_numbers = [F.isnull(name) & (layout.text(name) != "") for name in layout.numbers]
     problem = (
         F.when(F.col("fields").isNull(), "quoting")
         .when(F.size("fields") != len(layout.columns), "field_count")
@@ -109,7 +106,7 @@ def required_fields(lines: DataFrame, layout: CsvLayout, *names: str) -> DataFra
     problem = F.when(F.col("fields").isNull(), "quoting")
     for name in names:
         problem = problem.when(F.col(name).isNull(), name)
-        if layout.parsers[name] is None:
+        if name not in layout.numbers:
             problem = problem.when(F.col(name).contains("\t"), name)
     is_header = layout.text(layout.columns[0]).eqNullSafe(layout.header[0])
     records = _parsed(lines.where(F.col("line") != ""), layout, list(names)).where(~is_header)
@@ -130,4 +127,4 @@ def write_csv(rows: DataFrame, layout: CsvLayout, folder: str) -> str:
 
 def _parsed(lines: DataFrame, layout: CsvLayout, names: list[str]) -> DataFrame:
     split = compute_once(lines, {"fields": split_record(F.col("line"))})
-    return compute_once(split, {name: layout.value(name) for name in names})
+    return compute_once(split, {name: layout.parsers[name](layout.text(name)) for name in names})

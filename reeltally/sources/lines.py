@@ -9,10 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reeltally.session import slice_count
 from reeltally.sources.filesystem import matches_any
 
-LINES_PER_PIECE = 1_000_000
-
 # The stretch of a file that one task reads from start to end. `position` rises by one with each
 # line of a split, so sorting by `FILE_ORDER` restores the order of the files.
 SPLIT = ("file_name", "piece", "split_start")
@@ -25,6 +24,8 @@ _PLAIN_FILE_NAME = """
        _metadata.file_name)
 """
 
+_SHORTEST_PIECE = 20_000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -69,8 +70,13 @@ def compute_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return lines.select("*", F.inline_outer(F.array(values)))
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Add the files of a (`file_name`, `line_no`, `line`) table to `folder`, and return it."""
+def restore_files(archive: DataFrame, folder: str, lines_per_piece: int | None = None) -> str:
+    """Add the files of a (`file_name`, `line_no`, `line`) table to `folder`, and return it.
+
+    By default a piece is a fraction of one task's share, however uneven the files are.
+    """
+    if lines_per_piece is None:
+        lines_per_piece = max(archive.count() // slice_count(archive.sparkSession), _SHORTEST_PIECE)
     index = F.col("line_no") - 1
     line = keep_leading_mark(F.col("line"), opens_file=index % lines_per_piece == 0)
     (

@@ -63,7 +63,9 @@ def write_sorted_report(
     The sort is parallel either way. A single file has a single writer, which only lines up the
     sorted ranges; `coalesce` is not used for that, as it may reorder them by locality.
     """
-    ordered = rows.select(*layout.columns).orderBy(*(order or layout.order))
+    # Equal lines may stand in any order, and telling them apart lets a crowd of them span ranges.
+    rows = rows.select(*layout.columns, F.spark_partition_id().alias("_origin"))
+    ordered = rows.orderBy(*(order or layout.order), "_origin")
     if single_file:
         numbered = ordered.withColumn("_position", F.monotonically_increasing_id())
         ordered = numbered.repartition(1).sortWithinPartitions("_position")

@@ -33,22 +33,17 @@ def read_record(line):
         else:
             values[-1] += char
             state = "plain"
-    return None if state == "quoted" else [value or None for value in values]
-
-
-def unquoted_fields(line):
-    raw = fields.split_record(line)
-    return F.transform(raw, lambda field: fields.field_text(F.array(field), 0))
+    return None if state == "quoted" else values
 
 
 def test_every_short_line_splits_as_the_standard_says(spark):
     lines = ["".join(chars) for size in range(7) for chars in product('\\," ', repeat=size)]
-    assert evaluate(spark, unquoted_fields, lines) == [read_record(line) for line in lines]
+    assert evaluate(spark, fields.split_record, lines) == [read_record(line) for line in lines]
 
 
 def test_very_long_lines_need_no_stack(spark):
     lines = ['"' + 'a"",' * 100_000 + '"', '"a",' * 100_000, '"' + 'a""' * 100_000]
-    assert evaluate(spark, unquoted_fields, lines) == [read_record(line) for line in lines]
+    assert evaluate(spark, fields.split_record, lines) == [read_record(line) for line in lines]
 
 
 def test_plain_split_keeps_empty_pieces_and_honors_the_limit(spark):

@@ -11,8 +11,9 @@ from reeltally.operators.components import connected_components
 from reeltally.operators.cooccurrence import PairMeasure, movie_pairs
 from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
 from reeltally.operators.set_similarity import similar_users
-from reeltally.operators.skew import SALT, balanced_join, hot_keys, salt, slice_count
+from reeltally.operators.skew import SALT, balanced_join, hot_keys, salt
 from reeltally.operators.waves import in_waves
+from reeltally.session import slice_count
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 KEYED = "key INT, value INT"
@@ -35,6 +36,12 @@ def test_salting_cuts_a_hot_key_down_to_size(spark_at_scale):
     assert largest < 1.5 * len(SKEWED) / slice_count(spark_at_scale)
 
 
+def test_salting_splits_exact_copies(spark):
+    copies = spark.range(1_000, numPartitions=20).select(F.lit(1).alias("key"))
+    sizes = salt(copies, hot_keys(copies, ["key"])).groupBy(SALT).count()
+    assert sizes.agg(F.max("count")).first()[0] < 400
+
+
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
