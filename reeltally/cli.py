@@ -1,156 +1,90 @@
-"""The command line. Every command exits with 0 on success and with 1 on failure."""
+"""The command line. It exits with 0 on success, 1 if a job fails and 2 on a wrong argument."""
 
 import inspect
 import sys
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from typing import Literal, get_args, get_origin
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.functions.ratings import TOP_RATED, Thresholds
-from reeltally.jobs import legacy_reports
-from reeltally.jobs import queries as job_queries
-from reeltally.jobs.csv_reports import CsvReportJob
-from reeltally.jobs.ingest import StrictRatingsTable
-from reeltally.jobs.resumable_reports import REPORTS, ResumableReports
-from reeltally.jobs.warehouse_load import LARGE_SET, SMALL_SET, load_warehouse, table_figures
-from reeltally.models import queries as model_queries
-from reeltally.plans import queries as plan_queries
-from reeltally.plans import reports, steps
+from reeltally.commands import COMMANDS
+from reeltally.queries import named_queries
 from reeltally.session import build_session
-from reeltally.sources.filesystem import refuse_existing
-from reeltally.sources.lines import read_lines
-from reeltally.sources.report_files import POPULARITY_REPORT
-from reeltally.sources.tables import read_tables
-from reeltally.sources.warehouse import Warehouse
-from reeltally.streaming import queries as stream_queries
 
-Command = Callable[[SparkSession, Namespace], None]
+# What each parameter of the commands means.
+_HELP = {
+    "archived": "the saved report to compare against",
+    "average_above": "a top-rated movie averages more than this (default: %(default)s)",
+    "catalog": "the movies table, as Parquet; needed by the top_rated stream",
+    "count_above": "a top-rated movie has more reviews than this (default: %(default)s)",
+    "current": "the saved report to check",
+    "data_dir": "the folder of Parquet tables: movies.parquet, ratings.parquet and so on",
+    "database": "a database of the session's catalog",
+    "folder": "where the job keeps its tables and progress from run to run",
+    "inbox": "the folder where files land: rating CSV for counts, else feed Parquet",
+    "interval": "keep watching, with a batch this often, such as '5 minutes'",
+    "kind": "what the stream keeps current",
+    "large": "use the large tables",
+    "location": "the folder of a new database",
+    "many_files": "write ordered files in parallel instead of one file",
+    "movies": "movie CSV files: a file, folder or pattern",
+    "movies_large": "the movie CSV files of the large data set",
+    "name": "a name that `reeltally list` shows",
+    "output": "a new folder for the result",
+    "ratings": "rating CSV files: a file, folder or pattern",
+    "ratings_large": "the rating CSV files of the large data set",
+    "report": "which of the two reports",
+    "seed": "the same seed chooses the same raters (default: %(default)s)",
+    "share": "the share of raters to keep (default: %(default)s)",
+    "strict": "fail on an unusable line instead of setting it aside",
+    "unsorted": "a new folder for the lines before sorting",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
+    arguments = vars(_parser().parse_args(argv))
+    command = arguments.pop("command")
+    if command == "list":
+        for name, query in named_queries().items():
+            print(f"{name:<31}{query.__doc__}")
+        return 0
+
+    run = arguments.pop("run")
     try:
-        arguments.run(build_session(f"reeltally {arguments.command}"), arguments)
+        run(build_session(f"reeltally {command}"), **arguments)
     except (OSError, ValueError, RuntimeError, PySparkException) as error:
-        print(f"{arguments.command} failed: {error}", file=sys.stderr)
+        print(f"{command} failed: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function that runs over a data folder, by name."""
-    return {
-        name: function
-        for module in (plan_queries, job_queries, stream_queries, model_queries, steps)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _popularity_report(spark: SparkSession, arguments: Namespace) -> None:
-    """From CSV files to a report of every reviewed movie, ascending by review count."""
-    _report_job(arguments).popularity(spark)
-
-
-def _top_rated_report(spark: SparkSession, arguments: Namespace) -> None:
-    """From CSV files to a report of the top-rated movies, ascending by average."""
-    _report_job(arguments).top_rated(spark, _thresholds(arguments))
-
-
-def _legacy_report(spark: SparkSession, arguments: Namespace) -> None:
-    """From CSV files to a report in its old form, for comparison with archived files."""
-    if arguments.report == POPULARITY_REPORT.name:
-        write = legacy_reports.write_legacy_popularity
-    else:
-        write = legacy_reports.write_legacy_top_rated
-    movie_lines = read_lines(spark, arguments.movies)
-    write(movie_lines, read_lines(spark, arguments.ratings), arguments.output)
-
-
-def _publish_reports(spark: SparkSession, arguments: Namespace) -> None:
-    """Publish both reports of a data folder, resuming if an earlier run stopped."""
-    job = ResumableReports(spark, arguments.folder, _thresholds(arguments))
-    job.run(*read_tables(spark, arguments.data_dir, "movies", "ratings"))
-    for layout in REPORTS:
-        print(job.report_path(layout))
-
-
-def _warehouse_load(spark: SparkSession, arguments: Namespace) -> None:
-    """Replace the four tables of a database from CSV files, and show their control totals."""
-    paths = [arguments.movies, arguments.reviews, arguments.movies_large, arguments.reviews_large]
-    warehouse = load_warehouse(spark, arguments.database, *paths, location=arguments.location)
-    table_figures(warehouse).show()
-
-
-def _warehouse_report(spark: SparkSession, arguments: Namespace) -> None:
-    """Write a report by title from the tables of a database, as Parquet."""
-    refuse_existing(spark, arguments.output)
-    warehouse = Warehouse(spark, arguments.database)
-    movies, reviews = map(warehouse.read, LARGE_SET if arguments.large else SMALL_SET)
-    if arguments.report == POPULARITY_REPORT.name:
-        rows = reports.popularity_by_title(movies, reviews)
-    else:
-        rows = reports.top_rated_by_title(movies, reviews, _thresholds(arguments))
-    rows.write.parquet(arguments.output)
-
-
-def _strict_load(spark: SparkSession, arguments: Namespace) -> None:
-    """Load each new rating file whole or not at all, and fail if any is refused."""
-    verdicts = StrictRatingsTable(spark, arguments.table).load(arguments.ratings)
-    if refused := verdicts.where("NOT accepted").orderBy("file_name").first():
-        raise ValueError(f"Line {refused.first_bad_line} of {refused.file_name} is malformed")
-
-
-def _query(spark: SparkSession, arguments: Namespace) -> None:
-    """Run a named query over a data folder and write its result as Parquet."""
-    queries = named_queries()
-    if arguments.name not in queries:
-        raise ValueError(f"There is no query {arguments.name!r}. Choose from: {', '.join(queries)}")
-    refuse_existing(spark, arguments.output)
-    queries[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
-
-
-def _report_job(arguments: Namespace) -> CsvReportJob:
-    paths = [arguments.movies, arguments.ratings, arguments.unsorted, arguments.sorted]
-    return CsvReportJob(*paths, strict=arguments.strict, single_file=not arguments.many_files)
-
-
-def _thresholds(arguments: Namespace) -> Thresholds:
-    return Thresholds(arguments.count_above, arguments.average_above)
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="reeltally", description="Movie-rating reports on Apache Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for run in COMMANDS:
+        name = run.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        _, *parameters = inspect.signature(run).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
+    commands.add_parser("list", help="Show the named queries and what each returns.")
+    return parser
 
-    thresholds = ArgumentParser(add_help=False)
-    thresholds.add_argument("--count-above", type=int, default=TOP_RATED.count_above)
-    thresholds.add_argument("--average-above", type=float, default=TOP_RATED.average_above)
-    files = ArgumentParser(add_help=False)
-    files.add_argument("--strict", action="store_true", help="fail on an unusable line")
-    files.add_argument("--many-files", action="store_true", help="write ordered files in parallel")
-    report = ArgumentParser(add_help=False)
-    report.add_argument("report", choices=[layout.name for layout in REPORTS])
 
-    def add(name: str, run: Command, positionals: str, *options: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, parents=options)
-        command.set_defaults(run=run)
-        for positional in positionals.split():
-            command.add_argument(positional)
-        return command
+def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+    """A parameter without a default is a positional argument, and one with a default an option."""
+    kind, settings = parameter.annotation, {"help": _HELP[parameter.name]}
+    if get_origin(kind) is Literal:
+        settings["choices"] = get_args(kind)
+    elif kind is bool:
+        settings["action"] = "store_true"
+    elif kind in (int, float):
+        settings["type"] = kind
 
-    add("popularity-report", _popularity_report, "movies ratings unsorted sorted", files)
-    add("top-rated-report", _top_rated_report, "movies ratings unsorted sorted", files, thresholds)
-    add("legacy-report", _legacy_report, "movies ratings output", report)
-    add("publish-reports", _publish_reports, "data_dir folder", thresholds)
-    add(
-        "warehouse-load", _warehouse_load, "database movies reviews movies_large reviews_large"
-    ).add_argument("--location", help="the folder of a new database")
-    add("warehouse-report", _warehouse_report, "database output", report, thresholds).add_argument(
-        "--large", action="store_true", help="use the large tables"
-    )
-    add("strict-load", _strict_load, "ratings table")
-    add("query", _query, "name data_dir output")
-    return parser
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **settings)
+    else:
+        option = "--" + parameter.name.replace("_", "-")
+        command.add_argument(option, default=parameter.default, **settings)

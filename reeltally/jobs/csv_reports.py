@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import TOP_RATED, Thresholds, has_movie
 from reeltally.operators.catalog import with_title
+from reeltally.session import side_by_side
 from reeltally.sources.csv_records import MOVIES_CSV, RATINGS_CSV, required_fields
 from reeltally.sources.filesystem import refuse_existing
 from reeltally.sources.lines import read_lines
@@ -66,16 +67,19 @@ class CsvReportJob:
         refuse_existing(spark, self.unsorted_path, self.sorted_path, self.rejected_path)
         movie_lines = read_lines(spark, self.movies_path)
         movies = required_fields(movie_lines, MOVIES_CSV, "movie_id", "title")
+        titles = _by_movie_or_reject(movies, F.max("title").alias("title"))
         with Workspace(spark) as work:
-            titles = work.save(_by_movie_or_reject(movies, F.max("title").alias("title")))
-            figures = work.save(figures)
+            titles, figures = work.save_all(titles, figures)
             rejects = _rejects(titles, "movies").unionByName(_rejects(figures, "ratings"))
-            if self.strict and (reject := rejects.first()):
-                raise RejectedLineError(f"Bad {reject.problem} in {reject.file_name}: {reject.line}")
+            if self.strict and (bad := rejects.first()):
+                raise RejectedLineError(f"Bad {bad.problem} in {bad.file_name}: {bad.line}")
 
             rows = figures.withColumnRenamed("copies", "review_count").where(has_movie() & listed)
-            write_report(with_title(rows, titles), layout, self.unsorted_path)
-            rejects.write.parquet(self.rejected_path)
+            side_by_side(
+                spark,
+                lambda: write_report(with_title(rows, titles), layout, self.unsorted_path),
+                lambda: rejects.write.parquet(self.rejected_path),
+            )
         unsorted = read_report(spark, layout, self.unsorted_path)
         write_sorted_report(unsorted, layout, self.sorted_path, single_file=self.single_file)
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.times import rated_day
 from reeltally.operators.skew import SALT, hot_keys, salt
+from reeltally.sources import filesystem
 from reeltally.sources.scratch import Workspace
 from reeltally.sources.tables import RATING_COLUMNS, RATINGS
 
 UNKNOWN_MONTH = "unknown"
 
 _SCHEMA = f"{RATINGS}, from_feed BOOLEAN, rated_month STRING"
+_CREATED = "_CREATED"
 
 
 class MonthlyHistory:
@@ -20,9 +22,14 @@ class MonthlyHistory:
         self.spark = spark
         self.folder = folder
 
+    def exists(self) -> bool:
+        """The history has been stored in full. What a stopped `create` left does not count."""
+        return filesystem.exists(self.spark, f"{self.folder}/{_CREATED}")
+
     def create(self, ratings: DataFrame) -> None:
         """Store all ratings, repeats included, in a folder that must not exist yet."""
         self._write(_with_month(ratings), from_feed=False, mode="errorifexists")
+        filesystem.create_marker(self.spark, f"{self.folder}/{_CREATED}")
 
     def backfill(self, feed: DataFrame) -> None:
         """Append the feed's ratings that are not stored yet, once each.
@@ -30,6 +37,8 @@ class MonthlyHistory:
         Only the months that the feed names are read. Whatever an earlier or stopped run appended is
         found to be stored, so running again adds exactly what is still missing.
         """
+        if not self.exists():
+            raise FileNotFoundError(f"No complete history is stored in {self.folder}")
         offered = feed.where(~F.col("withdrawn")).select(*RATING_COLUMNS).distinct()
         with Workspace(self.spark) as work:
             offered = work.save(_with_month(offered))
@@ -59,7 +68,7 @@ class MonthlyHistory:
 
 
 def _missing(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that are not stored. Grouping takes nulls as equal and folds copies early."""
+    """The offered rows not yet stored. Grouping takes nulls as equal and folds copies early."""
     both = offered.unionByName(stored, allowMissingColumns=True)
     copies = both.groupBy(*offered.columns).agg(F.count("from_feed").alias("stored_copies"))
     return copies.where(F.col("stored_copies") == 0).select(*offered.columns)

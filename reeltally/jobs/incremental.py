@@ -21,9 +21,12 @@ class MovieStats:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = VersionedFolder(spark, folder)
 
+    def exists(self) -> bool:
+        return self._store.newest() is not None
+
     def start(self, ratings: DataFrame) -> None:
         """Store the totals of the rating history, unless totals are stored already."""
-        if self._store.newest() is None:
+        if not self.exists():
             self._commit(movie_totals(ratings), self.applied_deliveries())
 
     def add(self, feed: DataFrame) -> None:

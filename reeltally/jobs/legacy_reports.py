@@ -4,12 +4,13 @@ In both, titles are ordered by UTF-16 code unit, doubled quotes stay doubled, an
 sort keys collapse into one. The top-rated report also shows the genres as part of the title.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import as_integer, as_score, split_plain, strip_outer_quotes
 from reeltally.functions.ratings import TOP_RATED, has_movie
 from reeltally.functions.titles import utf16_order
+from reeltally.operators.compare import bag_difference
 from reeltally.operators.ordering import greatest_per_key
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.csv_records import RATINGS_CSV, is_data_line
@@ -18,6 +19,7 @@ from reeltally.sources.report_files import (
     POPULARITY_REPORT,
     TOP_RATED_REPORT,
     ReportLayout,
+    read_report,
     write_sorted_report,
 )
 
@@ -29,16 +31,25 @@ def write_legacy_popularity(movie_lines: DataFrame, rating_lines: DataFrame, fol
     """Write the count and title of each reviewed movie to one file in a new folder."""
     quotes_pair_up = F.regexp_count("line", F.lit('"')) % 2 == 0
     title = F.when(quotes_pair_up, F.regexp_extract("line", _SECOND_PIECE, 1))
-    _write(movie_totals(_ratings(rating_lines)), _titles(movie_lines, title), POPULARITY_REPORT, folder)
+    totals = movie_totals(_ratings(rating_lines))
+    _write(totals, _titles(movie_lines, title), POPULARITY_REPORT, folder)
 
 
 def write_legacy_top_rated(movie_lines: DataFrame, rating_lines: DataFrame, folder: str) -> None:
-    """Write the top-rated movies to one file, labeled with all that follows the id on their line."""
+    """Write the top-rated movies to one file, each labeled with all that follows its id."""
     label = F.get(split_plain(F.col("line"), limit=2), 1)
     totals = movie_totals(_ratings(rating_lines).where(F.isnotnull("rating")))
     _write(totals.where(TOP_RATED.passed()), _titles(movie_lines, label), TOP_RATED_REPORT, folder)
 
 
+def report_differences(
+    spark: SparkSession, layout: ReportLayout, archived_path: str, current_path: str
+) -> DataFrame:
+    """The rows that one saved report holds more often than the other, whatever their order."""
+    archived, current = (read_report(spark, layout, path) for path in (archived_path, current_path))
+    return bag_difference(archived, current, sides=("archived", "current"))
+
+
 def _ratings(lines: DataFrame) -> DataFrame:
     pieces = split_plain(F.col("line"))
     values = {"movie_id": as_integer(F.get(pieces, 1)), "rating": as_score(F.get(pieces, 2))}

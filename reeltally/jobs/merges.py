@@ -24,7 +24,7 @@ def is_usable_change() -> Column:
 
 
 def standing_votes(store: VersionedFolder) -> KeyedTable:
-    """The latest change per user and movie. On a tie the feed beats the history, which has no id."""
+    """The latest change per user and movie. On a tie the history, which has no id, loses."""
     schema = f"{RATINGS}, withdrawn BOOLEAN, feed_id BIGINT"
     return KeyedTable(store, schema, key=PAIR, precedence=["rated_at", "feed_id", "rating"])
 
@@ -36,6 +36,9 @@ class CurrentRatings:
         self._store = VersionedFolder(spark, folder)
         self._votes = standing_votes(self._store)
 
+    def exists(self) -> bool:
+        return self._store.newest() is not None
+
     def load(self, ratings: DataFrame) -> None:
         """Take in the rating history."""
         no_feed = {"withdrawn": F.lit(False), "feed_id": F.lit(None).cast("bigint")}
@@ -70,6 +73,9 @@ class CurrentCatalog:
         precedence = ["changed_at", "update_id", "title", "genres"]
         self._entries = KeyedTable(self._store, MOVIE_UPDATES, ["movie_id"], precedence)
 
+    def exists(self) -> bool:
+        return self._store.newest() is not None
+
     def load(self, movies: DataFrame) -> None:
         """Take in a catalog, which any update beats. A repeated id keeps its greatest entry."""
         never = F.lit(None).cast("bigint")

@@ -13,14 +13,16 @@ from reeltally.jobs.history import MonthlyHistory
 from reeltally.jobs.ingest import StrictRatingsTable, ingest_ratings
 from reeltally.jobs.merges import CurrentCatalog, CurrentRatings, catalog_outcomes
 from reeltally.jobs.resumable_reports import ResumableReports
-from reeltally.jobs.warehouse_load import SMALL_SET, load_small_set, load_warehouse, table_figures
+from reeltally.jobs.warehouse_load import SMALL_SET, load_tables, load_warehouse, table_figures
 from reeltally.operators.catalog import with_printable_title
 from reeltally.operators.totals import movie_totals
 from reeltally.operators.waves import delivery_waves
 from reeltally.plans import reports
+from reeltally.session import side_by_side
 from reeltally.sources.csv_records import (
     MOVIES_CSV,
     RATINGS_CSV,
+    CsvLayout,
     checked_records,
     is_data_line,
     scan_csv,
@@ -72,6 +74,18 @@ def legacy_top_rated_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sorted_report(spark, TOP_RATED_REPORT, folder).withColumnRenamed("title", "label")
 
 
+def legacy_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that readers of the popularity report lose and gain by leaving its old form."""
+    archived, job = _new_path(spark, "legacy_popularity"), _report_job(spark, data_dir)
+    lines = read_lines(spark, job.movies_path), read_lines(spark, job.ratings_path)
+    side_by_side(
+        spark,
+        lambda: legacy_reports.write_legacy_popularity(*lines, archived),
+        lambda: job.popularity(spark),
+    )
+    return legacy_reports.report_differences(spark, POPULARITY_REPORT, archived, job.sorted_path)
+
+
 def resumable_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both published reports, from a run that stops after the first and is started again."""
     movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
@@ -108,12 +122,13 @@ def scan_result_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the four warehouse tables after a load and a reload."""
-    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
-    paths = [
-        *_small_set_files(spark, data_dir),
-        write_csv(movies, MOVIES_CSV, _new_path(spark, "movies_large")),
-        write_csv(ratings, RATINGS_CSV, _new_path(spark, "reviews_large")),
-    ]
+    paths = side_by_side(
+        spark,
+        lambda: _restored(spark, data_dir, "movie_lines"),
+        lambda: _restored(spark, data_dir, "rating_lines"),
+        lambda: _exported(spark, data_dir, "movies", MOVIES_CSV),
+        lambda: _exported(spark, data_dir, "ratings", RATINGS_CSV),
+    )
     database, location = unique_name("movie_reviews"), scratch_folder(spark, "warehouse")
     load_warehouse(spark, database, *paths, location=location)
     return table_figures(load_warehouse(spark, database, *paths))
@@ -133,7 +148,7 @@ def create_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog, as seen through a table declared over its exported CSV files."""
     columns = {"movie_id": "BIGINT", "title": "STRING", "genres": "STRING"}
     table, warehouse = CsvTable("catalog", columns, MOVIES_CSV), _empty_warehouse(spark)
-    warehouse.declare(table, _exported_movies(spark, data_dir))
+    warehouse.declare(table, _exported(spark, data_dir, "movies", MOVIES_CSV))
     return warehouse.read(table)
 
 
@@ -166,7 +181,8 @@ def strict_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the catalog's CSV export, with the values that are read back from it."""
-    lines = read_lines(spark, _exported_movies(spark, data_dir)).where(is_data_line(MOVIES_CSV))
+    files = _exported(spark, data_dir, "movies", MOVIES_CSV)
+    lines = read_lines(spark, files).where(is_data_line(MOVIES_CSV))
     return checked_records(lines, MOVIES_CSV).select("line", *MOVIES_CSV.columns)
 
 
@@ -228,16 +244,20 @@ def _restored(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 
 def _small_set_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return [_restored(spark, data_dir, archive) for archive in ("movie_lines", "rating_lines")]
+    return side_by_side(
+        spark,
+        lambda: _restored(spark, data_dir, "movie_lines"),
+        lambda: _restored(spark, data_dir, "rating_lines"),
+    )
 
 
-def _exported_movies(spark: SparkSession, data_dir: str) -> str:
-    return write_csv(read_table(spark, data_dir, "movies"), MOVIES_CSV, _new_path(spark, "movies"))
+def _exported(spark: SparkSession, data_dir: str, table: str, layout: CsvLayout) -> str:
+    return write_csv(read_table(spark, data_dir, table), layout, _new_path(spark, table))
 
 
 def _report_job(spark: SparkSession, data_dir: str) -> CsvReportJob:
-    folder = scratch_folder(spark, "report")
-    return CsvReportJob(*_small_set_files(spark, data_dir), f"{folder}/unsorted", f"{folder}/sorted")
+    inputs, folder = _small_set_files(spark, data_dir), scratch_folder(spark, "report")
+    return CsvReportJob(*inputs, f"{folder}/unsorted", f"{folder}/sorted")
 
 
 def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,6 +272,6 @@ def _empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def _loaded_small_set(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    database = _empty_warehouse(spark).database
-    warehouse = load_small_set(spark, database, *_small_set_files(spark, data_dir))
+    warehouse = _empty_warehouse(spark)
+    load_tables(warehouse, SMALL_SET, _small_set_files(spark, data_dir))
     return [warehouse.read(table) for table in SMALL_SET]

@@ -29,7 +29,9 @@ class ResumableReports:
     stage left behind is never read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = TOP_RATED) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, thresholds: Thresholds = TOP_RATED
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.thresholds = thresholds

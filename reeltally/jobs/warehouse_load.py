@@ -1,11 +1,13 @@
 """Loading the small and the large data set into a database, and checking what arrived."""
 
-from functools import reduce
+from collections.abc import Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reeltally.session import side_by_side
 from reeltally.sources.warehouse import (
     LARGE_MOVIES_TABLE,
     LARGE_REVIEWS_TABLE,
@@ -19,15 +21,10 @@ SMALL_SET = (MOVIES_TABLE, REVIEWS_TABLE)
 LARGE_SET = (LARGE_MOVIES_TABLE, LARGE_REVIEWS_TABLE)
 
 
-def load_small_set(
-    spark: SparkSession, database: str, movies: str, reviews: str, location: str | None = None
-) -> Warehouse:
-    """Create the database if need be, and replace `movies` and `reviews` from two paths."""
-    warehouse = Warehouse(spark, database)
-    warehouse.create(location)
-    warehouse.load(MOVIES_TABLE, movies)
-    warehouse.load(REVIEWS_TABLE, reviews)
-    return warehouse
+def load_tables(warehouse: Warehouse, tables: Sequence[CsvTable], paths: Sequence[str]) -> None:
+    """Replace each table's rows with those of the files at its path."""
+    loads = [partial(warehouse.load, *source) for source in zip(tables, paths, strict=True)]
+    side_by_side(warehouse.spark, *loads)
 
 
 def load_warehouse(
@@ -40,9 +37,9 @@ def load_warehouse(
     location: str | None = None,
 ) -> Warehouse:
     """Create the database if need be, and replace each of the four tables from its path."""
-    warehouse = load_small_set(spark, database, movies, reviews, location)
-    warehouse.load(LARGE_MOVIES_TABLE, movies_large)
-    warehouse.load(LARGE_REVIEWS_TABLE, reviews_large)
+    warehouse = Warehouse(spark, database)
+    warehouse.create(location)
+    load_tables(warehouse, (*SMALL_SET, *LARGE_SET), (movies, reviews, movies_large, reviews_large))
     return warehouse
 
 

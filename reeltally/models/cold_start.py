@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import TOP_RATED, Thresholds, on_scale, or_zero
-from reeltally.operators.catalog import movie_genres, movie_ids
+from reeltally.operators.catalog import genre_lists, movie_ids
 from reeltally.operators.totals import movie_totals
 from reeltally.sources.scratch import materialize
 
@@ -21,10 +21,9 @@ def cold_start_scores(
     The examples are the other movies. An intercept and one weight per genre minimize their squared
     errors plus `penalty` times the squared weights.
     """
-    genres = movie_genres(movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
     catalog = materialize(
         movie_ids(movies)
-        .join(genres, "movie_id", "left")
+        .join(genre_lists(movies), "movie_id", "left")
         .join(movie_totals(ratings.where(on_scale())), "movie_id", "left")
         .withColumn("genres", F.coalesce("genres", F.array()))
         .select("movie_id", or_zero("score_count"), "avg_rating", "genres")

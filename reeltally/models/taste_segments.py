@@ -2,16 +2,15 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.catalog import movie_genres
-from reeltally.operators.ordering import with_place
+from reeltally.operators.catalog import genre_lists
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import links
 from reeltally.sources.scratch import Workspace, materialize
 
-# Beyond this many, genres share the dimensions used for clustering. Distances never do.
+# Beyond this many, the rarer genres share one dimension in the clustering. Distances never do.
 _MOST_DIMENSIONS = 64
 
 
@@ -24,62 +23,56 @@ def taste_segments(
     movies by genre, scaled to sum to 1.
     """
     with Workspace(ratings.sparkSession) as work:
-        genres = work.save(movie_genres(movies))
-        lists = genres.groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))
-        counts = work.save(
-            balanced_join(work.save(links(ratings)), lists, "movie_id")
-            .select("user_id", F.posexplode("genres").alias("index", "genre"))
-            .groupBy("user_id", "genre")
-            .agg(F.count("*").alias("count"), F.count_if(F.col("index") == 0).alias("movies"))
-        )
-        users = work.save(_profiles(counts, genres).where(F.col("movie_count") > movies_above))
-        users = work.save(_cluster(users, segments, seed))
-        return materialize(_with_distance(users, counts, work))
+        profiles = _profiles(*work.save_all(links(ratings), genre_lists(movies)))
+        regulars = work.save(profiles.where(F.col("movie_count") > movies_above))
+        members = materialize(_with_segment(regulars, segments, seed))
+    distance = _distance(F.col("profile"), F.col("center")).alias("distance")
+    centered = balanced_join(members, materialize(_centers(members)), "segment")
+    return centered.select("user_id", "movie_count", "segment", distance)
 
 
-def _profiles(counts: DataFrame, genres: DataFrame) -> DataFrame:
-    numbered = with_place(genres.select("genre").distinct(), "genre")
-    dimensions = max(1, min(numbered.count(), _MOST_DIMENSIONS))
-    shares = [
-        F.sum(F.when(F.col("place") % dimensions == dimension, F.col("count")).otherwise(0))
-        / F.sum("count")
-        for dimension in range(dimensions)
-    ]
-    by_user = balanced_join(counts, numbered, "genre").groupBy("user_id")
-    return by_user.agg(
-        F.sum("movies").alias("movie_count"),
-        F.sum("count").alias("total"),
-        F.array(*shares).alias("profile"),
+def _profiles(pairs: DataFrame, genres: DataFrame) -> DataFrame:
+    """Each user's `profile`, a map from genre to share."""
+    counts = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
+    return (
+        balanced_join(pairs, genres, "movie_id")
+        .select("user_id", F.posexplode("genres").alias("index", "genre"))
+        .groupBy("user_id", "genre")
+        .agg(F.count("*").alias("count"), F.count_if(F.col("index") == 0).alias("movies"))
+        .groupBy("user_id")
+        .agg(F.sum("movies").alias("movie_count"), F.sum("count").alias("total"), counts.alias("n"))
+        .withColumn("profile", F.transform_values("n", lambda _, count: count / F.col("total")))
+        .select("user_id", "movie_count", "profile")
     )
 
 
-def _cluster(users: DataFrame, segments: int, seed: int) -> DataFrame:
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0)).drop("profile")
-    points = users.withColumn("profile", array_to_vector("profile"))
-    kmeans = KMeans(featuresCol="profile", predictionCol="segment", k=segments, seed=seed)
-    return kmeans.fit(points).transform(points).drop("profile")
+def _with_segment(users: DataFrame, segments: int, seed: int) -> DataFrame:
+    genres = users.select(F.explode(F.map_keys("profile")).alias("genre"))
+    common = genres.groupBy("genre").count().sort(F.desc("count"), "genre").take(_MOST_DIMENSIONS)
+    if not common:
+        return users.withColumn("segment", F.lit(0))
+    shares = [F.zeroifnull(F.try_element_at("profile", F.lit(row.genre))) for row in common]
+    rarer = 1 - F.aggregate("shares", F.lit(0.0), lambda total, share: total + share)
+    points = users.withColumn("shares", F.array(*shares))
+    points = points.withColumn("point", array_to_vector(F.array_append("shares", rarer)))
+    kmeans = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+    return kmeans.fit(points).transform(points).select(*users.columns, "segment")
 
 
-def _with_distance(users: DataFrame, counts: DataFrame, work: Workspace) -> DataFrame:
-    """Measure distances over the genres a user has; the center's other genres add their squares."""
-    share, center = F.col("count") / F.col("total"), F.col("center")
-    cells = work.save(counts.join(users, "user_id"))
-    sizes = users.groupBy("segment").agg(F.count("*").alias("size"))
-    centers = work.save(
-        cells.groupBy("segment", "genre")
-        .agg(F.sum(share).alias("share_sum"))
-        .join(sizes, "segment")
-        .select("segment", "genre", (F.col("share_sum") / F.col("size")).alias("center"))
-    )
-    norms = centers.groupBy("segment").agg(F.sum(center**2).alias("norm"))
-    own_genres = (
-        balanced_join(cells, centers, ["segment", "genre"])
-        .groupBy("user_id", "movie_count", "segment")
-        .agg(F.sum((share - center) ** 2).alias("squares"), F.sum(center**2).alias("covered"))
-    )
-    squares = F.col("squares") + F.greatest(F.col("norm") - F.col("covered"), F.lit(0))
-    # There is one norm per segment.
-    return own_genres.join(F.broadcast(norms), "segment").select(
-        "user_id", "movie_count", "segment", F.sqrt(squares).alias("distance")
+def _centers(members: DataFrame) -> DataFrame:
+    """Each segment's mean profile. As every profile sums to 1, all shares sum to its size."""
+    sums = F.map_from_entries(F.collect_list(F.struct("genre", "share")))
+    return (
+        members.select("segment", F.explode("profile").alias("genre", "share"))
+        .groupBy("segment", "genre")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("segment")
+        .agg(sums.alias("sums"), F.round(F.sum("share")).alias("size"))
+        .withColumn("center", F.transform_values("sums", lambda _, total: total / F.col("size")))
+        .select("segment", "center")
     )
+
+
+def _distance(left: Column, right: Column) -> Column:
+    gaps = F.map_zip_with(left, right, lambda _, a, b: F.zeroifnull(a) - F.zeroifnull(b))
+    return F.sqrt(F.aggregate(F.map_values(gaps), F.lit(0.0), lambda total, gap: total + gap * gap))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import mean_rating
 from reeltally.operators.graph import Links
+from reeltally.operators.totals import pooled_mean
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ def fit_biases(scores: Links, iterations: int, movie_damping: float, user_dampin
     """
     if iterations < 1:
         raise ValueError("Fitting takes at least one iteration")
-    mean = scores.rows.agg(mean_rating(F.sum("rating_sum"), F.sum("score_count"))).first()[0]
+    mean = scores.rows.agg(pooled_mean()).first()[0]
 
     def offset(other: Column, damping: float) -> Column:
         expected = F.col("score_count") * (F.lit(mean) + other)
@@ -39,4 +39,4 @@ def fit_biases(scores: Links, iterations: int, movie_damping: float, user_dampin
     for _ in range(iterations - 1):
         movies = scores.send(scores.send(movies, "user_id", user_offset), "movie_id", movie_offset)
     movies = scores.save(movies)
-    return Biases(mean, movies, scores.attach(movies).groupBy("user_id").agg(user_offset))
+    return Biases(mean, movies, scores.send(movies, "user_id", user_offset))

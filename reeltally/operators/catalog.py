@@ -59,3 +59,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
     genre = F.explode(F.split("genres", r"\|")).alias("genre")
     pieces = movies.where(has_movie()).select("movie_id", genre)
     return pieces.where(~F.col("genre").isin("", NO_GENRES)).distinct()
+
+
+def genre_lists(movies: DataFrame) -> DataFrame:
+    """One row per id that has any genre, with its distinct `genres` as an array."""
+    return movie_genres(movies).groupBy("movie_id").agg(F.collect_list("genre").alias("genres"))

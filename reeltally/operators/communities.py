@@ -22,7 +22,8 @@ def find_communities(edges: DataFrame, sweeps: int) -> DataFrame:
     `edges` has `node`, `neighbor` and a positive `weight`, in both directions. Labels only travel
     along edges, so a community never spans unconnected parts of the graph.
     """
-    edges = edges.select("node", "neighbor", F.ceil(F.col("weight") * _WEIGHT_SCALE).alias("weight"))
+    weight = F.ceil(F.col("weight") * _WEIGHT_SCALE).alias("weight")
+    edges = edges.select("node", "neighbor", weight)
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("strength")))
     total_strength = nodes.agg(F.sum("strength")).first()[0]
     # A weightless loop tells each node its own community along with those of its neighbors.

@@ -1,5 +1,7 @@
 """Passing values back and forth over a fixed set of links, as iterative algorithms do."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +15,20 @@ _STEPS_PER_SAVE = 4
 _BYTES_PER_NUMBER = 8
 
 
+class _Layout(NamedTuple):
+    """The links partitioned by one end, and that end's hot nodes if it has any."""
+
+    hot: DataFrame | None
+    rows: DataFrame
+
+
 class Links(Workspace):
     """Links stored once, and a workspace for the values computed from them.
 
     Values are a few numbers for each node at one end of the links. If that end has few enough
-    nodes, they are broadcast. Otherwise the links are partitioned by that end once, with hot nodes
-    split, and cached. Either way a step shuffles only values and partial aggregates, never the
-    links. A lost cache block is rebuilt from the stored links.
+    nodes, they are broadcast. Otherwise they go to the links, which are partitioned by that end
+    once, with hot nodes split, and cached. Either way a step shuffles only values and partial
+    aggregates, never the links. A lost cache block is rebuilt from the stored links.
     """
 
     def __init__(self, rows: DataFrame) -> None:
@@ -27,20 +36,27 @@ class Links(Workspace):
         self.rows = self.save(rows)
         self._steps = 0
         self._node_counts: dict[str, int] = {}
-        self._layouts: dict[str, tuple[DataFrame, DataFrame]] = {}
+        self._layouts: dict[str, _Layout] = {}
+
+    def attach(self, values: DataFrame, to: str | None = None) -> DataFrame:
+        """The links whose end is in `values`, with its columns. Its first column names the end.
 
-    def attach(self, values: DataFrame) -> DataFrame:
-        """The links whose end is in `values`, with its columns. Its first column names the end."""
+        Name the other end in `to` if it is aggregated by again and again. Broadcast values then
+        meet links that are partitioned for that aggregate.
+        """
         end = values.columns[0]
         size = self._node_count(end) * len(values.columns) * _BYTES_PER_NUMBER
         if size <= broadcast_limit(values.sparkSession):
-            return self.rows.join(F.broadcast(values), end)
-        hot, partitioned = self._layout(end)
-        return partitioned.join(copy_to_salts(values, hot), [end, SALT]).drop(SALT)
+            links = self._layout(to).rows.drop(SALT) if to else self.rows
+            return links.join(F.broadcast(values), end)
+        hot, links = self._layout(end)
+        if hot is None:
+            return links.join(values, end)
+        return links.join(copy_to_salts(values, hot), [end, SALT]).drop(SALT)
 
     def send(self, values: DataFrame, to: str, *aggregates: Column) -> DataFrame:
         """Carry values over the links and aggregate them at the other end."""
-        received = self.attach(values).groupBy(to).agg(*aggregates)
+        received = self.attach(values, to).groupBy(to).agg(*aggregates)
         self._steps += 1
         return received if self._steps % _STEPS_PER_SAVE else self.save(received)
 
@@ -49,15 +65,18 @@ class Links(Workspace):
             self._node_counts[end] = self.rows.select(end).distinct().count()
         return self._node_counts[end]
 
-    def _layout(self, end: str) -> tuple[DataFrame, DataFrame]:
+    def _layout(self, end: str) -> _Layout:
         if end not in self._layouts:
-            hot = self.save(hot_keys(self.rows, [end]))
-            tasks = shuffle_partitions(hot.sparkSession)
-            partitioned = salt(self.rows, hot).repartition(tasks, end, SALT)
-            self._layouts[end] = hot, partitioned.sortWithinPartitions(end, SALT).persist()
+            hot = hot_keys(self.rows, [end])
+            if hot.isEmpty():
+                hot, links, keys = None, self.rows, [end]
+            else:
+                links, keys = salt(self.rows, hot), [end, SALT]
+            links = links.repartition(shuffle_partitions(links.sparkSession), *keys)
+            self._layouts[end] = _Layout(hot, links.sortWithinPartitions(*keys).persist())
         return self._layouts[end]
 
     def __exit__(self, *error: object) -> None:
-        for _, partitioned in self._layouts.values():
-            partitioned.unpersist()
+        for layout in self._layouts.values():
+            layout.rows.unpersist()
         super().__exit__(*error)

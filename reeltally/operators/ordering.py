@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import checkpoint, materialize
 
 
@@ -64,7 +65,8 @@ def with_running_totals(
         (F.zeroifnull(f"_carry.{name}") + F.zeroifnull(F.sum(name).over(so_far))).alias(name)
         for name in amounts
     ]
-    joined = ranged.join(F.broadcast(carried), ["_key", "_range"], "left")
+    one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    joined = one_range_per_task.join(F.broadcast(carried), ["_key", "_range"], "left")
     return joined.select(*rows.columns, *totals)
 
 

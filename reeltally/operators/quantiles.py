@@ -16,10 +16,8 @@ def value_runs(rows: DataFrame, key: str, value: str) -> DataFrame:
     """
     runs = rows.where(F.isnotnull(value)).groupBy(key, value).agg(F.count("*").alias("copies"))
     runs = materialize(runs)
-    whole = runs.groupBy(key).agg(
-        F.sum("copies").alias("value_count"),
-        (F.sum(F.col("copies").cast("double") * F.col(value)) / F.sum("copies")).alias("value_mean"),
-    )
+    mean = F.sum(F.col("copies").cast("double") * F.col(value)) / F.sum("copies")
+    whole = runs.groupBy(key).agg(F.sum("copies").alias("value_count"), mean.alias("value_mean"))
     described = balanced_join(runs, whole, key)
     return with_running_totals(described, [key], [value], {"last_position": F.col("copies")})
 

@@ -17,9 +17,25 @@ from reeltally.sources.scratch import Workspace, materialize
 
 
 def similar_users(links: DataFrame, min_size: int, threshold: float) -> DataFrame:
-    """The pairs `user_a` < `user_b` with at least `min_size` movies each and that Jaccard index.
+    """The pairs `user_a` < `user_b` with at least `min_size` movies each and that Jaccard index."""
+    members, matches = similar_sets(links, min_size, threshold)
+    firsts = materialize(balanced_join(members, matches, "set_id"))
+    pairs = balanced_join(firsts, members.toDF("other_id", "other_user"), "other_id")
+    once = (F.col("set_id") != F.col("other_id")) | (F.col("user_id") < F.col("other_user"))
+    return pairs.where(once).select(
+        F.least("user_id", "other_user").alias("user_a"),
+        F.greatest("user_id", "other_user").alias("user_b"),
+        "shared_movies",
+        "similarity",
+    )
+
+
+def similar_sets(links: DataFrame, min_size: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The users of each distinct set of movies, and the pairs of sets that are similar enough.
 
-    Users with equal sets are searched as one, so a crowd of copies costs no more than its output.
+    A set is named after its smallest user and searched once, so a crowd of copies costs no more
+    than one user. The first table has `set_id` and `user_id`. The second has `set_id`, `other_id`,
+    `shared_movies` and `similarity`, and also pairs each set with itself.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1: {threshold}")
@@ -29,24 +45,14 @@ def similar_users(links: DataFrame, min_size: int, threshold: float) -> DataFram
         users = work.save(_describe(links).where(F.col("size") >= min_size))
         identity = ["size", "bitmap", "digest_1", "digest_2"]
         sets = work.save(users.groupBy(*identity).agg(F.min("user_id").alias("set_id")))
-        members = materialize(balanced_join(users, sets, identity).select("set_id", "user_id"))
+        members = balanced_join(users, sets, identity).select("set_id", "user_id")
 
         owners = sets.select("set_id", "size", "bitmap")
         items = balanced_join(links.withColumnRenamed("user_id", "set_id"), owners, "set_id")
         items = work.save(items)
-        matches = _verify(work.save(_candidates(items, ratio)), items, ratio)
+        matches = _verify(work.save(_candidates(items, ratio, work)), items, ratio)
         itself = sets.select("set_id", "set_id", "size", F.lit(1.0)).toDF(*matches.columns)
-        matches = materialize(matches.unionByName(itself))
-
-    firsts = materialize(balanced_join(members, matches, "set_id"))
-    pairs = balanced_join(firsts, members.toDF("other_id", "other_user"), "other_id")
-    once = (F.col("set_id") != F.col("other_id")) | (F.col("user_id") < F.col("other_user"))
-    return pairs.where(once).select(
-        F.least("user_id", "other_user").alias("user_a"),
-        F.greatest("user_id", "other_user").alias("user_b"),
-        "shared_movies",
-        "similarity",
-    )
+        return materialize(members), materialize(matches.unionByName(itself))
 
 
 def _describe(links: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def _describe(links: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(items: DataFrame, ratio: Fraction) -> DataFrame:
+def _candidates(items: DataFrame, ratio: Fraction, work: Workspace) -> DataFrame:
     """Pairs of a set and an `other` that is no larger, which share a movie early in both."""
     popularity = items.groupBy("movie_id").agg(F.count("*").alias("popularity"))
     ranked = with_running_totals(
@@ -67,13 +73,14 @@ def _candidates(items: DataFrame, ratio: Fraction) -> DataFrame:
         ["set_id"],
         ["popularity", "movie_id"],
         {"position": F.lit(1)},
+        work.save,
     )
     size, other_size, rest = F.col("size"), F.col("other_size"), F.col("rest")
     ranked = ranked.select(
         "movie_id", "set_id", "size", "bitmap", (size - F.col("position") + 1).alias("rest")
     )
     # From the first shared movie on, enough movies have to be left for the overlap.
-    probes = materialize(ranked.where(_at_least(rest, ratio, size)))
+    probes = work.save(ranked.where(_at_least(rest, ratio, size)))
     index = probes.where(_enough_overlap(rest, size, size, ratio))
     index = index.toDF("movie_id", "other_id", "other_size", "other_bitmap", "other_rest")
 

@@ -9,10 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.session import broadcast_limit, slice_count
+from reeltally.session import broadcast_limit, estimated_bytes, slice_count
 
 SALT = "_salt"
 
+# Hot keys are looked for in about this much of the key columns for each slice. Sizes can be
+# overestimated by far, so the share of the rows that is looked at has a floor.
+_SAMPLED_BYTES_PER_SLICE = 16_384
+_SMALLEST_SAMPLE = 0.01
+
 
 def balanced_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,7 +26,7 @@ def balanced_join(
 
     A side within the session's broadcast limit is broadcast. Otherwise the facts of each hot key
     are dealt into slices, and the key's lookup rows are copied to every slice. Finding those keys
-    reads the key columns of `facts` a second time.
+    reads the key columns of `facts` once beforehand.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
@@ -29,18 +34,26 @@ def balanced_join(
     if how == "inner" and fits_broadcast(facts):
         return F.broadcast(facts).join(lookup, keys)
     hot = hot_keys(facts, keys)
+    if hot.isEmpty():
+        return facts.join(lookup, keys, how)
     return salt(facts, hot).join(copy_to_salts(lookup, hot), [*keys, SALT], how).drop(SALT)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too large for one slice, and last the number of `_slices` each needs.
 
-    Shares sum to 1, so there are fewer than `slice_count` such keys however large the table is.
+    A sample is enough, as it only decides where rows go and never what comes of them. Shares sum
+    to 1, so there are fewer than `slice_count` such keys however large the table is. They are
+    collected, which makes every later use agree on them.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    spark, values = rows.sparkSession, rows.select(*keys)
+    wanted = slice_count(spark) * _SAMPLED_BYTES_PER_SLICE / max(estimated_bytes(values), 1)
+    sample = values.sample(min(max(wanted, _SMALLEST_SAMPLE), 1.0), seed=0)
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / sizes.agg(F.sum("_rows")).scalar()
-    slices = F.ceil(share * slice_count(rows.sparkSession)).cast("int")
-    return sizes.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
+    slices = F.ceil(share * slice_count(spark)).cast("int")
+    hot = sizes.select(*keys, slices.alias("_slices")).where(F.col("_slices") > 1)
+    return spark.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
@@ -61,8 +74,7 @@ def copy_to_salts(rows: DataFrame, hot: DataFrame) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Spark's size estimate, which starts from the file sizes, is within the broadcast limit."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:

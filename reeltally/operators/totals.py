@@ -27,6 +27,11 @@ def pooled() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
+def pooled_mean() -> Column:
+    """An aggregate that turns totals into the `avg_rating` of all their scores."""
+    return mean_rating(F.sum("rating_sum"), F.sum("score_count"))
+
+
 def movie_totals(ratings: DataFrame, *periods: str | Column) -> DataFrame:
     """The totals and `avg_rating` of each rated movie id, per period if any is given."""
     totals = ratings.where(has_movie()).groupBy("movie_id", *periods).agg(*tallied())

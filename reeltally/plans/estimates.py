@@ -98,7 +98,8 @@ def genre_audience_overlap(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
     earlier = F.explode(F.sequence(F.lit(1), F.col("place") - 1))
     later = audiences.where(F.col("place") > 1).withColumn("place", earlier)
-    pairs = audiences.toDF("place", "genre_a", "a").join(later.toDF("place", "genre_b", "b"), "place")
+    firsts = audiences.toDF("place", "genre_a", "a")
+    pairs = firsts.join(later.toDF("place", "genre_b", "b"), "place")
     either = F.hll_sketch_estimate(F.hll_union("a", "b"))
     both = F.hll_sketch_estimate("a") + F.hll_sketch_estimate("b") - either
     return pairs.select(

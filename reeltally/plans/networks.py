@@ -10,6 +10,7 @@ from reeltally.operators.components import connected_components, relabel
 from reeltally.operators.cooccurrence import both_directions, jaccard, movie_pairs
 from reeltally.operators.graph import Links
 from reeltally.operators.skew import balanced_join
+from reeltally.operators.totals import pooled_mean
 from reeltally.operators.votes import PAIR, likes, links, pair_totals
 from reeltally.plans.affinity import MIN_SHARED_FANS
 from reeltally.sources.scratch import materialize
@@ -22,8 +23,7 @@ def bias_adjusted_scores(
     with Links(pair_totals(ratings)) as scores:
         biases = fit_biases(scores, iterations, movie_damping, user_damping)
         plain = scores.rows.groupBy("movie_id").agg(
-            F.sum("score_count").alias("score_count"),
-            mean_rating(F.sum("rating_sum"), F.sum("score_count")),
+            F.sum("score_count").alias("score_count"), pooled_mean()
         )
         adjusted = (F.col("movie_offset") + F.lit(biases.mean)).alias("adjusted_rating")
         return materialize(plain.join(biases.movies, "movie_id").select(*plain.columns, adjusted))
@@ -106,7 +106,7 @@ def dense_rating_core(ratings: DataFrame, links_above: int = 10) -> DataFrame:
         all_movies = graph.rows.groupBy("movie_id").agg(core_links)
 
         def still_dense(partners: DataFrame, end: str) -> DataFrame:
-            return graph.attach(partners).groupBy(end).agg(core_links).where(dense)
+            return graph.attach(partners, end).groupBy(end).agg(core_links).where(dense)
 
         users, movies_before = all_users.where(dense), None
         while True:

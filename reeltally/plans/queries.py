@@ -7,6 +7,7 @@ from reeltally.operators.catalog import reviewed_only
 from reeltally.plans import (
     affinity,
     audits,
+    catalog_history,
     estimates,
     feed,
     genres,
@@ -107,6 +108,11 @@ def movie_score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.movie_score_spread(read_table(spark, data_dir, "ratings"))
 
 
+def top_rated_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few bad reviews would take each top-rated movie off the list."""
+    return scores.top_rated_margins(*read_tables(spark, data_dir, "movies", "ratings"))
+
+
 def weighted_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top-rated list that pulls thinly reviewed movies towards the overall mean."""
     return scores.weighted_top_rated(*read_tables(spark, data_dir, "movies", "ratings"))
@@ -157,6 +163,18 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_lateness(read_table(spark, data_dir, "rating_feed"))
 
 
+def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title and genre list that a movie has had, and when it was in force."""
+    movies, updates = read_tables(spark, data_dir, "movies", "movie_updates")
+    return catalog_history.catalog_versions(movies, updates)
+
+
+def feed_titles_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed row with the title that its movie had when the row arrived."""
+    tables = read_tables(spark, data_dir, "movies", "movie_updates", "rating_feed")
+    return catalog_history.feed_titles_as_received(*tables)
+
+
 def rater_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's activity, average against the crowd's, and favorite genre."""
     return raters.rater_profiles(*read_tables(spark, data_dir, "movies", "ratings"))
@@ -172,6 +190,11 @@ def approx_lookalike_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return raters.lookalike_raters(read_table(spark, data_dir, "ratings"))
 
 
+def lookalike_rater_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that rated almost the same movies, to be looked into together."""
+    return raters.lookalike_rings(read_table(spark, data_dir, "ratings"))
+
+
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each movie, the ten with the most similar set of fans."""
     return affinity.similar_movies(read_table(spark, data_dir, "ratings"))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import has_both_ids, has_user, mean_rating, on_scale
+from reeltally.functions.ratings import has_both_ids, has_user, on_scale
 from reeltally.functions.times import is_dated, rated_month
-from reeltally.operators.catalog import movie_genres
-from reeltally.operators.ordering import top_per_group
-from reeltally.operators.set_similarity import similar_users
+from reeltally.operators.catalog import genre_lists
+from reeltally.operators.components import connected_components, relabel
+from reeltally.operators.set_similarity import similar_sets, similar_users
 from reeltally.operators.skew import balanced_join
-from reeltally.operators.totals import tallied
+from reeltally.operators.totals import pooled_mean, tallied
 from reeltally.operators.votes import PAIR, links
 from reeltally.sources.scratch import materialize
 
@@ -23,26 +23,37 @@ def rater_profiles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(*tallied(), F.min(time).alias("first_at"), F.max(time).alias("last_at"))
         .drop("review_count")
     )
-    average = mean_rating(F.sum("rating_sum"), F.sum("score_count"))
-    crowd = pairs.groupBy("movie_id").agg(average.alias("movie_avg"))
-    crowd_avg = F.sum(F.col("movie_avg") * F.col("score_count")) / F.sum("score_count")
-    profiles = (
-        balanced_join(pairs, crowd, "movie_id")
-        .groupBy("user_id")
+    crowd = pairs.groupBy("movie_id").agg(pooled_mean().alias("movie_avg"))
+    described = materialize(crowd.join(genre_lists(movies), "movie_id", "left"))
+
+    # Only the row of a movie's first genre carries its scores, so one aggregate serves for both.
+    is_first = F.zeroifnull("index") == 0
+    amounts = {
+        "score_count": F.col("score_count"),
+        "movie_count": F.lit(1),
+        "rating_sum": F.col("rating_sum"),
+        "crowd_sum": F.col("movie_avg") * F.col("score_count"),
+    }
+    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    by_genre = (
+        balanced_join(pairs, described, "movie_id")
+        .select("*", F.posexplode_outer("genres").alias("index", "genre"))
+        .groupBy("user_id", "genre")
         .agg(
-            F.sum("score_count").alias("score_count"),
-            F.count("*").alias("movie_count"),
-            average,
-            crowd_avg.alias("crowd_avg"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
+            *[F.sum(F.when(is_first, amount)).alias(name) for name, amount in amounts.items()],
+            *span,
+            F.count("genre").alias("genre_movies"),
         )
     )
-    genres = balanced_join(pairs.select(*PAIR), movie_genres(movies), "movie_id")
-    genre_counts = genres.groupBy("user_id", "genre").count()
-    favorites = top_per_group(genre_counts, "user_id", [F.desc("count"), "genre"], 1)
-    favorites = favorites.select("user_id", F.col("genre").alias("top_genre"))
-    return profiles.join(favorites, "user_id", "left")
+    favorite = F.min(F.struct(-F.col("genre_movies"), "genre"))["genre"]
+    return by_genre.groupBy("user_id").agg(
+        F.sum("score_count").alias("score_count"),
+        F.sum("movie_count").alias("movie_count"),
+        pooled_mean(),
+        (F.sum("crowd_sum") / F.sum("score_count")).alias("crowd_avg"),
+        *span,
+        favorite.alias("top_genre"),
+    )
 
 
 def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
@@ -66,3 +77,19 @@ def lookalike_raters(
 ) -> DataFrame:
     """Pairs of accounts that rated almost the same movies, and so may be one person or a ring."""
     return similar_users(links(ratings), min_movies, min_similarity)
+
+
+def lookalike_rings(
+    ratings: DataFrame, min_movies: int = 6, min_similarity: float = 0.8
+) -> DataFrame:
+    """Each account that has a lookalike, in its ring: all that a chain of lookalikes ties to it.
+
+    A ring is named after its smallest user. Unlike the pairs, this has one row per account however
+    large a ring is.
+    """
+    members, matches = similar_sets(links(ratings), min_movies, min_similarity)
+    roots = connected_components(matches.select("set_id", "other_id").toDF("a", "b"))
+    rings = materialize(relabel(members, "set_id", roots).withColumnRenamed("set_id", "ring_id"))
+    sizes = rings.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
+    sized = balanced_join(rings, sizes.where(F.col("ring_size") > 1), "ring_id")
+    return sized.select("user_id", "ring_id", "ring_size")

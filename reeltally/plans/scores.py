@@ -5,11 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.functions.ratings import TOP_RATED, Thresholds, has_movie, mean_rating, on_scale
+from reeltally.functions.ratings import (
+    LOWEST_SCORE,
+    TOP_RATED,
+    Thresholds,
+    has_movie,
+    mean_rating,
+    on_scale,
+)
 from reeltally.operators.catalog import with_title
 from reeltally.operators.ordering import with_place, with_running_totals
 from reeltally.operators.quantiles import value_at, value_runs
-from reeltally.operators.totals import TOTALS, movie_totals, tallied
+from reeltally.operators.totals import TOTALS, movie_totals, pooled_mean, tallied
 from reeltally.sources.scratch import materialize
 
 SWEPT_COUNTS = (0, 5, 10, 25, 50, 100, 1000)
@@ -82,6 +89,25 @@ def movie_score_spread(ratings: DataFrame, thresholds: Thresholds = TOP_RATED) -
     return spread.withColumnRenamed("value_count", "score_count")
 
 
+def top_rated_margins(
+    movies: DataFrame, ratings: DataFrame, thresholds: Thresholds = TOP_RATED
+) -> DataFrame:
+    """How firmly each top-rated movie stands on the list.
+
+    `standard_error` is that of its average, null with a single score. `pans_to_drop` is the fewest
+    reviews of the lowest score that would take it off.
+    """
+    error = (F.stddev("rating") / F.sqrt(F.count("rating"))).alias("standard_error")
+    totals = ratings.where(has_movie()).groupBy("movie_id").agg(*tallied(), error)
+    listed = totals.select("*", mean_rating()).where(thresholds.passed())
+    surplus = F.col("rating_sum") - F.col("score_count") * thresholds.average_above
+    pull = F.lit(thresholds.average_above - LOWEST_SCORE)
+    pans = F.when(pull > 0, F.ceil(surplus / pull)).alias("pans_to_drop")
+    return with_title(listed, movies).select(
+        "movie_id", "title", "avg_rating", "review_count", "standard_error", pans
+    )
+
+
 def weighted_top_rated(
     movies: DataFrame, ratings: DataFrame, prior_votes: int = 10, thresholds: Thresholds = TOP_RATED
 ) -> DataFrame:
@@ -91,7 +117,7 @@ def weighted_top_rated(
     it far.
     """
     totals = materialize(movie_totals(ratings.where(on_scale())))
-    overall = totals.agg(mean_rating(F.sum("rating_sum"), F.sum("score_count"))).scalar()
+    overall = totals.agg(pooled_mean()).scalar()
     weighted = (F.col("rating_sum") + overall * prior_votes) / (F.col("score_count") + prior_votes)
     listed = totals.withColumn("weighted_rating", weighted)
     listed = listed.where(thresholds.high_average("weighted_rating"))

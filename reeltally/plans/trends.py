@@ -22,7 +22,8 @@ def movie_monthly_trend(ratings: DataFrame) -> DataFrame:
     Ranks come from how many movies have each count, so a month's movies are never sorted together.
     A month of n ratings has at most sqrt(2n) different counts.
     """
-    months = materialize(movie_totals(ratings.where(is_dated()), rated_month().alias("month_start")))
+    month = rated_month().alias("month_start")
+    months = materialize(movie_totals(ratings.where(is_dated()), month))
 
     busier = Window.partitionBy("month_start").orderBy(F.desc("review_count"))
     rank = F.sum("count").over(busier) - F.col("count") + 1
@@ -64,7 +65,8 @@ def top_rated_spells(ratings: DataFrame, thresholds: Thresholds = TOP_RATED) ->
     turns = materialize(states.where(entered != thresholds.passed("count_before", "avg_before")))
 
     # A movie that hovers at the threshold can turn with every rating, so no plain window here.
-    numbered = with_running_totals(turns, ["movie_id"], ["rated_at"], {"spell": entered.cast("int")})
+    entries = {"spell": entered.cast("int")}
+    numbered = with_running_totals(turns, ["movie_id"], ["rated_at"], entries)
     spells = numbered.groupBy("movie_id", "spell").agg(
         F.min(F.when(entered, F.col("rated_at"))).alias("entered_at"),
         F.min(F.when(~entered, F.col("rated_at"))).alias("left_at"),

@@ -1,8 +1,13 @@
-"""The Spark session that the command line uses. The library works with any session."""
+"""Starting a Spark session, and what the library asks of one. It works with any classic session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -21,6 +26,26 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, so that a job never alters its caller's."""
+    sibling = spark.newSession()
+    set_since_start = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in (*set_since_start, *settings.items()):
+        sibling.conf.set(key, value)
+    return sibling
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent actions, run at once so that a small one leaves no cores idle.
+
+    All of them finish before the first failure is raised.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -34,3 +59,8 @@ def slice_count(spark: SparkSession) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that `explain("cost")` shows: that of the files for a scan, and high for a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

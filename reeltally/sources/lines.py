@@ -6,14 +6,14 @@ second form lets many tasks write one large file.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.session import slice_count
+from reeltally.session import sibling_session
 from reeltally.sources.filesystem import matches_any
 
-# The stretch of a file that one task reads from start to end. `position` rises by one with each
-# line of a split, so sorting by `FILE_ORDER` restores the order of the files.
+# The stretch of a file that one task reads from start to end. `position` counts the lines of a
+# split from 0, so sorting by `FILE_ORDER` restores the order of the files.
 SPLIT = ("file_name", "piece", "split_start")
 FILE_ORDER = (*SPLIT, "position")
 
@@ -24,13 +24,13 @@ _PLAIN_FILE_NAME = """
        _metadata.file_name)
 """
 
-_SHORTEST_PIECE = 20_000
+LINES_PER_PIECE = 500_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file, folder or pattern, with its `file_path` and the columns of `SPLIT`."""
+    """Every `line` of a file, folder or pattern, with the columns of `SPLIT`."""
     if matches_any(spark, f"{path}/file_name=*"):
         text = spark.read.schema("value STRING, file_name STRING, piece BIGINT").text(path)
         name, piece = "coalesce(file_name, '')", "piece"
@@ -38,7 +38,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         text = spark.read.text(path)
         name, piece = _PLAIN_FILE_NAME, "0"
     return text.selectExpr(
-        "_metadata.file_path",
         f"{name} AS file_name",
         f"{piece} AS piece",
         "_metadata.file_block_start AS split_start",
@@ -46,18 +45,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Add `position` to lines as `read_lines` gives them, before any shuffle."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` with the `position` of each line in its split, at the cost of no shuffle.
+
+    Spark packs small files into one task unless opening a file counts as much as a whole split.
+    With that setting a task reads exactly one split, and only has to count its rows.
+    """
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    lines = read_lines(sibling_session(spark, one_split_per_task), path)
+    return lines.withColumn("position", index_in_task())
+
+
+def index_in_task() -> Column:
+    """The number of a row in its task, from 0: the lower 33 bits of an increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
 
 
-def without_first_lines(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file, whatever it holds. No window is larger than a split."""
-    split = Window.partitionBy("file_path", "split_start").orderBy("position")
-    opens_file = (F.col("piece") == 0) & (F.col("split_start") == 0)
-    is_first = opens_file & (F.row_number().over(split) == 1)
-    marked = with_position(lines).withColumn("_is_first", is_first)
-    return marked.where(~F.col("_is_first")).select(*lines.columns)
+def without_first_lines(numbered: DataFrame) -> DataFrame:
+    """Drop the first line of each file, whatever it holds, from `read_numbered_lines`."""
+    return numbered.where("piece > 0 OR split_start > 0 OR position > 0")
 
 
 def compute_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -70,13 +79,11 @@ def compute_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return lines.select("*", F.inline_outer(F.array(values)))
 
 
-def restore_files(archive: DataFrame, folder: str, lines_per_piece: int | None = None) -> str:
+def restore_files(archive: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
     """Add the files of a (`file_name`, `line_no`, `line`) table to `folder`, and return it.
 
-    By default a piece is a fraction of one task's share, however uneven the files are.
+    Files are cut into pieces, so the tasks are even however uneven the files are.
     """
-    if lines_per_piece is None:
-        lines_per_piece = max(archive.count() // slice_count(archive.sparkSession), _SHORTEST_PIECE)
     index = F.col("line_no") - 1
     line = keep_leading_mark(F.col("line"), opens_file=index % lines_per_piece == 0)
     (

@@ -5,11 +5,13 @@ The folder is the one named by `spark.checkpoint.dir`. Only a local session may
 
 import re
 import tempfile
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reeltally.sources.filesystem import TemporaryFolder
+from reeltally.session import side_by_side
+from reeltally.sources.filesystem import TemporaryFolder, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,11 +57,14 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._folder = TemporaryFolder(spark, shared_folder(spark), "work")
-        self._saved = 0
 
     def save(self, rows: DataFrame) -> DataFrame:
-        self._saved += 1
-        return write_parquet(rows, f"{self._folder.path}/{self._saved}")
+        """Like `materialize`, but only until the end of the block."""
+        return write_parquet(rows, f"{self._folder.path}/{unique_name('table')}")
+
+    def save_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """Save tables that do not depend on each other, all at once."""
+        return side_by_side(tables[0].sparkSession, *[partial(self.save, rows) for rows in tables])
 
     def __enter__(self) -> Self:
         return self

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reeltally.functions.ratings import has_movie
 from reeltally.functions.times import DAY, MOST_LATE
 from reeltally.operators.waves import delivery_waves
+from reeltally.session import sibling_session
 from reeltally.sources.tables import RATING_FEED
 from reeltally.sources.versions import Version, VersionedFolder
 
@@ -16,6 +17,16 @@ from reeltally.sources.versions import Version, VersionedFolder
 # allows for the files of one daily delivery being read in different batches.
 LATENESS = MOST_LATE + DAY
 
+# Used unless the caller's session says otherwise. State grows with the movies or the messages, so
+# it is kept off the heap, and a batch checkpoints only what it changed.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 class StreamJob(ABC):
     """Reads the files that land in `inbox`, and keeps its tables and progress under `folder`.
@@ -28,7 +39,8 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        self.spark = spark
+        settings = {key: spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
+        self.spark = sibling_session(spark, settings)
         self.inbox = inbox
         self.folder = folder
         self.store = VersionedFolder(spark, f"{folder}/tables")
@@ -49,6 +61,15 @@ class StreamJob(ABC):
         """Keep watching the inbox until the returned queries are stopped."""
         return [writer.trigger(processingTime=interval).start() for writer in self.writers()]
 
+    def watch(self, interval: str = "1 minute") -> None:
+        """Keep watching the inbox, and wait until a query fails or is stopped."""
+        self.spark.streams.resetTerminated()
+        queries = self.start(interval)
+        try:
+            self.spark.streams.awaitAnyTermination()
+        finally:
+            _stop(queries)
+
     def catch_up(self) -> None:
         """Resume from the saved progress, process what has landed so far, and stop."""
         queries = [writer.trigger(availableNow=True).start() for writer in self.writers()]
@@ -56,10 +77,10 @@ class StreamJob(ABC):
             for query in queries:
                 query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            _stop(queries)
 
     def writers(self) -> list[DataStreamWriter]:
+        """The job's streaming queries, not yet started."""
         writer = self.stream().writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return [writer.foreachBatch(self._commit_batch)]
@@ -77,9 +98,10 @@ class StreamJob(ABC):
 
 
 class FeedJob(StreamJob):
-    """A job over the rating feed, whose deliveries land in order as Parquet files."""
+    """A job over the rating feed, whose deliveries land whole and in order as Parquet files."""
 
     def feed(self) -> DataFrame:
+        """The deliveries as a stream."""
         return self.spark.readStream.schema(RATING_FEED).parquet(self.inbox)
 
     def reviews(self) -> DataFrame:
@@ -92,3 +114,8 @@ class FeedJob(StreamJob):
             wave.write.mode("append").parquet(self.inbox)
             self.catch_up()
         return self.result()
+
+
+def _stop(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.stop()

@@ -13,7 +13,8 @@ from reeltally.streaming.sessions import RatingSessions
 
 def stream_csv_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's review count after the last raw rating file has landed."""
-    return CsvPopularity(spark, *_folders(spark)).replay(read_table(spark, data_dir, "rating_lines"))
+    archive = read_table(spark, data_dir, "rating_lines")
+    return CsvPopularity(spark, *_folders(spark)).replay(archive)
 
 
 def stream_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:

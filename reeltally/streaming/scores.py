@@ -1,4 +1,4 @@
-"""Live averages: the top-rated list over all reviews, and each movie's score over standing votes."""
+"""Live averages: the top-rated list over all reviews, and movie scores over standing votes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

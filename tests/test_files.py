@@ -8,9 +8,8 @@ from pyspark.errors import AnalysisException
 from reeltally.sources.csv_records import MOVIES_CSV, scan_csv, write_csv
 from reeltally.sources.lines import (
     FILE_ORDER,
-    read_lines,
+    read_numbered_lines,
     restore_files,
-    with_position,
     without_first_lines,
 )
 from reeltally.sources.report_files import (
@@ -23,7 +22,7 @@ from reeltally.sources.report_files import (
 )
 from reeltally.sources.tables import LINE_ARCHIVE, MOVIES
 from tests.edge_cases import csv_line
-from tests.support import assert_same_rows, frame, part_files, tuples, write_lines
+from tests.support import assert_same_rows, frame, part_files, physical_plan, tuples, write_lines
 
 REPORT_ROWS = "title STRING, avg_rating DOUBLE, review_count BIGINT"
 
@@ -93,8 +92,8 @@ def test_reports_refuse_an_existing_folder_and_a_tab_in_a_title(spark, tmp_path)
 def test_restored_files_keep_their_names_and_order_across_pieces(spark_with_tiny_splits, tmp_path):
     rows = [(name, no, f"line {no}") for name in ("", "007", "a/b c") for no in range(1, 60)]
     archive = frame(spark_with_tiny_splits, LINE_ARCHIVE, rows[::-1])
-    lines = read_lines(spark_with_tiny_splits, restore_files(archive, str(tmp_path), 25))
-    in_order = with_position(lines).orderBy(*FILE_ORDER).select("file_name", "line")
+    lines = read_numbered_lines(spark_with_tiny_splits, restore_files(archive, str(tmp_path), 25))
+    in_order = lines.orderBy(*FILE_ORDER).select("file_name", "line")
     assert tuples(in_order) == [(name, line) for name, _, line in rows]
     assert_same_rows(
         without_first_lines(lines).select("file_name", "line"),
@@ -102,11 +101,14 @@ def test_restored_files_keep_their_names_and_order_across_pieces(spark_with_tiny
     )
 
 
-def test_only_the_first_line_of_each_file_is_dropped(spark_with_tiny_splits, tmp_path):
+@pytest.mark.parametrize("most_tasks", [1, 1_000])
+def test_only_the_first_line_of_each_file_is_dropped(spark_with_tiny_splits, tmp_path, most_tasks):
+    spark_with_tiny_splits.conf.set("spark.sql.files.maxPartitionNum", most_tasks)
     files = {"a/x": ["", "kept"], "b/x": ["same"] * 90, "b/y": ["alone"], "b/z": ["first", " "]}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
-    lines = without_first_lines(read_lines(spark_with_tiny_splits, f"{tmp_path}/*/*"))
+    lines = without_first_lines(read_numbered_lines(spark_with_tiny_splits, f"{tmp_path}/*/*"))
+    assert "Exchange" not in physical_plan(lines)
     assert_same_rows(lines.select("line"), [(x,) for kept in files.values() for x in kept[1:]])
 
 

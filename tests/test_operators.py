@@ -45,9 +45,17 @@ def test_salting_splits_exact_copies(spark):
 def test_only_a_side_within_the_limit_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    facts = session.range(10_000)
+    even = session.range(10_000)
+    facts = even.select(F.greatest("id", F.lit(5_000)).alias("id"))
     assert SALT not in physical_plan(balanced_join(facts, session.range(10), "id"))
     assert SALT in physical_plan(balanced_join(facts, session.range(1_000), "id"))
+    plain = physical_plan(balanced_join(even, session.range(1_000), "id"))
+    assert SALT not in plain and "Broadcast" not in plain
+
+
+def test_hot_keys_are_found_in_a_sample_of_a_large_table(spark):
+    key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
+    assert tuples(hot_keys(spark.range(3_000_000).select(key), ["key"])) == [(None, 3)]
 
 
 def test_places_run_through_all_ranges(spark_at_scale):

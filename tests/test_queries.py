@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from reeltally.cli import named_queries
+from reeltally.queries import named_queries
 from reeltally.sql import defined_queries, definition
 from tests.support import assert_matches_sql, physical_plan
 
