@@ -1,8 +1,9 @@
 """Recommending the movies that a user is likely to rate next.
 
 Two movies are neighbors if people rate them within a few steps of each other. A movie scores its
-closeness to the user's recent movies plus its overall popularity. The work is linear in the number
-of links: users are never compared with the whole catalog, nor all of a user's movies with another.
+closeness to the user's recent movies, plus its popularity if it is near the top of the chart. The
+work is linear in the number of links: users are never compared with the whole catalog, nor all of a
+user's movies with one another.
 """
 
 from dataclasses import dataclass
@@ -13,13 +14,19 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import has_both_ids
 from reeltally.models.holdout import hold_out_latest
 from reeltally.operators.cooccurrence import both_directions
+from reeltally.operators.list_totals import as_lists
 from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
 from reeltally.operators.skew import balanced_join
+from reeltally.operators.suggestions import best_unrated
 from reeltally.operators.votes import PAIR
-from reeltally.session import shuffle_partitions
 from reeltally.sources.scratch import Workspace, materialize
 
-_PLACES_PER_ROW = 1_000
+# A seed is something that offers movies to a user: one of their movies, or a page of the chart.
+_SEED = ("is_page", "seed")
+_PLACES_PER_PAGE = 20
+
+# Multiples of a power of two add up exactly, so ties never depend on the order of the rows.
+_SCORE_STEP = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -44,22 +51,15 @@ class NextMovieRecommender:
                 history, ["user_id"], latest_first, {"recency": F.lit(1)}, work.save
             )
             timeline = work.save(timeline.select(*PAIR, "recency"))
-            chart = work.save(_popularity_chart(timeline))
-            neighbors = work.save(self._neighbors(work.save(self._transitions(timeline)), chart))
-
-            own = work.save(balanced_join(timeline, users, "user_id", "left_semi"))
-            recent = own.where(F.col("recency") <= self.recent_movies)
-            close = balanced_join(recent, neighbors, "movie_id").select(
-                "user_id", F.col("other_id").alias("movie_id"), "closeness", "popularity"
+            transitions, pages, own = work.save_all(
+                self._transitions(timeline),
+                _chart_pages(timeline),
+                balanced_join(timeline, users, "user_id", "left_semi"),
             )
-            score = F.zeroifnull(F.sum("closeness")) + F.max("popularity")
-            scored = (
-                close.unionByName(self._popular(own, users, chart), allowMissingColumns=True)
-                .groupBy(*PAIR)
-                .agg(score.alias("score"))
-                .join(own, PAIR, "left_anti")
+            neighbors, seeds = work.save_all(
+                self._neighbors(transitions).unionByName(pages), self._seeds(own, users)
             )
-            best = top_per_group(scored, "user_id", [F.desc("score"), "movie_id"], self.limit)
+            best = best_unrated(seeds, neighbors, own, self.limit)
             return materialize(best.select("user_id", "place", "movie_id", "score"))
 
     def _transitions(self, timeline: DataFrame) -> DataFrame:
@@ -71,28 +71,24 @@ class NextMovieRecommender:
         counts = timeline.join(others, ["user_id", "recency"]).groupBy(*pair).count()
         return counts.toDF("movie_id", "other_id", "count")
 
-    def _neighbors(self, transitions: DataFrame, chart: DataFrame) -> DataFrame:
+    def _neighbors(self, transitions: DataFrame) -> DataFrame:
+        """Each movie as a seed, which offers its nearest neighbors."""
         transitions = both_directions(transitions, "count")
         order = [F.desc("count"), "other_id"]
         nearest = top_per_group(transitions, "movie_id", order, self.neighbors_per_movie)
         totals = transitions.groupBy("movie_id").agg(F.sum("count").alias("total"))
-        popularity = chart.select(F.col("movie_id").alias("other_id"), "popularity")
-        closeness = (F.col("count") / (F.col("total") + self.damping)).alias("closeness")
-        described = balanced_join(nearest.join(totals, "movie_id"), popularity, "other_id")
-        return described.select("movie_id", "other_id", closeness, "popularity")
+        closeness = F.col("count") / (F.col("total") + self.damping)
+        offers = nearest.join(totals, "movie_id")
+        return _offers(offers.select(F.lit(False), "movie_id", "other_id", closeness))
 
-    def _popular(self, own: DataFrame, users: DataFrame, chart: DataFrame) -> DataFrame:
-        """For each user, enough of the chart's top to leave `limit` movies they have not rated."""
+    def _seeds(self, own: DataFrame, users: DataFrame) -> DataFrame:
+        """Each user's recent movies, and enough chart pages to hold `limit` unrated movies."""
+        recent = own.where(F.col("recency") <= self.recent_movies)
         rated = users.select("user_id").join(own.groupBy("user_id").count(), "user_id", "left")
-        depth = F.zeroifnull("count") + self.limit
-        first = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW)))
-        last = F.least(F.col("first") + _PLACES_PER_ROW - 1, depth)
-        places = (
-            rated.withColumn("first", first)
-            .repartition(shuffle_partitions(own.sparkSession), "user_id", "first")
-            .select("user_id", F.explode(F.sequence("first", last)).alias("place"))
-        )
-        return balanced_join(places, chart, "place").select(*PAIR, "popularity")
+        last_page = F.ceil((F.zeroifnull("count") + self.limit) / _PLACES_PER_PAGE)
+        pages = rated.select("user_id", F.lit(True), F.explode(F.sequence(F.lit(1), last_page)))
+        seeds = recent.select("user_id", F.lit(False), "movie_id").union(pages)
+        return seeds.toDF("user_id", *_SEED)
 
 
 def recommend_latest_links(ratings: DataFrame) -> DataFrame:
@@ -105,7 +101,14 @@ def recommend_latest_links(ratings: DataFrame) -> DataFrame:
     return recommended.join(answers, "user_id").select(*recommended.columns, is_hit)
 
 
-def _popularity_chart(links: DataFrame) -> DataFrame:
-    """Movies by `place`, most rated first, with their share of all links as `popularity`."""
+def _chart_pages(links: DataFrame) -> DataFrame:
+    """Each page of the popularity chart as a seed, which offers movies at their share of links."""
     popularity = (F.count("*") / links.count()).alias("popularity")
-    return with_place(links.groupBy("movie_id").agg(popularity), F.desc("popularity"), "movie_id")
+    chart = with_place(links.groupBy("movie_id").agg(popularity), F.desc("popularity"), "movie_id")
+    page = F.ceil(F.col("place") / _PLACES_PER_PAGE)
+    return _offers(chart.select(F.lit(True), page, "movie_id", "popularity"))
+
+
+def _offers(rows: DataFrame) -> DataFrame:
+    score = F.ceil(F.col("score") / _SCORE_STEP) * _SCORE_STEP
+    return as_lists(rows.toDF(*_SEED, "movie_id", "score").withColumn("score", score), *_SEED)

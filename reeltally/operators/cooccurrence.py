@@ -1,62 +1,58 @@
 """The pairs of movies that have enough raters in common, exactly, however active a rater is.
 
 This is the sparse product of the user-by-movie matrix with itself, computed row by row. A link is
-sent to its movie, the anchor, with the list of the same user's *more popular* movies. The anchor's
-task counts those partners and lets only pairs that reach the threshold leave, so the pairs of a
-user are never shuffled. Three measures keep the work bounded and even without losing a pair:
+sent to its movie, the anchor, with a stripe: the list of the same user's *more popular* movies. The
+anchor's task counts those partners and lets only pairs that reach the threshold leave, so the pairs
+of a user never become rows. Three measures keep the work bounded and even without losing a pair:
 
 - Movies with too few raters, and users left with a single movie, are dropped first.
 - The most popular anchors are split over several tasks by user. They have few partners, so adding
   up their partial counts afterwards is cheap.
-- Very active users are never held in one list. Each anchor also skips the lists of its most active
-  users, one fewer than the threshold. Any pair that reaches the threshold is still found through
-  another user, and the skipped users are then looked up for those candidates alone.
+- Busy users are never held in one list. Each anchor also skips the stripes of its busiest users,
+  one fewer than the threshold. Any pair that reaches the threshold is still found through another
+  user, and the skipped users are then looked up for those candidates alone.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.list_totals import Measure, selected_totals
 from reeltally.operators.ordering import top_per_group, with_place
 from reeltally.operators.skew import balanced_join
 from reeltally.session import shuffle_partitions, slice_count
 from reeltally.sources.scratch import Workspace, materialize
 
+# A user with more movies than this is busy.
 LONGEST_LIST = 2_000
 
 
-@dataclass(frozen=True)
-class PairMeasure:
-    """A `value` of one user's two ratings, and how to `combine` it over users (sum, min or max)."""
-
-    combine: Callable[[Column | str], Column]
-    value: Callable[[Column, Column], Column]
-
-
 def movie_pairs(
     links: DataFrame,
     at_least: int,
-    measures: Mapping[str, PairMeasure] | None = None,
+    measures: Mapping[str, Measure] | None = None,
     longest_list: int = LONGEST_LIST,
 ) -> DataFrame:
     """Each pair of movies with `at_least` common users, once.
 
-    `links` has one row per `user_id` and `movie_id`, and a `rating` if there are measures. The
-    result has `movie_id` and the more popular `other_id`, their `movie_users`, `other_users` and
-    `shared_users`, and the measures.
+    `links` has one row per `user_id` and `movie_id`. The result has `movie_id` and the more popular
+    `other_id`, with their `movie_users`, `other_users` and `shared_users`. If the links have a
+    `rating`, measures may total each common user's `rating` and `partner_rating` of the two.
     """
     with Workspace(links.sparkSession) as work:
-        product = _Product(work, at_least, measures or {}, longest_list)
-        links = work.save(links.select("user_id", "movie_id", *product.scores("rating")))
+        totals = {"shared_users": Measure("sum"), **(measures or {})}
+        counter = _PairCounter(work, at_least, totals, longest_list)
+        links = work.save(links.select("user_id", "movie_id", *counter.scores("rating")))
         sizes = links.groupBy("movie_id").agg(F.count("*").alias("movie_users"))
         sizes = sizes.where(F.col("movie_users") >= at_least)
         ranks = work.save(with_place(sizes, F.desc("movie_users"), "movie_id"))
         anchors = ranks.toDF("anchor", "movie_id", "movie_users")
         ranked = balanced_join(links, anchors.drop("movie_users"), "movie_id").drop("movie_id")
 
-        pairs = work.save(product.of(work.save(ranked)))
+        pairs = work.save(counter.count(work.save(ranked)))
         pairs = balanced_join(pairs, anchors, "anchor")
         pairs = balanced_join(pairs, ranks.toDF("partner", "other_id", "other_users"), "partner")
         return materialize(pairs.drop("anchor", "partner"))
@@ -78,119 +74,95 @@ def jaccard() -> Column:
 
 
 @dataclass(frozen=True)
-class _Product:
+class _PairCounter:
     """Works on movies numbered by popularity: `anchor` 1 has the most users."""
 
     work: Workspace
     at_least: int
-    measures: Mapping[str, PairMeasure]
+    measures: Mapping[str, Measure]
     longest_list: int
 
     def scores(self, *columns: str | Column) -> Sequence[str | Column]:
-        """Columns that are only worth carrying if there are measures."""
-        return columns if self.measures else ()
+        """Columns that are only worth carrying if a measure uses the ratings."""
+        return columns if any(measure.factors for measure in self.measures.values()) else ()
 
-    def of(self, links: DataFrame) -> DataFrame:
+    def count(self, links: DataFrame) -> DataFrame:
+        """The measures of each `anchor` and `partner` that reach the threshold."""
         activity = links.groupBy("user_id").agg(F.count("*").alias("movies"))
         busy_users = self.work.save(activity.where(F.col("movies") > self.longest_list))
         if busy_users.isEmpty():
-            parts = self._count(self._short_stripes(links))
-            parts = parts.where(F.col("split") | (F.col("shared_users") >= self.at_least))
+            parts = self._candidates(self._stripes(links.withColumn("skipped", F.lit(0))))
         else:
-            ordinary = balanced_join(links, busy_users, "user_id", "left_anti")
-            busy = self.work.save(balanced_join(links, busy_users, "user_id"))
-            parts = self._count_with_busy_users(ordinary, busy)
-        totals = parts.groupBy("anchor", "partner").agg(
-            F.sum("shared_users").alias("shared_users"),
-            *[measure.combine(name).alias(name) for name, measure in self.measures.items()],
-        )
-        return totals.where(F.col("shared_users") >= self.at_least)
-
-    def _count_with_busy_users(self, ordinary: DataFrame, busy: DataFrame) -> DataFrame:
-        order = [F.desc("movies"), "user_id"]
-        skipped = self.work.save(top_per_group(busy, "anchor", order, self.at_least - 1))
-        sent = self.work.save(busy.join(skipped, ["user_id", "anchor"], "left_anti"))
-        stripes = self._short_stripes(ordinary).unionByName(self._long_stripes(sent, busy))
-
-        user = F.struct("user_id", *self.scores("rating"))
-        pending = skipped.groupBy("anchor").agg(F.collect_list(user).alias("pending"))
-        # Joining by slice as well leaves the counted pairs in the tasks that counted them.
-        slices = F.sequence(F.lit(0), self._slices(busy) - 1)
-        pending = pending.withColumn("slice", F.explode(slices))
-        counted = self._count(stripes).join(pending, ["anchor", "slice"], "left")
-        most = F.col("shared_users") + F.zeroifnull(F.array_size("pending"))
-        candidates = self.work.save(counted.where(F.col("split") | (most >= self.at_least)))
-
-        probes = candidates.select("anchor", "partner", "pending").dropna().distinct()
-        probes = probes.select("anchor", "partner", F.inline("pending"))
-        partners = busy.withColumnsRenamed({"anchor": "partner", "rating": "partner_rating"})
+            parts = self._count_with_busy_users(links, busy_users)
+        totals = [measure.of_totals(name) for name, measure in self.measures.items()]
+        pairs = parts.groupBy("anchor", "partner").agg(*totals)
+        return pairs.where(F.col("shared_users") >= self.at_least)
+
+    def _count_with_busy_users(self, links: DataFrame, busy_users: DataFrame) -> DataFrame:
+        """Partial totals: those of the candidates, and what the skipped users add to them."""
+        busy = self.work.save(balanced_join(links, busy_users, "user_id"))
+        busiest_first = [F.desc("movies"), "user_id"]
+        skipped = self.work.save(top_per_group(busy, "anchor", busiest_first, self.at_least - 1))
+        skips = skipped.groupBy("anchor").agg(F.count("*").alias("skipped"))
+        links = self.work.save(balanced_join(links, skips, "anchor", "left").fillna(0, "skipped"))
+
+        ordinary = balanced_join(links, busy_users, "user_id", "left_anti")
+        sent = balanced_join(links, busy_users, "user_id", "left_semi")
+        sent = self.work.save(sent.join(skipped, ["user_id", "anchor"], "left_anti"))
+        stripes = self._stripes(ordinary).unionByName(self._busy_stripes(sent, busy))
+        candidates = self.work.save(self._candidates(stripes))
+
+        probes = balanced_join(candidates.select("anchor", "partner").distinct(), skipped, "anchor")
+        partners = busy.select("user_id", "anchor", *self.scores("rating"))
+        partners = partners.toDF("user_id", "partner", *self.scores("partner_rating"))
         found = balanced_join(probes, partners, ["user_id", "partner"])
-        found = found.groupBy("anchor", "partner").agg(*self._aggregates())
-        return candidates.select(*found.columns).unionByName(found)
+        totals = [measure.of_rows().alias(name) for name, measure in self.measures.items()]
+        return candidates.unionByName(found.groupBy("anchor", "partner").agg(*totals))
 
-    def _short_stripes(self, links: DataFrame) -> DataFrame:
+    def _stripes(self, links: DataFrame) -> DataFrame:
         """Each link with the part of its user's sorted list that comes before it."""
-        lists = self._lists(links, "user_id").where(F.size("partners") > 1)
-        index = F.col("index")
-        return (
-            lists.select("*", F.posexplode("partners").alias("index", "anchor"))
-            .where(index > 0)
-            .select(
-                "user_id",
-                "anchor",
-                *self.scores(F.get("partner_ratings", index).alias("rating")),
-                *self._first(index),
-            )
-        )
+        lists = self._lists(links, "user_id").where(F.size("links") > 1)
+        own = lists.select("*", F.posexplode("links").alias("earlier", "link"))
+        return self._cut(own.select("*", "link.*"))
 
-    def _long_stripes(self, sent: DataFrame, busy: DataFrame) -> DataFrame:
-        """The same for busy users, whose movies are dealt into several lists."""
+    def _busy_stripes(self, sent: DataFrame, busy: DataFrame) -> DataFrame:
+        """The same for the `sent` links of busy users, whose movies are dealt into many lists."""
         list_no = F.pmod(F.xxhash64("anchor"), F.ceil(F.col("movies") / self.longest_list))
-        lists = self._lists(busy.withColumn("list_no", list_no), "user_id", "list_no")
-        earlier = F.size(F.filter("partners", lambda partner: partner < F.col("anchor")))
+        lists = self._lists(busy.withColumn("list_no", list_no), "user_id", "list_no").drop("links")
+        earlier = F.size(F.filter("partner", lambda partner: partner < F.col("anchor")))
         sent = sent.repartition(shuffle_partitions(sent.sparkSession), "anchor")
-        return (
-            balanced_join(sent, lists, "user_id")
-            .withColumn("index", earlier)
-            .select("user_id", "anchor", *self.scores("rating"), *self._first(F.col("index")))
-        )
+        return self._cut(balanced_join(sent, lists, "user_id").withColumn("earlier", earlier))
 
     def _lists(self, links: DataFrame, *keys: str) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct("anchor", *self.scores("rating"))))
+        """Each key's `links`, most popular first, and their movies and ratings as plain arrays."""
+        link = F.struct("anchor", *links.drop("anchor", *keys).columns)
+        ordered = F.sort_array(F.collect_list(link))
         # Lists grow into much more work, so the number of tasks must not follow their size.
         grouped = links.repartition(shuffle_partitions(links.sparkSession), *keys).groupBy(*keys)
         return grouped.agg(
-            entries["anchor"].alias("partners"),
-            *self.scores(entries["rating"].alias("partner_ratings")),
-        )
-
-    def _first(self, count: Column) -> list[Column]:
-        names = ["partners", *self.scores("partner_ratings")]
-        return [F.slice(name, 1, count).alias(name) for name in names]
-
-    def _count(self, stripes: DataFrame) -> DataFrame:
-        """Count partners per anchor and slice. The counts of a `split` anchor are partial."""
-        slices = self._slices(stripes)
-        return (
-            stripes.withColumn("slice", F.pmod(F.xxhash64("user_id"), slices))
-            .repartition(shuffle_partitions(stripes.sparkSession), "anchor", "slice")
-            .select("*", F.posexplode("partners").alias("index", "partner"))
-            .select(
-                "*", *self.scores(F.get("partner_ratings", F.col("index")).alias("partner_rating"))
-            )
-            .groupBy("anchor", "slice", "partner")
-            .agg(*self._aggregates())
-            .withColumn("split", slices > 1)
+            ordered.alias("links"),
+            ordered["anchor"].alias("partner"),
+            *self.scores(ordered["rating"].alias("partner_rating")),
         )
 
-    def _aggregates(self) -> list[Column]:
-        ratings = F.col("rating"), F.col("partner_rating")
-        return [
-            F.count("*").alias("shared_users"),
-            *[m.combine(m.value(*ratings)).alias(name) for name, m in self.measures.items()],
-        ]
-
-    @staticmethod
-    def _slices(rows: DataFrame) -> Column:
-        """The n-th most popular movie has at most an n-th of all links."""
-        return F.ceil(slice_count(rows.sparkSession) / F.col("anchor"))
+    def _cut(self, links: DataFrame) -> DataFrame:
+        arrays = ["partner", *self.scores("partner_rating")]
+        stripes = [F.slice(name, 1, F.col("earlier")).alias(name) for name in arrays]
+        own = ["user_id", "anchor", "skipped", *self.scores("rating")]
+        return links.where(F.col("earlier") > 0).select(*own, *stripes)
+
+    def _candidates(self, stripes: DataFrame) -> DataFrame:
+        """The partial totals of those pairs that can still reach the threshold."""
+        # The n-th most popular movie has at most an n-th of all links.
+        slices = F.ceil(slice_count(stripes.sparkSession) / F.col("anchor"))
+        keys = {
+            "slice": F.pmod(F.xxhash64("user_id"), slices),
+            "needed": F.when(slices > 1, 1).otherwise(self.at_least - F.col("skipped")),
+        }
+        return selected_totals(
+            stripes.withColumns(keys).drop("user_id", "skipped"),
+            ["anchor", *keys],
+            "partner",
+            self.measures,
+            lambda pairs: pairs.filter(pc.greater_equal(pairs["shared_users"], pairs["needed"])),
+        ).drop(*keys)

@@ -41,32 +41,33 @@ def with_running_totals(
     ranges, so a hot key spreads over many tasks, and each range starts from the sum of the ranges
     before it. The range bounds are sampled, so the rows are stored with `save` to fix them.
     """
-    labels = {"_range": F.spark_partition_id(), "_key": F.struct(*keys) if keys else F.lit(0)}
+    labels = {"_range": F.spark_partition_id(), "_all": F.lit(0)}
     ranged = save(rows.repartitionByRange(*keys, *order).withColumns({**labels, **amounts}))
+    keys = keys or ["_all"]
 
-    earlier = Window.partitionBy("_key").orderBy("_range")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first key of a range can continue an earlier one: at most one row per range.
     carried = (
-        ranged.groupBy("_key", "_range")
+        ranged.groupBy(*keys, "_range")
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
-            "_key",
             "_range",
+            F.struct(*keys).alias("_continued"),
             F.count("*").over(earlier).alias("_earlier_ranges"),
             F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_carry"),
         )
         .where(F.col("_earlier_ranges") > 0)
     )
 
-    so_far = Window.partitionBy("_key", "_range").orderBy(*order)
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry = F.when(F.col("_continued") == F.struct(*keys), F.col("_carry"))
     totals = [
-        (F.zeroifnull(f"_carry.{name}") + F.zeroifnull(F.sum(name).over(so_far))).alias(name)
+        (F.zeroifnull(carry[name]) + F.zeroifnull(F.sum(name).over(so_far))).alias(name)
         for name in amounts
     ]
     one_range_per_task = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    joined = one_range_per_task.join(F.broadcast(carried), ["_key", "_range"], "left")
+    joined = one_range_per_task.join(F.broadcast(carried), "_range", "left")
     return joined.select(*rows.columns, *totals)
 
 

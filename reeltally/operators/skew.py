@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from reeltally.session import broadcast_limit, estimated_bytes, slice_count
 
@@ -59,10 +60,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def salt(rows: DataFrame, hot: DataFrame) -> DataFrame:
     """Add each row's slice.
 
-    It follows from the row's values and its partition, which splits even exact copies. It does not
-    depend on chance or on row order, so a retried task deals its rows the same way.
+    It follows from the row's plain values and its partition, which splits even exact copies. It
+    does not depend on chance or on row order, so a retried task deals its rows the same way.
     """
-    slice_no = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_slices"))
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    slice_no = F.pmod(F.hash(*plain, F.spark_partition_id()), F.col("_slices"))
     return _with_slices(rows, hot).select(*rows.columns, slice_no.alias(SALT))
 
 

@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import has_both_ids
-from reeltally.operators.cooccurrence import PairMeasure, both_directions, jaccard, movie_pairs
+from reeltally.operators.cooccurrence import both_directions, jaccard, movie_pairs
+from reeltally.operators.list_totals import Measure, as_lists
 from reeltally.operators.ordering import top_per_group, with_place
 from reeltally.operators.skew import balanced_join
-from reeltally.operators.votes import PAIR, latest_votes, likes
+from reeltally.operators.suggestions import best_unrated
+from reeltally.operators.votes import latest_votes, likes
 from reeltally.sources.scratch import materialize
 
 MIN_SHARED_FANS = 3
 
+_X, _Y = "rating", "partner_rating"
 _PEARSON_MEASURES = {
-    "sum_x": PairMeasure(F.sum, lambda x, y: x),
-    "sum_y": PairMeasure(F.sum, lambda x, y: y),
-    "sum_xx": PairMeasure(F.sum, lambda x, y: x * x),
-    "sum_yy": PairMeasure(F.sum, lambda x, y: y * y),
-    "sum_xy": PairMeasure(F.sum, lambda x, y: x * y),
+    "sum_x": Measure("sum", [_X]),
+    "sum_y": Measure("sum", [_Y]),
+    "sum_xx": Measure("sum", [_X, _X]),
+    "sum_yy": Measure("sum", [_Y, _Y]),
+    "sum_xy": Measure("sum", [_X, _Y]),
     # Sums of scores that are not half stars carry rounding, so they cannot prove "all equal".
-    "min_x": PairMeasure(F.min, lambda x, y: x),
-    "max_x": PairMeasure(F.max, lambda x, y: x),
-    "min_y": PairMeasure(F.min, lambda x, y: y),
-    "max_y": PairMeasure(F.max, lambda x, y: y),
+    "min_x": Measure("min", [_X]),
+    "max_x": Measure("max", [_X]),
+    "min_y": Measure("min", [_Y]),
+    "max_y": Measure("max", [_Y]),
 }
 _NEGLIGIBLE_CORRELATION = 1e-9
 
@@ -75,18 +78,19 @@ def also_liked_recommendations(
     weights = both_directions(movie_pairs(liked, min_shared_fans), "shared_users")
     closest_first = [F.desc("shared_users"), "other_id"]
     neighbors = top_per_group(weights, "movie_id", closest_first, neighbors_per_movie)
-    # One number for "heaviest, then smallest id" lets the large aggregate hash instead of sort.
-    neighbors = materialize(with_place(neighbors.drop("place"), F.desc("shared_users"), "movie_id"))
-    strongest = F.min_by("movie_id", "place")
-    candidates = (
-        balanced_join(liked, neighbors, "movie_id")
-        .groupBy("user_id", "other_id")
-        .agg(F.sum("shared_users").alias("score"), strongest.alias("because_id"))
-        .withColumnRenamed("other_id", "movie_id")
-        .join(ratings.where(has_both_ids()).select(*PAIR).distinct(), PAIR, "left_anti")
+    # A single number for "heaviest, then smallest id" makes the best reason a plain minimum.
+    reasons = with_place(neighbors.drop("place"), F.desc("shared_users"), "movie_id")
+    reasons = materialize(reasons.toDF("reason", "because_id", "movie_id", "score"))
+    best = best_unrated(
+        liked.toDF("user_id", "because_id"),
+        materialize(as_lists(reasons, "because_id")),
+        ratings.where(has_both_ids()),
+        limit,
+        extras={"reason": Measure("min", ["reason"])},
     )
-    best = top_per_group(candidates, "user_id", [F.desc("score"), "movie_id"], limit)
-    return best.select("user_id", "place", "movie_id", "score", "because_id")
+    explained = balanced_join(materialize(best), reasons.select("reason", "because_id"), "reason")
+    score = F.col("score").cast("bigint")
+    return explained.select("user_id", "place", "movie_id", score, "because_id")
 
 
 def liked_together_sets(ratings: DataFrame, fans_above: int = 10, one_in: int = 5_000) -> DataFrame:

@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Thousands of tiny plans run once each, so the JVM's optimizing compiler only gets in the way.
+        # Thousands of tiny plans run once each, so the JVM's optimizing compiler only costs time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",

@@ -1,4 +1,4 @@
-"""Six small tables full of awkward rows. All of it, the corrupt lines too, is made up for the tests."""
+"""Six small tables of awkward rows. All of it, corrupt lines too, is made up for the tests."""
 
 import random
 
@@ -184,9 +184,9 @@ def _feed(rng: random.Random, history: list[tuple]) -> list[tuple]:
 
 
 def _updates(rng: random.Random, movies: list[tuple]) -> list[tuple]:
-    rows = []
+    rows, targets = [], [row for row in movies if row[0]] + [(50, "New", None)] * 4
     for update_id in rng.sample(range(1_000), 40):
-        movie, title, genres = rng.choice([row for row in movies if row[0]] + [(50, "New", None)] * 4)
+        movie, title, genres = rng.choice(targets)
         entry = rng.choice([(title, genres, False), (None, genres, False), (None, None, True)])
         rows.append((update_id, movie, *entry, JANUARY_2024 + rng.randrange(3)))
     return [*rows, *rows[:3], (1_000, 51, None, None, True, 1), (1_001, 52, None, None, False, 1)]

@@ -90,7 +90,8 @@ def test_an_existing_output_folder_is_refused_and_left_alone(spark, job, tmp_pat
 
 
 def test_a_missing_input_is_a_failure(spark, job):
-    assert main(["top-rated-report", *paths(replace(job, ratings_path=f"{job.ratings_path}x"))]) == 1
+    misspelled = replace(job, ratings_path=f"{job.ratings_path}x")
+    assert main(["top-rated-report", *paths(misspelled)]) == 1
 
 
 def test_ratings_with_only_a_header_give_an_empty_report(spark, job, tmp_path):
@@ -113,7 +114,7 @@ def test_the_old_top_rated_report_keeps_its_quirks(spark, job):
 def test_the_old_popularity_report_orders_by_utf16_and_collapses_equal_lines(spark, tmp_path):
     wheel, wide_z = "\N{FERRIS WHEEL}", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}"
     titles = [wide_z, wheel, wheel, '"A ""B"", C"']
-    movies = write_lines(tmp_path / "m.csv", [f"{n},{title},Drama" for n, title in enumerate(titles)])
+    movies = write_lines(tmp_path / "m.csv", [f"{n},{text},Drama" for n, text in enumerate(titles)])
     ratings = write_lines(tmp_path / "r.csv", [f"1,{n}" for n in range(len(titles))])
     assert main(["legacy-report", "popularity", movies, ratings, str(tmp_path / "out")]) == 0
     assert written_text(tmp_path / "out") == f'1\tA ""B"", C\n1\t{wheel}\n1\t{wide_z}\n'

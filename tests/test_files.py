@@ -48,7 +48,8 @@ def spark_with_tiny_splits(spark):
 @given(rows=st.lists(st.tuples(st.none() | LONGS, TEXT, st.none() | TEXT), min_size=30))
 def test_the_catalog_survives_csv(spark, tmp_path_factory, rows):
     rows = [*rows, (None, None, None), (1, "\t", " "), (2, '""', '\\"'), (None, "#", '"')]
-    folder = write_csv(frame(spark, MOVIES, rows), MOVIES_CSV, f"{tmp_path_factory.mktemp('csv')}/m")
+    folder = f"{tmp_path_factory.mktemp('csv')}/movies"
+    write_csv(frame(spark, MOVIES, rows), MOVIES_CSV, folder)
     files = [path.read_bytes().decode().split("\n")[:-1] for path in part_files(folder)]
     assert {lines[0] for lines in files} == {"movieId,title,genres"}
     assert [line for lines in files for line in lines[1:]] == [csv_line(row) for row in rows]

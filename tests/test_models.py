@@ -14,6 +14,7 @@ from reeltally.models.fake_raters import fake_rater_scores, without_fake_raters
 from reeltally.models.forecast import DEFAULT_CUT, forecast_reviews
 from reeltally.models.genre_inference import infer_missing_genres
 from reeltally.models.rating_prediction import predict_latest_votes
+from reeltally.models.taste_segments import taste_segments
 from reeltally.sources.tables import MOVIES, RATINGS, read_table, read_tables
 from tests.support import assert_same_rows, frame, sql_over, tuples
 
@@ -121,6 +122,14 @@ def test_taste_segments(spark, data):
     assert not data.has_patterns or sum(row.distance**2 for row in rows) <= 0.6 * single_segment
 
 
+def test_more_genres_than_dimensions_and_fewer_raters_than_segments(spark):
+    movies = frame(spark, MOVIES, [(movie, "", f"Genre {movie}") for movie in range(200)])
+    ratings = frame(spark, RATINGS, [(movie % 2, movie, None, None) for movie in range(200)] * 2)
+    rows = taste_segments(movies, ratings).collect()
+    assert len({row.segment for row in rows}) == 2
+    assert [(row.movie_count, row.distance) for row in rows] == [(100, 0.0)] * 2
+
+
 def test_cold_start_scores_solve_the_ridge_problem(spark, data):
     scores = {movie: [] for movie in data.genres}
     for _, movie, rating, _ in data.ratings:
@@ -131,9 +140,10 @@ def test_cold_start_scores_solve_the_ridge_problem(spark, data):
     examples = [movie for movie in scores if len(scores[movie]) > 10]
     x, y = np.array([features[m] for m in examples]), [np.mean(scores[m]) for m in examples]
     weights = np.linalg.solve(x.T @ x + np.diag([0] + [1] * len(genres)), x.T @ y)
+    wanted = {movie: len(own) for movie, own in scores.items() if len(own) <= 10}
     assert_same_rows(
         queries.cold_start_scores(spark, data.folder),
-        [(m, len(own), float(weights @ features[m])) for m, own in scores.items() if len(own) <= 10],
+        [(movie, count, float(weights @ features[movie])) for movie, count in wanted.items()],
     )
 
 
@@ -179,7 +189,8 @@ def test_hidden_genres_do_not_move_the_proposals(spark, edge_dir):
     movies, ratings = read_tables(spark, edge_dir, "movies", "ratings")
     other_genres = F.when(F.col("movie_id") % 3 == 0, "Hidden").otherwise(F.col("genres"))
     altered = infer_missing_genres(movies.withColumn("genres", other_genres), ratings)
-    assert_same_rows(altered.drop("role"), tuples(infer_missing_genres(movies, ratings).drop("role")))
+    unaltered = infer_missing_genres(movies, ratings)
+    assert_same_rows(altered.drop("role"), tuples(unaltered.drop("role")))
 
 
 def test_forecast(spark, data):

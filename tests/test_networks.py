@@ -3,15 +3,20 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from reeltally.plans import networks, queries
+from reeltally.plans import networks, queries, raters
+from reeltally.session import sibling_session
 from reeltally.sources.tables import RATINGS, read_table
-from tests.support import assert_same_rows, frame, sql_over
+from reeltally.sql import definition
+from tests.support import assert_matches_sql, assert_same_rows, frame, sql_over
 
-LINKS = "SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id NOT NULL AND movie_id NOT NULL"
+LINKS = """
+    SELECT DISTINCT user_id, movie_id FROM ratings WHERE user_id NOT NULL AND movie_id NOT NULL
+"""
 
 
-@pytest.fixture(params=[("spark", "tiny_dir"), ("spark_at_scale", "edge_dir")], ids=["tiny", "edge"])
+@pytest.fixture(params=[("spark", "tiny_dir"), ("spark_at_scale", "edge_dir")], ids="-".join)
 def case(request):
     return [request.getfixturevalue(name) for name in request.param]
 
@@ -39,6 +44,26 @@ def test_components(case):
     assert_same_rows(queries.rating_graph_components(*case), expected)
 
 
+def test_rings_are_the_components_of_the_lookalike_pairs(case):
+    pairs = sql_over(case[1]).sql(definition("approx_lookalike_raters")).fetchall()
+    rings = components(pair[:2] for pair in pairs)
+    expected = [(user, min(ring), len(ring)) for ring in rings for user in ring]
+    assert expected
+    assert_same_rows(queries.lookalike_rater_rings(*case), expected)
+
+
+def test_a_crowd_of_copied_accounts_is_one_ring_and_never_paired_up(spark):
+    crowd = spark.range(50_000).select("id", F.explode(F.lit(list(range(6)))))
+    rings = raters.lookalike_rings(crowd.toDF("user_id", "movie_id"))
+    assert_same_rows(rings.groupBy("ring_id", "ring_size").count(), [(0, 50_000, 50_000)])
+
+
+def test_values_are_broadcast_one_way_and_shuffled_the_other(spark, tiny_dir):
+    movies_fit = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    ranks = queries.movie_influence_rank(movies_fit, tiny_dir)
+    assert_matches_sql(ranks, definition("movie_influence_rank"), tiny_dir)
+
+
 def test_the_dense_core(case):
     core, degrees = typed_links(case[1]), None
     all_degrees = Counter(end for link in core for end in link)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
-from reeltally.operators.cooccurrence import PairMeasure, movie_pairs
+from reeltally.operators.cooccurrence import movie_pairs
+from reeltally.operators.list_totals import Measure, exploded_totals, selected_totals
 from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
 from reeltally.operators.set_similarity import similar_users
 from reeltally.operators.skew import SALT, balanced_join, hot_keys, salt
+from reeltally.operators.suggestions import best_unrated
 from reeltally.operators.waves import in_waves
-from reeltally.session import slice_count
+from reeltally.session import sibling_session, slice_count
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 KEYED = "key INT, value INT"
@@ -24,8 +26,11 @@ SKEWED = [(key, value) for value in range(300) for key in (0, value % 40 or None
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark_at_scale, how):
     facts = frame(spark_at_scale, KEYED, SKEWED + SKEWED[:5])
-    lookup = frame(spark_at_scale, "key INT, name STRING", [(0, "a"), (0, "b"), (1, "c"), (None, "")])
-    assert_same_rows(balanced_join(facts, lookup, "key", how), facts.join(lookup, "key", how).collect())
+    names = [(0, "a"), (0, "b"), (1, "c"), (None, "")]
+    lookup = frame(spark_at_scale, "key INT, name STRING", names)
+    salted = balanced_join(facts, lookup, "key", how)
+    assert SALT in physical_plan(salted)
+    assert_same_rows(salted, facts.join(lookup, "key", how).collect())
 
 
 def test_salting_cuts_a_hot_key_down_to_size(spark_at_scale):
@@ -91,6 +96,45 @@ def test_waves_keep_units_whole_and_in_order(spark):
     assert waves == [[1, 1, 2, 2], [3, 3, 50, 50], [51, 51, 900, 900]]
 
 
+@pytest.mark.parametrize("rows_per_batch", ["1", "7", "10000"])
+def test_list_totals_do_not_depend_on_where_batches_end(spark, rows_per_batch):
+    rng, rows = random.Random(2), []
+    for key in rng.choices([0] * 9 + list(range(9)), k=150):
+        items = rng.choices([-(2**63), *range(40), 2**63 - 1], k=rng.randrange(6))
+        rows.append((key, rng.randrange(5), items, [rng.randrange(9) / 2 for _ in items]))
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}
+    schema = "key BIGINT, weight BIGINT, item ARRAY<BIGINT>, amount ARRAY<DOUBLE>"
+    lists = sibling_session(spark, settings).createDataFrame(rows, schema)
+    measures = {
+        "entries": Measure("sum"),
+        "weighted": Measure("sum", ["weight", "amount"]),
+        "least": Measure("min", ["amount"]),
+        "heaviest": Measure("max", ["weight"]),
+    }
+    assert_same_rows(
+        selected_totals(lists, ["key"], "item", measures, lambda totals: totals),
+        exploded_totals(lists, ["key"], "item", measures).collect(),
+    )
+
+
+def test_ordinary_and_very_active_users_get_their_best_unrated_movies(spark_at_scale):
+    rng = random.Random(4)
+    offers = {seed: {m: rng.randint(1, 3) for m in rng.sample(range(99), 5)} for seed in range(90)}
+    own = {user: rng.sample(range(99), 60 if user == 0 else 3) for user in range(40)}
+    expected = []
+    for user, movies in own.items():
+        scores = sum((Counter(offers.get(movie, {})) for movie in movies), Counter())
+        best = sorted(scores.keys() - movies, key=lambda movie: (-scores[movie], movie))[:4]
+        expected += [(user, m, float(scores[m]), place) for place, m in enumerate(best, 1)]
+
+    rated = frame(spark_at_scale, LINKS, [(user, movie) for user in own for movie in own[user]])
+    neighbors = spark_at_scale.createDataFrame(
+        [(seed, list(scores), list(scores.values())) for seed, scores in offers.items()],
+        "seed BIGINT, movie_id ARRAY<BIGINT>, score ARRAY<BIGINT>",
+    )
+    assert_same_rows(best_unrated(rated.toDF("user_id", "seed"), neighbors, rated, 4), expected)
+
+
 @pytest.mark.parametrize("at_least, longest_list", [(3, 1_000), (3, 8), (5, 8), (1, 8), (2, 1)])
 def test_movie_pairs_are_exact_however_active_the_users(spark_at_scale, at_least, longest_list):
     rng = random.Random(at_least)
@@ -104,8 +148,9 @@ def test_movie_pairs_are_exact_however_active_the_users(spark_at_scale, at_least
 
     rows = [(user, *vote) for user, own in enumerate(votes) for vote in own.items()]
     links = frame(spark_at_scale, f"{LINKS}, rating DOUBLE", rows)
-    measures = {"gap": PairMeasure(F.sum, lambda rare, popular: rare - popular)}
+    measures = {"rare": Measure("sum", ["rating"]), "popular": Measure("sum", ["partner_rating"])}
     pairs = movie_pairs(links, at_least, measures, longest_list)
+    pairs = pairs.withColumn("gap", F.col("rare") - F.col("popular"))
     assert_same_rows(
         pairs.select("movie_id", "other_id", "movie_users", "other_users", "shared_users", "gap"),
         [

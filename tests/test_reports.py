@@ -3,7 +3,7 @@
 import pytest
 
 from reeltally.functions.ratings import Thresholds
-from reeltally.plans import reports, steps
+from reeltally.plans import reports, scores, steps
 from reeltally.sources.tables import MOVIES, RATINGS
 from tests import edge_cases
 from tests.support import frame, physical_plan, tuples
@@ -74,6 +74,17 @@ def test_thresholds_are_settings(spark):
     assert rows == [("Owl, The (1990)", 5.0, 10), ("Twin (2000)", 5.0, 7)]
 
 
+def test_exactly_the_stated_number_of_pans_takes_a_movie_off_the_list(spark):
+    tables = frame(spark, MOVIES, edge_cases.MOVIES), frame(spark, RATINGS, edge_cases.RATINGS)
+    needed = scores.top_rated_margins(*tables).where("movie_id = 99").first().pans_to_drop
+
+    def is_listed(pans):
+        rows = run(spark, reports.top_rated_by_movie, ratings=[(1, 99, 0.5, 1)] * pans)
+        return "" in [title for title, *_ in rows]
+
+    assert is_listed(needed - 1) and not is_listed(needed)
+
+
 def test_the_sorting_steps_return_rows_in_order(spark_at_scale, edge_dir):
     by_count = tuples(steps.sort_by_count_title(spark_at_scale, edge_dir))
     assert by_count == sorted(by_count)

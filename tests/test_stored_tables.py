@@ -18,7 +18,8 @@ DECEMBER, JANUARY = 1_702_000_000, 1_705_000_000
 def feed(spark, *rows, delivery=1):
     """Feed rows from (user, movie, rating, rated_at); no rating means a withdrawal."""
     numbered = enumerate(rows, delivery * 100)
-    return frame(spark, RATING_FEED, [(n, delivery, n, *row, row[2] is None) for n, row in numbered])
+    received = [(n, delivery, n, *row, row[2] is None) for n, row in numbered]
+    return frame(spark, RATING_FEED, received)
 
 
 def test_a_keyed_table_compacts_itself_without_changing_its_rows(spark, tmp_path):
@@ -68,7 +69,8 @@ def test_a_removal_outlasts_an_older_update_that_arrives_later(spark, tmp_path):
     catalog = CurrentCatalog(spark, str(tmp_path))
     catalog.load(frame(spark, MOVIES, [(1, "A", None), (2, "B", None)]))
     removal = frame(spark, MOVIE_UPDATES, [(1, 1, None, None, True, 20)])
-    older = frame(spark, MOVIE_UPDATES, [(2, 1, "A2", None, False, 10), (3, 2, None, "X", False, -5)])
+    late = [(2, 1, "A2", None, False, 10), (3, 2, None, "X", False, -5)]
+    older = frame(spark, MOVIE_UPDATES, late)
     for updates in (removal, older, removal):
         catalog.merge(updates, compact=updates is removal)
     assert tuples(catalog.read()) == [(2, None, "X")]
@@ -118,8 +120,8 @@ def test_a_sample_takes_whole_users_evenly_and_repeatably(spark, small_dir, tmp_
     sample = write_sample(movies, ratings, f"{tmp_path}/a").collect()
     chosen = {row.user_id for row in sample}
     listed = {row.movie_id for row in movies.collect()} - {None}
-    expected = [(*row, row.movie_id in listed) for row in ratings.collect() if row.user_id in chosen]
-    assert_same_rows(sample, expected)
+    kept = [row for row in ratings.collect() if row.user_id in chosen]
+    assert_same_rows(sample, [(*row, row.movie_id in listed) for row in kept])
     referred = {row.movie_id for row in sample} & listed
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/a/movies.parquet"),
