@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import or_zero
 from reeltally.operators.skew import balanced_join
 from reeltally.sources.csv_records import RATINGS_CSV, checked_records, is_data_line, scan_csv
-from reeltally.sources.lines import SPLIT, read_lines, read_numbered_lines
+from reeltally.sources.lines import SPLIT, read_lines, with_position
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import RATING_COLUMNS, RATINGS
 from reeltally.sources.versions import VersionedFolder
@@ -32,8 +32,8 @@ def ingest_ratings(spark: SparkSession, path: str, folder: str) -> DataFrame:
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per rating file, its skipped, good and bad lines, the first bad one, and the verdict.
 
-    `lines` come from `read_numbered_lines`. They are reduced to one row per split, so finding a
-    line number never orders a file's lines.
+    `lines` must have `position`. They are reduced to one row per split, so finding a line number
+    never orders a file's lines.
     """
     is_data = is_data_line(RATINGS_CSV)
     is_bad = is_data & F.isnotnull("problem")
@@ -44,7 +44,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
             F.count("*").alias("lines"),
             F.count_if(is_data).alias("data_lines"),
             F.count_if(is_bad).alias("bad_lines"),
-            F.min(F.when(is_bad, F.col("position"))).alias("bad_index"),
+            (F.min(F.when(is_bad, F.col("position"))) - F.min("position")).alias("bad_index"),
         )
     )
     in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
@@ -78,12 +78,12 @@ class StrictRatingsTable:
         validated again by the next run, so it can be repaired in place.
         """
         loaded = self._store.accumulated("files", _VERDICTS)
-        spark = self._store.spark
-        pending = balanced_join(read_numbered_lines(spark, path), loaded, "file_name", "left_anti")
+        lines = read_lines(self._store.spark, path)
+        pending = balanced_join(with_position(lines), loaded, "file_name", "left_anti")
         verdicts = materialize(validate_files(pending))
         accepted = verdicts.where("accepted")
         if not accepted.isEmpty():
-            lines = balanced_join(read_lines(spark, path), accepted, "file_name", "left_semi")
+            lines = balanced_join(lines, accepted, "file_name", "left_semi")
             records = checked_records(lines.where(is_data_line(RATINGS_CSV)), RATINGS_CSV)
             with self._store.commit() as version:
                 version.write("ratings", records.select("file_name", *RATING_COLUMNS))

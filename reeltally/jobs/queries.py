@@ -33,7 +33,6 @@ from reeltally.sources.lines import read_lines, restore_files
 from reeltally.sources.report_files import (
     POPULARITY_REPORT,
     TOP_RATED_REPORT,
-    read_report,
     read_sorted_report,
     write_report,
     write_sorted_report,
@@ -113,13 +112,6 @@ def write_sorted_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sorted_report(spark, POPULARITY_REPORT, folder)
 
 
-def scan_result_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The large data set's unsorted popularity result, saved and read back as typed rows."""
-    folder = _new_path(spark, "unsorted")
-    write_report(_report_rows(spark, data_dir), POPULARITY_REPORT, folder)
-    return read_report(spark, POPULARITY_REPORT, folder)
-
-
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the four warehouse tables after a load and a reload."""
     paths = side_by_side(

@@ -1,7 +1,9 @@
 """Starting a Spark session, and what the library asks of one. It works with any classic session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,8 @@ SETTINGS = {
 # Slices land in tasks at random, so they are cut finer than one task's share.
 _SLICES_PER_TASK = 4
 
+_DEFAULTS_LOCK = Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and sizes come from `spark-submit` or `settings`."""
@@ -35,6 +39,20 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a short block, apply those of the settings that the caller left unset."""
+    with _DEFAULTS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """The results of independent actions, run at once so that a small one leaves no cores idle.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reeltally.session import sibling_session
 from reeltally.sources.filesystem import matches_any
 
-# The stretch of a file that one task reads from start to end. `position` counts the lines of a
-# split from 0, so sorting by `FILE_ORDER` restores the order of the files.
+# The stretch of a file that one task reads from start to end. `position` rises by one with each
+# line of a split, so sorting by `FILE_ORDER` restores the order of the files.
 SPLIT = ("file_name", "piece", "split_start")
 FILE_ORDER = (*SPLIT, "position")
 
@@ -45,28 +45,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_lines` with the `position` of each line in its split, at the cost of no shuffle.
+def read_past_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_lines` less the first line of each file, whatever it holds, and without a shuffle.
 
     Spark packs small files into one task unless opening a file counts as much as a whole split.
-    With that setting a task reads exactly one split, and only has to count its rows.
+    The rows belong to a sibling session with that setting, where a file can only begin with the
+    first row of a task.
     """
     one_split_per_task = {
         "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
     }
     lines = read_lines(sibling_session(spark, one_split_per_task), path)
-    return lines.withColumn("position", index_in_task())
+    marked = lines.withColumn("opens_task", opens_task())
+    return marked.where("piece > 0 OR split_start > 0 OR NOT opens_task").drop("opens_task")
 
 
-def index_in_task() -> Column:
-    """The number of a row in its task, from 0: the lower 33 bits of an increasing id."""
-    return F.monotonically_increasing_id() % (1 << 33)
+def opens_task() -> Column:
+    """The row is the first of its task. Ids count from a multiple of 2^33 in each."""
+    return F.monotonically_increasing_id() % (1 << 33) == 0
 
 
-def without_first_lines(numbered: DataFrame) -> DataFrame:
-    """Drop the first line of each file, whatever it holds, from `read_numbered_lines`."""
-    return numbered.where("piece > 0 OR split_start > 0 OR position > 0")
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add `position` to lines as `read_lines` gives them, before any shuffle."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
 
 
 def compute_once(lines: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

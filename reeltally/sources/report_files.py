@@ -11,10 +11,10 @@ from reeltally.operators.ordering import with_place
 from reeltally.sources.lines import (
     FILE_ORDER,
     compute_once,
-    index_in_task,
     keep_leading_mark,
+    opens_task,
     read_lines,
-    read_numbered_lines,
+    with_position,
 )
 
 
@@ -45,7 +45,7 @@ TOP_RATED_REPORT = ReportLayout(
 def write_report(rows: DataFrame, layout: ReportLayout, folder: str) -> None:
     """Write the rows as they come, one file per partition."""
     lines = compute_once(rows.select(*layout.columns), {"line": layout.line()})
-    lines = lines.select(keep_leading_mark(F.col("line"), opens_file=index_in_task() == 0))
+    lines = lines.select(keep_leading_mark(F.col("line"), opens_file=opens_task()))
     lines.write.option("maxRecordsPerFile", 0).text(folder)
 
 
@@ -81,7 +81,7 @@ def read_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFra
 
 def read_sorted_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFrame:
     """A saved report with `place`, counting its rows from 1 through the files in name order."""
-    rows = _typed(read_numbered_lines(spark, path), layout, *FILE_ORDER)
+    rows = _typed(with_position(read_lines(spark, path)), layout, *FILE_ORDER)
     return with_place(rows, *FILE_ORDER).drop(*FILE_ORDER)
 
 

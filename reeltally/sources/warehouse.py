@@ -15,7 +15,7 @@ from reeltally.sources.csv_records import (
     positional_records,
 )
 from reeltally.sources.filesystem import unique_name
-from reeltally.sources.lines import read_numbered_lines, without_first_lines
+from reeltally.sources.lines import read_past_first_lines
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ class Warehouse:
         """
         home = self.spark.catalog.getDatabase(self.database).locationUri
         folder = f"{home}/{table.name}/{unique_name('load')}"
-        rows = table.records(without_first_lines(read_numbered_lines(self.spark, path)))
+        rows = table.records(read_past_first_lines(self.spark, path))
         rows.write.options(**CSV_OPTIONS).csv(folder)
         self.declare(table, folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from reeltally.functions.ratings import has_movie
 from reeltally.functions.times import DAY, MOST_LATE
 from reeltally.operators.waves import delivery_waves
-from reeltally.session import sibling_session
+from reeltally.session import default_settings
 from reeltally.sources.tables import RATING_FEED
 from reeltally.sources.versions import Version, VersionedFolder
 
@@ -39,8 +39,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        settings = {key: spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
-        self.spark = sibling_session(spark, settings)
+        self.spark = spark
         self.inbox = inbox
         self.folder = folder
         self.store = VersionedFolder(spark, f"{folder}/tables")
@@ -59,20 +58,20 @@ class StreamJob(ABC):
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep watching the inbox until the returned queries are stopped."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers()]
+        return self._start(processingTime=interval)
 
     def watch(self, interval: str = "1 minute") -> None:
         """Keep watching the inbox, and wait until a query fails or is stopped."""
-        self.spark.streams.resetTerminated()
         queries = self.start(interval)
         try:
-            self.spark.streams.awaitAnyTermination()
+            while not any(query.awaitTermination(timeout=1) for query in queries):
+                continue
         finally:
             _stop(queries)
 
     def catch_up(self) -> None:
         """Resume from the saved progress, process what has landed so far, and stop."""
-        queries = [writer.trigger(availableNow=True).start() for writer in self.writers()]
+        queries = self._start(availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -85,6 +84,12 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return [writer.foreachBatch(self._commit_batch)]
 
+    def _start(self, **trigger: str | bool) -> list[StreamingQuery]:
+        writers = [writer.trigger(**trigger) for writer in self.writers()]
+        # A query keeps the settings that it starts with.
+        with default_settings(self.spark, STREAM_SETTINGS):
+            return [writer.start() for writer in writers]
+
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         newest = self.store.newest()
         if newest is not None and batch_id < newest.number:

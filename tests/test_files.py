@@ -8,9 +8,10 @@ from pyspark.errors import AnalysisException
 from reeltally.sources.csv_records import MOVIES_CSV, scan_csv, write_csv
 from reeltally.sources.lines import (
     FILE_ORDER,
-    read_numbered_lines,
+    read_lines,
+    read_past_first_lines,
     restore_files,
-    without_first_lines,
+    with_position,
 )
 from reeltally.sources.report_files import (
     POPULARITY_REPORT,
@@ -93,11 +94,12 @@ def test_reports_refuse_an_existing_folder_and_a_tab_in_a_title(spark, tmp_path)
 def test_restored_files_keep_their_names_and_order_across_pieces(spark_with_tiny_splits, tmp_path):
     rows = [(name, no, f"line {no}") for name in ("", "007", "a/b c") for no in range(1, 60)]
     archive = frame(spark_with_tiny_splits, LINE_ARCHIVE, rows[::-1])
-    lines = read_numbered_lines(spark_with_tiny_splits, restore_files(archive, str(tmp_path), 25))
+    folder = restore_files(archive, str(tmp_path), 25)
+    lines = with_position(read_lines(spark_with_tiny_splits, folder))
     in_order = lines.orderBy(*FILE_ORDER).select("file_name", "line")
     assert tuples(in_order) == [(name, line) for name, _, line in rows]
     assert_same_rows(
-        without_first_lines(lines).select("file_name", "line"),
+        read_past_first_lines(spark_with_tiny_splits, folder).select("file_name", "line"),
         [(name, line) for name, no, line in rows if no > 1],
     )
 
@@ -108,7 +110,7 @@ def test_only_the_first_line_of_each_file_is_dropped(spark_with_tiny_splits, tmp
     files = {"a/x": ["", "kept"], "b/x": ["same"] * 90, "b/y": ["alone"], "b/z": ["first", " "]}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
-    lines = without_first_lines(read_numbered_lines(spark_with_tiny_splits, f"{tmp_path}/*/*"))
+    lines = read_past_first_lines(spark_with_tiny_splits, f"{tmp_path}/*/*")
     assert "Exchange" not in physical_plan(lines)
     assert_same_rows(lines.select("line"), [(x,) for kept in files.values() for x in kept[1:]])
 

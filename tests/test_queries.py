@@ -14,6 +14,7 @@ SESSIONS = {"tiny_dir": "spark", "edge_dir": "spark_at_scale", "empty_dir": "spa
 
 def check(name, spark, data_dir):
     result = QUERIES[name](spark, data_dir)
+    assert result.sparkSession is spark
     plan = physical_plan(result)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     if name in defined_queries():

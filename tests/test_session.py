@@ -5,6 +5,7 @@ from threading import Barrier
 import pytest
 
 from reeltally.session import sibling_session, side_by_side
+from reeltally.sources.tables import read_table
 from reeltally.streaming.message_log import MessageLog
 
 ZONE = "spark.sql.session.timeZone"
@@ -18,11 +19,22 @@ def test_a_sibling_has_the_callers_settings_and_its_own(spark_at_scale):
     assert spark_at_scale.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
-def test_stream_state_is_off_the_heap_unless_the_caller_chose_a_store(spark):
-    assert "RocksDB" in MessageLog(spark, "inbox", "job").spark.conf.get(STATE_STORE)
-    on_heap = spark.conf.get(STATE_STORE)
-    decided = sibling_session(spark, {STATE_STORE: on_heap})
-    assert "RocksDB" not in MessageLog(decided, "inbox", "job").spark.conf.get(STATE_STORE)
+@pytest.mark.parametrize("callers_choice", [False, True])
+def test_a_stream_runs_in_the_callers_session_and_by_default_off_the_heap(
+    spark, edge_dir, tmp_path, callers_choice
+):
+    settings = {STATE_STORE: spark.conf.get(STATE_STORE)} if callers_choice else {}
+    session = sibling_session(spark, settings)
+    job = MessageLog(session, str(tmp_path / "inbox"), str(tmp_path / "job"))
+    read_table(spark, edge_dir, "rating_feed").write.parquet(job.inbox)
+    (query,) = job.start("1 second")
+    try:
+        assert [active.id for active in session.streams.active] == [query.id]
+        assert session.conf.get(STATE_STORE, None) == settings.get(STATE_STORE)
+        query.processAllAvailable()
+        assert ("rocksdb" in query.recentProgress[0].json) != callers_choice
+    finally:
+        query.stop()
 
 
 def test_actions_run_at_once_and_in_the_callers_pool(spark):
