@@ -43,6 +43,7 @@ _HELP = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if command == "list":

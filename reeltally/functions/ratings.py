@@ -44,14 +44,17 @@ def has_both_ids() -> Column:
 
 
 def on_scale() -> Column:
+    """`rating` is from half a star to five stars; null without a score."""
     return F.col("rating").between(LOWEST_SCORE, HIGHEST_SCORE)
 
 
 def is_half_star() -> Column:
+    """`rating` is one of the ten scores that a rater can give."""
     return on_scale() & (F.col("rating") % 0.5 == 0)
 
 
 def is_like() -> Column:
+    """`rating` is high enough to make its rater a fan of the movie."""
     return F.col("rating").between(LOWEST_LIKE, HIGHEST_SCORE)
 
 

@@ -48,6 +48,7 @@ class MonthlyHistory:
             self._write(work.save(_missing(offered, stored)), from_feed=True, mode="append")
 
     def read(self) -> DataFrame:
+        """All stored ratings. A filter on `rated_month` reads only those months' folders."""
         return self.spark.read.schema(_SCHEMA).parquet(self.folder)
 
     def month_figures(self) -> DataFrame:

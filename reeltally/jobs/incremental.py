@@ -42,9 +42,11 @@ class MovieStats:
                 self._commit(totals, applied.unionByName(new.select("delivery_no").distinct()))
 
     def applied_deliveries(self) -> DataFrame:
+        """The `delivery_no` of every delivery that the stored totals include."""
         return self._store.current("deliveries", _DELIVERIES)
 
     def read(self, thresholds: Thresholds = TOP_RATED) -> DataFrame:
+        """Each movie's current figures, and whether they make it `top_rated`."""
         figures = ["movie_id", "review_count", "score_count", "avg_rating"]
         totals = self._store.current("totals", _TOTALS).select("*", mean_rating())
         return totals.select(*figures, thresholds.passed().alias("top_rated"), "last_delivery_no")

@@ -91,6 +91,7 @@ class StrictRatingsTable:
         return loaded.unionByName(verdicts)
 
     def read(self) -> DataFrame:
+        """The rows of every loaded file, each with its `file_name`."""
         return self._store.accumulated("ratings", f"file_name STRING, {RATINGS}")
 
     def with_loaded_rows(self, verdicts: DataFrame) -> DataFrame:

@@ -54,8 +54,9 @@ def _with_segment(users: DataFrame, segments: int, seed: int) -> DataFrame:
     shares = [F.zeroifnull(F.try_element_at("profile", F.lit(row.genre))) for row in common]
     rarer = 1 - F.aggregate("shares", F.lit(0.0), lambda total, share: total + share)
     points = users.withColumn("shares", F.array(*shares))
-    points = points.withColumn("point", array_to_vector(F.array_append("shares", rarer)))
-    kmeans = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
+    points = points.withColumn("features", array_to_vector(F.array_append("shares", rarer)))
+    # Spark's block solver fails if there are fewer distinct points than segments.
+    kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, solver="row")
     return kmeans.fit(points).transform(points).select(*users.columns, "segment")
 
 

@@ -27,6 +27,7 @@ class ReportLayout:
     order: tuple[str, ...]
 
     def line(self) -> Column:
+        """A row as the report prints it."""
         return tsv_line(*[F.col(name) for name in self.columns]).alias("line")
 
 

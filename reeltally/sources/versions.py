@@ -50,6 +50,7 @@ class VersionedFolder:
                 yield Version(int(number), folder)
 
     def newest(self) -> Version | None:
+        """The latest committed version, if there is any."""
         return next(self.newest_first(), None)
 
     @contextmanager

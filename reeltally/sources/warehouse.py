@@ -79,6 +79,7 @@ class Warehouse:
         self.declare(table, folder)
 
     def read(self, table: CsvTable) -> DataFrame:
+        """The rows of the table's latest load."""
         return self.spark.table(self._qualified(table))
 
     def _qualified(self, table: CsvTable) -> str:

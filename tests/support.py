@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,9 +39,8 @@ def write_lines(path: Path, lines: Iterable[str], ending: str = "\n") -> str:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    """What `explain` prints. Capturing that would mix up the plans of concurrent tests."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
