@@ -1,12 +1,19 @@
 """Each operator over the whole tables of a data folder, with bulky outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.corpus import read_corpus_table
+from reeltally.llm.decontamination import benchmark_matches
+from reeltally.llm.language_id import identify_languages, learn_profiles
+from reeltally.llm.license_scan import scan_licenses
 from reeltally.llm.line_dedup import dedupe_lines
 from reeltally.llm.near_duplicates import Likeness, near_duplicate_groups
+from reeltally.llm.neighbors import build_index, nearest_neighbors
+from reeltally.llm.packing import pack_documents
+from reeltally.llm.quality import score_quality
 from reeltally.llm.repeated_passages import remove_repeated_passages
+from reeltally.llm.secret_scan import RULES, find_secrets
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +21,57 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), Likeness(shingle_words=4))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 1,024 tokens, and its checksum."""
+    pieces = pack_documents(_documents(spark, data_dir)).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be prose rather than junk, learned without any labels."""
+    return score_quality(_documents(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with each such item."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return benchmark_matches(_documents(spark, data_dir), benchmark)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the known forms."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES],
+        F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of the rest."""
     deduped = dedupe_lines(_documents(spark, data_dir))
     return deduped.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by profiles learned from the two thirds that are not held out."""
+    documents = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    guesses = identify_languages(documents, learn_profiles(documents.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses to earlier documents, and a digest of the rest."""
     return remove_repeated_passages(_documents(spark, data_dir)).select(
@@ -31,5 +83,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses whose text or notice each document holds."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for each vector whose id is divisible by 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbors(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
