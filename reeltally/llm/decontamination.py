@@ -44,7 +44,8 @@ def benchmark_matches(
         items = work.save(_shingled(named, "item_id", shingle_words, "wanted").distinct())
         sketches = work.save(_sketches(items, min_containment))
 
-        found = work.save(possible_matches(_hashes(spread(corpus), shingle_words), sketches, "hash"))
+        hashes = _hashes(spread(corpus), shingle_words)
+        found = work.save(possible_matches(hashes, sketches, "hash"))
         hits = balanced_join(found, sketches, "hash").where(F.col("size") >= F.col("least_size"))
         candidates = work.save(hits.select("doc_id", "item_id").distinct())
 
@@ -85,7 +86,8 @@ def _hashes(corpus: DataFrame, width: int) -> DataFrame:
     """The `hash` of every shingle of every document, and the document's `size` in shingles."""
     worded = corpus.select("doc_id", plain_words(F.col("text")).alias("words"))
     size = (F.size("words") - width + 1).alias("size")
-    shingles = worded.select("doc_id", size, F.explode(_shingles(width)).alias("shingle"))
+    sized = worded.select("doc_id", size, "words")
+    shingles = sized.select("doc_id", "size", F.explode(_shingles(width)).alias("shingle"))
     return shingles.select("doc_id", "size", F.xxhash64("shingle").alias("hash"))
 
 
