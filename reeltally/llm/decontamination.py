@@ -19,6 +19,9 @@ from reeltally.llm.corpus import plain_words, spread, texts, whole_text, without
 from reeltally.operators.skew import balanced_join
 from reeltally.sources.scratch import Workspace, materialize
 
+# Half of an item gives it away, and that may be all that is left once shared lines are removed.
+MIN_CONTAINMENT = 0.5
+
 _PARTITIONS_PER_DOUBLING = 4
 
 
@@ -26,7 +29,7 @@ def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
-    min_containment: float = 0.8,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """Each `doc_id` and `item_id` whose `containment` is at least `min_containment`, once.
 
@@ -61,7 +64,7 @@ def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     shingle_words: int = 5,
-    min_containment: float = 0.8,
+    min_containment: float = MIN_CONTAINMENT,
 ) -> DataFrame:
     """The documents that hold no item of the benchmark."""
     matches = benchmark_matches(documents, benchmark, shingle_words, min_containment)
