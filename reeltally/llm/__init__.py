@@ -2,7 +2,8 @@
 
 The operators take a DataFrame with `doc_id` and `text`, and agree on awkward input:
 
-- A row without a `doc_id` is left out. A null text is read as an empty one.
+- A row without a `doc_id` is left out. A null text is read as an empty one, and bytes that are
+  not UTF-8 as U+FFFD.
 - Rows that share a `doc_id` are one document, so they never count as copies of each other.
 - Texts are read whole, however long they are. An empty table gives an empty result.
 - Other columns are ignored whatever their names. Functions that return the documents themselves

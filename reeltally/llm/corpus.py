@@ -21,9 +21,9 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull())
 
 
-def whole_text() -> Column:
-    """The column `text`, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """The text in a column: empty where it is null, and with broken UTF-8 replaced by U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def texts(documents: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def learn_profiles(
                 langs = pa.repeat(pa.scalar(lang, pa.string()), len(grams))
                 yield pa.record_batch({"lang": langs, "gram": grams, "count": counts})
 
-    examples = documents.select(*[F.col(name).cast("string") for name in ("lang", "text")]).dropna()
+    examples = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
     partial = spread(examples).mapInArrow(count_grams, "lang string, gram long, count long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_per_group(totals, "lang", [F.desc("count"), "gram"], profile_size)
