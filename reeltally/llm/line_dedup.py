@@ -38,9 +38,10 @@ def drop_repeated_lines(
 def _reassembled(documents: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     unwanted = _unwanted_positions(texts(documents), min_documents, min_chars)
     boxed = documents.select("doc_id", _variant(whole_text()), F.struct("*").alias("row"))
-    joined = balanced_join(boxed, unwanted, ["doc_id", "variant"], "left")
+    # Both sides come straight from a scan, so adaptive execution can split a crowd of equal rows.
+    joined = boxed.join(unwanted, ["doc_id", "variant"], "left")
 
-    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    text = whole_text("row.text")
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
     rebuilt = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
     return joined.withColumn("lines", F.split(text, "\n")).select(
@@ -54,8 +55,10 @@ def _reassembled(documents: DataFrame, min_documents: int, min_chars: int) -> Da
 
 def _unwanted_positions(corpus: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
     """The `positions` of the lines that each text loses. Only 128-bit hashes are shuffled."""
-    lines = spread(corpus).select(
-        "doc_id", _variant(F.col("text")), F.posexplode(F.split("text", "\n")).alias("at", "line")
+    # In one `select` with the lines, the whole text would be hashed again for each of them.
+    variants = spread(corpus).select("*", _variant(F.col("text")))
+    lines = variants.select(
+        "doc_id", "variant", F.posexplode(F.split("text", "\n")).alias("at", "line")
     )
     stripped = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
     keys = stripped.where(F.length("line") >= min_chars).withColumn("key", _lower_ascii("line"))
