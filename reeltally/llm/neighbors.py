@@ -192,7 +192,8 @@ def _search_shards(
 
     shards = dealt(index.entries, "shard", index.shards, "block", blocks)
     tiles = shards.cogroup(dealt(probes, "block", blocks, "shard", index.shards))
-    found = tiles.applyInArrow(search_tile, "query_id long, vec_id long, score double, depth double")
+    schema = "query_id long, vec_id long, score double, depth double"
+    found = tiles.applyInArrow(search_tile, schema)
     ranked = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score", "depth")
 

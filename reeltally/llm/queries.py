@@ -89,7 +89,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 vectors with the largest inner product, for each vector whose id is divisible by 20."""
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return nearest_neighbors(build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0))
 

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -81,13 +81,14 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
             yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
 
     findings = materialize(spread(texts(documents)).mapInArrow(scan, from_arrow_schema(_FINDINGS)))
-    histogram = findings.select(F.inline("trials")).groupBy("decoy", "length_class", "doubt").count()
-    trials = Counter({row[:3]: row["count"] for row in histogram.collect()})
+    histogram = findings.select(F.inline("trials")).groupBy("decoy", "length_class", "doubt")
+    trials = Counter({row[:3]: row["count"] for row in histogram.count().collect()})
     limits = F.lit([doubt_limit(trials, n, false_discovery_rate) for n in range(_LENGTH_CLASSES)])
 
-    accepted = F.filter(
-        "spans", lambda span: (span.kind != RANDOM) | (span.doubt < F.get(limits, span.length_class))
-    )
+    def is_accepted(span: Column) -> Column:
+        return (span.kind != RANDOM) | (span.doubt < F.get(limits, span.length_class))
+
+    accepted = F.filter("spans", is_accepted)
     spans = F.transform(accepted, lambda span: span.dropFields("length_class", "doubt"))
     return findings.select("doc_id", spans.alias("spans"))
 

@@ -58,7 +58,8 @@ class CachingEncoder:
         joinable = spaced.to_numpy(zero_copy_only=False) & (self._token_bytes is not None)
 
         found = [self._ids]
-        for rows, tokenize in (missing[joinable], self._together), (missing[~joinable], self._apart):
+        for chosen, tokenize in (joinable, self._together), (~joinable, self._apart):
+            rows = missing[chosen]
             new = words.take(rows)
             places[rows] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, new])
