@@ -80,5 +80,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _with_slices(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(hot), hot.columns[:-1], "left")
+    """The match is null-safe, since a null key can be as hot as any other."""
+    keys = hot.columns[:-1]
+    hot = hot.toDF(*[f"_hot_{key}" for key in keys], "_slices")
+    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    joined = rows.join(F.broadcast(hot), same_key, "left")
     return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1)))
