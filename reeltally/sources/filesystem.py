@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack.
 
-They go through Hadoop's file system API, so a path may be anything that Spark can read.
+They go through Hadoop's file system API, so a path may be anything that Spark can read. The library
+removes only folders that the running application has made itself.
 """
 
 import uuid
@@ -8,6 +9,8 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OWN_FOLDERS: set[str] = set()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _resolve(spark, path)
@@ -19,6 +22,11 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    filesystem, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or []]
+
+
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if an output path is taken."""
     for path in paths:
@@ -40,11 +48,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-class TemporaryFolder:
-    """A newly made folder with a random name, gone at the latest when the application ends.
+def claim_new_folder(spark: SparkSession, path: str) -> None:
+    """Note that this application is about to make the folder, and so may remove it later."""
+    refuse_existing(spark, path)
+    _OWN_FOLDERS.add(path)
+
 
-    These are the only folders that the library ever removes.
-    """
+def remove_own_folders(spark: SparkSession, parent: str, keep: str) -> None:
+    """Remove the folders that this application claimed under `parent`, but not under `keep`."""
+    for path in sorted(_OWN_FOLDERS):
+        if path.startswith(f"{parent}/") and not path.startswith(f"{keep}/"):
+            filesystem, location = _resolve(spark, path)
+            filesystem.delete(location, True)
+            _OWN_FOLDERS.discard(path)
+
+
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when it ends."""
+    filesystem, location = _resolve(spark, own_folder)
+    filesystem.deleteOnExit(location)
+
+
+class TemporaryFolder:
+    """A newly made folder with a random name, gone at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent.rstrip('/')}/{unique_name(prefix)}"

@@ -9,9 +9,10 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reeltally.session import side_by_side
-from reeltally.sources.filesystem import TemporaryFolder, unique_name
+from reeltally.sources.filesystem import TemporaryFolder, remove_at_exit, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +33,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), purpose).path
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new path and return them as read from there."""
+def write_parquet(rows: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Write the rows to a new path and return them as read from there, by default as they were."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,9 +45,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, keeping their partitions and order, which Parquet does not."""
+    """Compute the rows once, keeping their partitions and order, which Parquet does not.
+
+    The folder that this makes for them is removed when the application ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    made = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    remove_at_exit(rows.sparkSession, made)
+    return saved
 
 
 class Workspace:
@@ -56,11 +63,12 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark), "work")
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Like `materialize`, but only until the end of the block."""
-        return write_parquet(rows, f"{self._folder.path}/{unique_name('table')}")
+        return write_parquet(rows, f"{self._folder.path}/{unique_name('table')}", schema)
 
     def save_all(self, *tables: DataFrame) -> list[DataFrame]:
         """Save tables that do not depend on each other, all at once."""
