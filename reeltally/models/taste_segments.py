@@ -1,18 +1,17 @@
 """Dividing regular raters into segments by the genres they rate, with k-means."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reeltally.operators.catalog import genre_lists
+from reeltally.operators.catalog import movie_genres
+from reeltally.operators.ordering import with_place
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import links
 from reeltally.sources.scratch import Workspace, materialize
 
-# Beyond this many, the rarer genres share one dimension in the clustering. Distances never do.
-_MOST_DIMENSIONS = 64
-
 
 def taste_segments(
     movies: DataFrame, ratings: DataFrame, segments: int = 8, movies_above: int = 10, seed: int = 0
@@ -23,14 +22,22 @@ def taste_segments(
     movies by genre, scaled to sum to 1.
     """
     with Workspace(ratings.sparkSession) as work:
-        profiles = _profiles(*work.save_all(links(ratings), genre_lists(movies)))
+        profiles = _profiles(*work.save_all(links(ratings), _numbered_genres(movies, work)))
         regulars = work.save(profiles.where(F.col("movie_count") > movies_above))
-        members = materialize(_with_segment(regulars, segments, seed))
+        members = materialize(_with_segment(regulars, segments, seed, work))
     distance = _distance(F.col("profile"), F.col("center")).alias("distance")
     centered = balanced_join(members, materialize(_centers(members)), "segment")
     return centered.select("user_id", "movie_count", "segment", distance)
 
 
+def _numbered_genres(movies: DataFrame, work: Workspace) -> DataFrame:
+    """Each movie's `genres` as numbers from 0, so that every genre is a dimension of its own."""
+    pairs = work.save(movie_genres(movies))
+    numbers = work.save(with_place(pairs.select("genre").distinct(), "genre"))
+    genres = F.collect_list((F.col("place") - 1).cast("int")).alias("genres")
+    return balanced_join(pairs, numbers, "genre").groupBy("movie_id").agg(genres)
+
+
 def _profiles(pairs: DataFrame, genres: DataFrame) -> DataFrame:
     """Each user's `profile`, a map from genre to share."""
     counts = F.map_from_entries(F.collect_list(F.struct("genre", "count")))
@@ -46,15 +53,15 @@ def _profiles(pairs: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-def _with_segment(users: DataFrame, segments: int, seed: int) -> DataFrame:
-    genres = users.select(F.explode(F.map_keys("profile")).alias("genre"))
-    common = genres.groupBy("genre").count().sort(F.desc("count"), "genre").take(_MOST_DIMENSIONS)
-    if not common:
+def _with_segment(users: DataFrame, segments: int, seed: int, work: Workspace) -> DataFrame:
+    last_genre = users.agg(F.max(F.array_max(F.map_keys("profile")))).first()[0]
+    if last_genre is None:
         return users.withColumn("segment", F.lit(0))
-    shares = [F.zeroifnull(F.try_element_at("profile", F.lit(row.genre))) for row in common]
-    rarer = 1 - F.aggregate("shares", F.lit(0.0), lambda total, share: total + share)
-    points = users.withColumn("shares", F.array(*shares))
-    points = points.withColumn("features", array_to_vector(F.array_append("shares", rarer)))
+    # No function makes a sparse vector, so its stored form is written and read back as one.
+    entries = F.sort_array(F.map_entries("profile"))
+    sparse = F.struct(F.lit(0), F.lit(last_genre + 1), entries["key"], entries["value"])
+    stored = users.withColumn("features", sparse.cast(VectorUDT.sqlType().simpleString()))
+    points = work.save(stored, StructType(list(users.schema)).add("features", VectorUDT()))
     # Spark's block solver fails if there are fewer distinct points than segments.
     kmeans = KMeans(predictionCol="segment", k=segments, seed=seed, solver="row")
     return kmeans.fit(points).transform(points).select(*users.columns, "segment")
