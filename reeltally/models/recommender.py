@@ -1,11 +1,12 @@
 """Recommending the movies that a user is likely to rate next.
 
-Two movies are neighbors if people rate them within a few steps of each other. A movie scores its
-closeness to the user's recent movies, plus its popularity if it is near the top of the chart. The
-work is linear in the number of links: users are never compared with the whole catalog, nor all of a
-user's movies with one another.
+Movies are clustered by who rates them. A movie scores the chance that the user's next movie is from
+its cluster, judged by their whole history, times its share of the cluster's links. Within a cluster
+all users thus rank the movies alike, so the exact best ten lie near the top of a few charts. The
+work is linear in the number of links, and users are never compared with the whole catalog.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,102 +14,113 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import has_both_ids
 from reeltally.models.holdout import hold_out_latest
-from reeltally.operators.cooccurrence import both_directions
-from reeltally.operators.list_totals import as_lists
-from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
+from reeltally.operators.graph import Links
+from reeltally.operators.ordering import top_per_group, with_running_totals
 from reeltally.operators.skew import balanced_join
-from reeltally.operators.suggestions import best_unrated
 from reeltally.operators.votes import PAIR
-from reeltally.sources.scratch import Workspace, materialize
+from reeltally.sources.scratch import materialize
 
-# A seed is something that offers movies to a user: one of their movies, or a page of the chart.
-_SEED = ("is_page", "seed")
-_PLACES_PER_PAGE = 20
-
-# Multiples of a power of two add up exactly, so ties never depend on the order of the rows.
-_SCORE_STEP = 2.0**-40
+# The chart of all movies counts as one more cluster. It covers those in which a user has no link.
+_OVERALL = -1
 
 
 @dataclass(frozen=True)
-class NextMovieRecommender:
-    """`damping` weakens the neighbors of movies about which little is known."""
+class ClusterRecommender:
+    """`damping` adds that many links of average taste to each history.
+
+    The clusters are refined until a round raises their modularity by less than `min_gain`.
+    """
 
     limit: int = 10
-    steps: int = 3
-    recent_movies: int = 10
-    neighbors_per_movie: int = 20
-    damping: float = 30
+    clusters: int = 32
+    damping: float = 20
+    min_gain: float = 0.002
 
     def recommend(self, history: DataFrame, users: DataFrame) -> DataFrame:
         """The best `limit` movies for each `user_id` in `users`, with `place` and `score`.
 
-        `history` has one row per user and movie, with `rated_at`. A user never gets a movie from
-        their own history, and fewer than `limit` only if the history has no more.
+        `history` has one row per user and movie. A user never gets a movie from their own history,
+        and fewer than `limit` only if the history has no more.
         """
-        with Workspace(history.sparkSession) as work:
-            latest_first = [F.desc("rated_at"), F.desc("movie_id")]
-            timeline = with_running_totals(
-                history, ["user_id"], latest_first, {"recency": F.lit(1)}, work.save
-            )
-            timeline = work.save(timeline.select(*PAIR, "recency"))
-            transitions, pages, own = work.save_all(
-                self._transitions(timeline),
-                _chart_pages(timeline),
-                balanced_join(timeline, users, "user_id", "left_semi"),
+        with Links(history.select(*PAIR)) as graph:
+            movies = self.cluster_movies(graph)
+            own = balanced_join(graph.rows, users, "user_id", "left_semi")
+            own = graph.save(balanced_join(own, movies.drop("links"), "movie_id"))
+
+            entries = movies.withColumn("cluster", F.explode(F.array("cluster", F.lit(_OVERALL))))
+            order, rank = [F.desc("links"), "movie_id"], {"rank": F.lit(1)}
+            charts = graph.save(with_running_totals(entries, ["cluster"], order, rank, graph.save))
+            readings = graph.save(self._readings(own, users, *self._totals(movies, "links")))
+            wanted = readings.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
+            offers = balanced_join(wanted, charts, ["cluster", "rank"])
+
+            scores = (
+                offers.select(*PAIR, (F.col("weight") * F.col("links")).alias("score"))
+                .union(own.select(*PAIR, F.lit(math.inf)))
+                .groupBy(*PAIR)
+                .agg(F.max("score").alias("score"))
+                .where(F.col("score") < math.inf)
             )
-            neighbors, seeds = work.save_all(
-                self._neighbors(transitions).unionByName(pages), self._seeds(own, users)
-            )
-            best = best_unrated(seeds, neighbors, own, self.limit)
+            best = top_per_group(scores, "user_id", [F.desc("score"), "movie_id"], self.limit)
             return materialize(best.select("user_id", "place", "movie_id", "score"))
 
-    def _transitions(self, timeline: DataFrame) -> DataFrame:
-        """How often two movies were rated within `steps` of each other."""
-        recency = F.col("recency")
-        nearby = F.explode(F.sequence(recency + 1, recency + self.steps)).alias("recency")
-        others = timeline.select("user_id", F.col("movie_id").alias("other_id"), nearby)
-        pair = [F.least("movie_id", "other_id"), F.greatest("movie_id", "other_id")]
-        counts = timeline.join(others, ["user_id", "recency"]).groupBy(*pair).count()
-        return counts.toDF("movie_id", "other_id", "count")
-
-    def _neighbors(self, transitions: DataFrame) -> DataFrame:
-        """Each movie as a seed, which offers its nearest neighbors."""
-        transitions = both_directions(transitions, "count")
-        order = [F.desc("count"), "other_id"]
-        nearest = top_per_group(transitions, "movie_id", order, self.neighbors_per_movie)
-        totals = transitions.groupBy("movie_id").agg(F.sum("count").alias("total"))
-        closeness = F.col("count") / (F.col("total") + self.damping)
-        offers = nearest.join(totals, "movie_id")
-        return _offers(offers.select(F.lit(False), "movie_id", "other_id", closeness))
-
-    def _seeds(self, own: DataFrame, users: DataFrame) -> DataFrame:
-        """Each user's recent movies, and enough chart pages to hold `limit` unrated movies."""
-        recent = own.where(F.col("recency") <= self.recent_movies)
-        rated = users.select("user_id").join(own.groupBy("user_id").count(), "user_id", "left")
-        last_page = F.ceil((F.zeroifnull("count") + self.limit) / _PLACES_PER_PAGE)
-        pages = rated.select("user_id", F.lit(True), F.explode(F.sequence(F.lit(1), last_page)))
-        seeds = recent.select("user_id", F.lit(False), "movie_id").union(pages)
-        return seeds.toDF("user_id", *_SEED)
+    def cluster_movies(self, graph: Links) -> DataFrame:
+        """Each movie's `cluster` and `links`, by Barber's method for bipartite modularity.
+
+        Users and movies in turn join the cluster that holds most of their links beyond chance.
+        Neither step can lower the modularity.
+        """
+        at_random = F.pmod(F.hash("movie_id"), F.lit(self.clusters)).alias("cluster")
+        movies = graph.rows.groupBy("movie_id").agg(at_random, F.count("*").alias("links"))
+        movies = graph.save(movies)
+        volumes, modularity = self._totals(movies, "links")[0], -math.inf
+        while True:
+            users = self._join_best(graph, movies, volumes, "user_id")
+            movies = self._join_best(graph, users, *self._totals(users, "links"), "movie_id")
+            volumes, surpluses = self._totals(movies, "links", "surplus")
+            earlier, modularity = modularity, sum(surpluses) / max(sum(volumes), 1)
+            if modularity - earlier < self.min_gain:
+                return movies.drop("surplus")
+
+    def _join_best(
+        self, graph: Links, partners: DataFrame, volumes: list[int], end: str
+    ) -> DataFrame:
+        """Each node of one end in its best cluster, with its `surplus` of links there."""
+        shares = F.lit([volume / max(sum(volumes), 1) for volume in volumes])
+        counts = F.array(*[F.expr(f"count_if(cluster = {n})") for n in range(self.clusters)])
+        tallies = graph.attach(partners.select(partners.columns[0], "cluster"), end).groupBy(end)
+        tallies = tallies.agg(F.count("*").alias("links"), counts.alias("counts"))
+        surpluses = F.zip_with("counts", shares, lambda had, share: had - F.col("links") * share)
+        best = F.array_max("surpluses")
+        cluster = (F.array_position("surpluses", best) - 1).cast("int").alias("cluster")
+        chosen = tallies.withColumn("surpluses", surpluses)
+        return graph.save(chosen.select(end, cluster, "links", best.alias("surplus")))
+
+    def _readings(self, own: DataFrame, users: DataFrame, volumes: list[int]) -> DataFrame:
+        """The charts of each user: what a link there weighs, and a `depth` with `limit` unrated."""
+        lengths = own.groupBy("user_id").agg(F.count("*").alias("length"))
+        lengths = users.select("user_id").join(lengths, "user_id", "left").fillna(0, "length")
+        in_clusters = own.groupBy("user_id", "cluster").count().join(lengths, "user_id")
+        overall = lengths.withColumns({"cluster": F.lit(_OVERALL), "count": F.col("length")})
+
+        affinity = F.zeroifnull(F.try_divide("count", F.get(F.lit(volumes), F.col("cluster"))))
+        weight = (affinity + self.damping / max(sum(volumes), 1)) / (F.col("length") + self.damping)
+        depth = (F.col("count") + self.limit).alias("depth")
+        readings = in_clusters.unionByName(overall)
+        return readings.select("user_id", "cluster", weight.alias("weight"), depth)
+
+    def _totals(self, members: DataFrame, *names: str) -> list[list]:
+        """For each of the columns, its sum in each cluster."""
+        sums = dict(members.groupBy("cluster").agg(F.struct(*map(F.sum, names))).collect())
+        rows = [sums.get(cluster, [0] * len(names)) for cluster in range(self.clusters)]
+        return [list(column) for column in zip(*rows, strict=True)]
 
 
 def recommend_latest_links(ratings: DataFrame) -> DataFrame:
     """Recommendations for each regular user; `is_hit` marks the movie that was held out."""
     pairs = ratings.where(has_both_ids()).groupBy(*PAIR).agg(F.max("rated_at").alias("rated_at"))
     training, held_out = hold_out_latest(pairs)
-    recommended = NextMovieRecommender().recommend(training, held_out.select("user_id"))
+    recommended = ClusterRecommender().recommend(training, held_out.select("user_id"))
     answers = held_out.select("user_id", F.col("movie_id").alias("held_out_id"))
     is_hit = (F.col("movie_id") == F.col("held_out_id")).alias("is_hit")
     return recommended.join(answers, "user_id").select(*recommended.columns, is_hit)
-
-
-def _chart_pages(links: DataFrame) -> DataFrame:
-    """Each page of the popularity chart as a seed, which offers movies at their share of links."""
-    popularity = (F.count("*") / links.count()).alias("popularity")
-    chart = with_place(links.groupBy("movie_id").agg(popularity), F.desc("popularity"), "movie_id")
-    page = F.ceil(F.col("place") / _PLACES_PER_PAGE)
-    return _offers(chart.select(F.lit(True), page, "movie_id", "popularity"))
-
-
-def _offers(rows: DataFrame) -> DataFrame:
-    score = F.ceil(F.col("score") / _SCORE_STEP) * _SCORE_STEP
-    return as_lists(rows.toDF(*_SEED, "movie_id", "score").withColumn("score", score), *_SEED)
