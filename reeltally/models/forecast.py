@@ -16,9 +16,8 @@ from reeltally.sources.scratch import materialize
 
 DEFAULT_CUT = datetime(2023, 10, 1, tzinfo=UTC)
 
-# The pace is measured over at least and at most this many days.
+# The pace is measured over at least this many days.
 _SHORTEST_SPAN = 7
-_LONGEST_SPAN = 720
 
 # The ages, in days, at which a movie moves on to the next age group.
 _AGE_LIMITS = (45, 90, 180, 360, 720)
@@ -70,7 +69,7 @@ def _views_from_cuts(ratings: DataFrame, cut: datetime, days: int, backtests: in
         return F.when(within, F.col("count")).otherwise(0)
 
     age = F.col("cut") - F.col("first_day")
-    span = F.least(F.greatest(F.ceil(age / 2), F.lit(_SHORTEST_SPAN)), F.lit(_LONGEST_SPAN))
+    span = F.greatest(F.ceil(age / 2), F.lit(_SHORTEST_SPAN))
     return daily.groupBy("movie_id", "cut", "first_day").agg(
         F.sum(reviews(-age, 0)).alias("reviews_before"),
         F.sum(reviews(-days, 0)).alias("recent_count"),

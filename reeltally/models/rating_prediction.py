@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import clip_to_scale
 from reeltally.models.holdout import hold_out_latest
-from reeltally.operators.biases import fit_biases
+from reeltally.operators.biases import TOLERANCE, fit_biases
 from reeltally.operators.graph import Links
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import PAIR, latest_votes
@@ -15,7 +15,7 @@ from reeltally.sources.scratch import materialize
 def predict_scores(
     votes: DataFrame,
     wanted: DataFrame,
-    iterations: int = 3,
+    tolerance: float = TOLERANCE,
     movie_damping: float = 2,
     user_damping: float = 4,
 ) -> DataFrame:
@@ -25,7 +25,7 @@ def predict_scores(
     """
     scores = votes.select(*PAIR, F.lit(1).alias("score_count"), F.col("rating").alias("rating_sum"))
     with Links(scores) as training:
-        biases = fit_biases(training, iterations, movie_damping, user_damping)
+        biases = fit_biases(training, movie_damping, user_damping, tolerance=tolerance)
         known = training.save(balanced_join(wanted, biases.movies, "movie_id", "left"))
         known = balanced_join(known, biases.users, "user_id", "left")
         score = F.lit(biases.mean) + F.zeroifnull("movie_offset") + F.zeroifnull("user_offset")

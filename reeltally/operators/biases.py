@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reeltally.operators.graph import Links
 from reeltally.operators.totals import pooled_mean
 
+# A thousandth of a star, as the standard deviation of a round's changes.
+TOLERANCE = 0.001
+
 
 @dataclass(frozen=True)
 class Biases:
@@ -18,14 +21,21 @@ class Biases:
     users: DataFrame
 
 
-def fit_biases(scores: Links, iterations: int, movie_damping: float, user_damping: float) -> Biases:
+def fit_biases(
+    scores: Links,
+    movie_damping: float,
+    user_damping: float,
+    iterations: int | None = None,
+    tolerance: float = TOLERANCE,
+) -> Biases:
     """Alternate least squares over links that have `score_count` and `rating_sum`, movies first.
 
     Damping counts as that many extra ratings at no offset, which keeps thin evidence near zero.
-    The results belong to the workspace of `scores`.
+    Without a number of `iterations`, it goes on until a round moves the movies' offsets against
+    each other by less than `tolerance`. The results belong to the workspace of `scores`.
     """
-    if iterations < 1:
-        raise ValueError("Fitting takes at least one iteration")
+    if tolerance <= 0 or (iterations is not None and iterations < 1):
+        raise ValueError("Fitting takes a positive tolerance and at least one iteration")
     mean = scores.rows.agg(pooled_mean()).first()[0]
 
     def offset(other: Column, damping: float) -> Column:
@@ -34,9 +44,22 @@ def fit_biases(scores: Links, iterations: int, movie_damping: float, user_dampin
 
     movie_offset = offset(F.col("user_offset"), movie_damping).alias("movie_offset")
     user_offset = offset(F.col("movie_offset"), user_damping).alias("user_offset")
+
+    def refit(movies: DataFrame) -> DataFrame:
+        return scores.send(scores.send(movies, "user_id", user_offset), "movie_id", movie_offset)
+
     unbiased = scores.rows.withColumn("user_offset", F.lit(0.0))
     movies = unbiased.groupBy("movie_id").agg(movie_offset)
-    for _ in range(iterations - 1):
-        movies = scores.send(scores.send(movies, "user_id", user_offset), "movie_id", movie_offset)
-    movies = scores.save(movies)
+    for _ in range(1, iterations or 1):
+        movies = refit(movies)
+    movies, settled = scores.save(movies), iterations is not None
+    while not settled:
+        earlier, movies = movies, scores.save(refit(movies))
+        settled = _movement(earlier, movies) < tolerance
     return Biases(mean, movies, scores.send(movies, "user_id", user_offset))
+
+
+def _movement(earlier: DataFrame, later: DataFrame) -> float:
+    """A shift of all movies together does not count: the users' offsets take it up."""
+    both = later.join(earlier.toDF("movie_id", "earlier"), "movie_id")
+    return both.agg(F.stddev_pop(F.col("movie_offset") - F.col("earlier"))).first()[0] or 0.0

@@ -3,8 +3,11 @@
 In each sweep a node joins the neighboring community that raises modularity most. Nodes move at the
 same time, so a changing quarter of them sits out, or neighbors would swap places forever. Weights
 are scaled to integers and all choices are hashed, so the same edges give the same communities.
+Sweeps go on until modularity has stopped rising.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,12 @@ _WEIGHT_SCALE = 1_000_000
 _ONE_RESTS_IN = 4
 
 
-def find_communities(edges: DataFrame, sweeps: int) -> DataFrame:
+def find_communities(edges: DataFrame, patience: int = 2) -> DataFrame:
     """Each `node` and a label for its `community`.
 
     `edges` has `node`, `neighbor` and a positive `weight`, in both directions. Labels only travel
-    along edges, so a community never spans unconnected parts of the graph.
+    along edges, so a community never spans unconnected parts of the graph. The best labels are
+    returned once `patience` further sweeps have not improved on them.
     """
     weight = F.ceil(F.col("weight") * _WEIGHT_SCALE).alias("weight")
     edges = edges.select("node", "neighbor", weight)
@@ -31,12 +35,20 @@ def find_communities(edges: DataFrame, sweeps: int) -> DataFrame:
 
     labels = nodes.withColumn("community", F.col("node"))
     with Links(balanced_join(edges.unionByName(loops), nodes, "node")) as graph:
-        for sweep in range(sweeps):
-            labels = graph.save(_move(graph, labels, total_strength, sweep))
-        return materialize(labels.select("node", "community"))
+        best, best_score, best_sweep = labels, None, 0
+        for sweep in count():
+            moved = graph.save(_move(graph, labels, total_strength, sweep))
+            score = moved.agg(F.sum("former_merit")).first()[0] or 0
+            if best_score is None or score > best_score:
+                best, best_score, best_sweep = labels, score, sweep
+            elif sweep - best_sweep >= patience:
+                break
+            labels = moved
+        return materialize(best.select("node", "community"))
 
 
 def _move(graph: Links, labels: DataFrame, total_strength: int | None, sweep: int) -> DataFrame:
+    """The labels after a sweep. `former_merit` sums to the exact, unscaled modularity before it."""
     volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
     offers = balanced_join(labels, volumes, "community")
     ties = (
@@ -49,4 +61,7 @@ def _move(graph: Links, labels: DataFrame, total_strength: int | None, sweep: in
     gain = F.col("tie") - strength * (others / F.lit(total_strength))
     rests = F.pmod(F.xxhash64("node", F.lit(sweep)), _ONE_RESTS_IN) == 0
     best = F.min(F.struct(-gain, "community"))["community"]
-    return ties.where(own | ~rests).groupBy("node", "strength").agg(best.alias("community"))
+    tie, volume = (F.col(name).cast("decimal(19)") for name in ("tie", "volume"))
+    merit = F.max(F.when(own, tie * F.lit(total_strength) - volume * strength))
+    choices = ties.where(own | ~rests).groupBy("node", "strength")
+    return choices.agg(best.alias("community"), merit.alias("former_merit"))

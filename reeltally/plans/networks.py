@@ -13,7 +13,7 @@ from reeltally.operators.skew import balanced_join
 from reeltally.operators.totals import pooled_mean
 from reeltally.operators.votes import PAIR, likes, links, pair_totals
 from reeltally.plans.affinity import MIN_SHARED_FANS
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import Workspace, materialize
 
 
 def bias_adjusted_scores(
@@ -21,7 +21,7 @@ def bias_adjusted_scores(
 ) -> DataFrame:
     """Each movie's average, and what it would be had its raters been neither lenient nor harsh."""
     with Links(pair_totals(ratings)) as scores:
-        biases = fit_biases(scores, iterations, movie_damping, user_damping)
+        biases = fit_biases(scores, movie_damping, user_damping, iterations)
         plain = scores.rows.groupBy("movie_id").agg(
             F.sum("score_count").alias("score_count"), pooled_mean()
         )
@@ -96,38 +96,34 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 def dense_rating_core(ratings: DataFrame, links_above: int = 10) -> DataFrame:
     """The largest set of users and movies who each have over `links_above` links to one another.
 
-    Users and movies that fall short are dropped in turn until none does. Both sets only shrink, so
-    an unchanged number of movies means that they are final.
+    Users and movies that fall short are dropped in turn until none does. Only the links of those
+    just dropped are shuffled, to be taken off their partners' counts, so each link moves at most
+    twice however many rounds it takes.
     """
-    core_links = F.count("*").alias("core_links")
+    count = F.count("*")
     dense = F.col("core_links") > links_above
-    with Links(links(ratings)) as graph:
-        all_users = graph.save(graph.rows.groupBy("user_id").agg(core_links))
-        all_movies = graph.rows.groupBy("movie_id").agg(core_links)
-
-        def still_dense(partners: DataFrame, end: str) -> DataFrame:
-            return graph.attach(partners, end).groupBy(end).agg(core_links).where(dense)
+    with Workspace(ratings.sparkSession) as work:
+        pairs = work.save(links(ratings))
+        counts = count.alias("core_links"), count.alias("all_links")
+        users, movies = work.save_all(*[pairs.groupBy(end).agg(*counts) for end in PAIR])
 
-        users, movies_before = all_users.where(dense), None
-        while True:
-            movies = graph.save(still_dense(users.select("user_id"), "movie_id"))
-            movies_left = movies.count()
-            if movies_left == movies_before:
-                break
-            users, movies_before = still_dense(movies.select("movie_id"), "user_id"), movies_left
+        def after_losing(members: DataFrame, partners: DataFrame) -> DataFrame:
+            end, other_end = members.columns[0], partners.columns[0]
+            dropped = partners.where(~dense).select(other_end)
+            lost = balanced_join(pairs, dropped, other_end, "left_semi")
+            changes = members.union(lost.select(end, F.lit(-1), F.lit(None)))
+            sums = [F.sum(name).alias(name) for name in members.columns[1:]]
+            return work.save(changes.groupBy(end).agg(*sums).where(F.isnotnull("all_links")))
 
-        def members(kind: str, core: DataFrame, everyone: DataFrame) -> DataFrame:
-            counts = core.toDF("member_id", "core_links")
-            counts = counts.join(everyone.toDF("member_id", "all_links"), "member_id")
-            return counts.select(F.lit(kind).alias("kind"), "*")
+        while not users.union(movies).where(~dense).isEmpty():
+            users, movies = users.where(dense), after_losing(movies, users)
+            users, movies = after_losing(users, movies), movies.where(dense)
 
-        core = members("user", users, all_users).unionByName(members("movie", movies, all_movies))
-        return materialize(core)
+        core = users.select(F.lit("user"), "*").union(movies.select(F.lit("movie"), "*"))
+        return materialize(core.toDF("kind", "member_id", "core_links", "all_links"))
 
 
-def movie_communities(
-    ratings: DataFrame, sweeps: int = 8, min_shared_fans: int = MIN_SHARED_FANS
-) -> DataFrame:
+def movie_communities(ratings: DataFrame, min_shared_fans: int = MIN_SHARED_FANS) -> DataFrame:
     """Groups of movies with a common audience, each named after its smallest id.
 
     Movies are joined if they share `min_shared_fans`, and weigh the share of fans they have in
@@ -135,7 +131,7 @@ def movie_communities(
     """
     pairs = movie_pairs(likes(ratings), min_shared_fans)
     edges = both_directions(pairs, jaccard()).toDF("node", "neighbor", "weight")
-    members = find_communities(edges, sweeps)
+    members = find_communities(edges)
     communities = members.groupBy("community").agg(
         F.min("node").alias("community_id"), F.count("*").alias("community_size")
     )

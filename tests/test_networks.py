@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from reeltally.operators.communities import find_communities
 from reeltally.plans import networks, queries, raters
 from reeltally.session import sibling_session
 from reeltally.sources.tables import RATINGS, read_table
@@ -106,3 +107,13 @@ def test_communities_are_connected_well_separated_and_repeatable(spark, spark_at
 
     reshuffled = read_table(spark_at_scale, tiny_dir, "ratings").repartition(5)
     assert_same_rows(networks.movie_communities(reshuffled), rows)
+
+
+def test_further_sweeps_gain_nothing(spark):
+    cliques = [(a, b) for a in range(30) for b in range(a // 5 * 5, a)]
+    ring = [(a, (a + 6) % 30) for a in range(0, 30, 5)]
+    both_ways = [(*ends, 1.0) for edge in cliques + ring for ends in (edge, edge[::-1])]
+    edges = frame(spark, "node BIGINT, neighbor BIGINT, weight DOUBLE", both_ways)
+    found = find_communities(edges).collect()
+    assert len({community for _, community in found}) == len({(n // 5, c) for n, c in found}) == 6
+    assert_same_rows(find_communities(edges, patience=4), found)
