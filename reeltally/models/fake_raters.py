@@ -2,7 +2,8 @@
 
 Three signs are counted over each account's votes:
 
-- `lockstep`: an extreme vote that is part of a sudden wave of like votes on the same movie.
+- `lockstep`: an extreme vote in a sudden wave of like votes on a movie, where largely the same
+  accounts make another wave too. An opening week is a wave, but its fans differ from film to film.
 - `extreme`: a vote at either end of the scale.
 - `rushed`: a vote among more in one minute than anyone could consider.
 
@@ -47,10 +48,17 @@ _HIGHEST_PAN = 1.0
 _RUSHED_PER_MINUTE = 10
 
 # A wave is at least this many like votes on a day and the days beside it, and this many times what
-# the movie usually gets. Its usual rate is spread over no fewer than the given days.
+# the movie usually gets. That is the greater of its rates over its life, spread over no fewer than
+# the given days, and over the nearby days beyond the wave's own week.
 _SMALLEST_WAVE = 8
 _WAVE_FACTOR = 5
 _SHORTEST_LIFE = 90
+_NEARBY_DAYS = (4, 21)
+
+# Two waves are concerted if their common accounts make up this share of each. It takes several such
+# waves to put an account in lockstep.
+_COMMON_SHARE = 0.5
+_SEVERAL_WAVES = 3
 
 
 def fake_rater_scores(ratings: DataFrame) -> DataFrame:
@@ -83,8 +91,14 @@ def without_fake_raters(ratings: DataFrame, score_from: float = 0.9) -> DataFram
 def _count_signs(votes: DataFrame, work: Workspace) -> DataFrame:
     cell = ["movie_id", "side", "day"]
     extremes = votes.select("user_id", *cell).dropna()
-    in_waves = balanced_join(extremes, work.save(_waves(extremes)), cell, "left_semi")
-    lockstep = in_waves.groupBy("user_id").agg(F.count("*").alias("lockstep"))
+    in_waves = balanced_join(extremes, work.save(_waves(extremes)), cell).select("user_id", "wave")
+    in_waves = work.save(in_waves)
+    lockstep = (
+        balanced_join(in_waves, work.save(_concerted(in_waves, work)), "wave", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("lockstep"))
+        .where(F.col("lockstep") >= _SEVERAL_WAVES)
+    )
 
     minute = F.when(is_dated(), F.floor(F.col("rated_at") / 60)).alias("minute")
     is_rushed = F.isnotnull("minute") & (F.col("votes") >= _RUSHED_PER_MINUTE)
@@ -103,13 +117,48 @@ def _count_signs(votes: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _waves(extremes: DataFrame) -> DataFrame:
+    """The days of each movie and side that belong to a wave, and a number for that `wave`."""
     life = Window.partitionBy("movie_id", "side")
-    three_days = F.sum("count").over(life.orderBy("day").rangeBetween(-1, 1))
+    in_time = life.orderBy("day")
+
+    def votes_within(days: int) -> Column:
+        return F.sum("count").over(in_time.rangeBetween(-days, days))
+
     days = F.greatest(F.max("day").over(life) - F.min("day").over(life), F.lit(_SHORTEST_LIFE))
-    usual = F.sum("count").over(life) / days * 3
-    is_wave = (three_days >= _SMALLEST_WAVE) & (three_days >= usual * _WAVE_FACTOR)
+    near, far = _NEARBY_DAYS
+    nearby = (votes_within(far) - votes_within(near - 1)) / (2 * (far - near + 1))
+    usual = 3 * F.greatest(F.sum("count").over(life) / days, nearby)
+    is_wave = votes_within(1) >= F.greatest(F.lit(_SMALLEST_WAVE), usual * _WAVE_FACTOR)
     daily = extremes.groupBy("movie_id", "side", "day").count()
-    return daily.withColumn("is_wave", is_wave).where("is_wave").select("movie_id", "side", "day")
+
+    continues = F.col("day") - F.lag("day").over(in_time) <= 2
+    return (
+        daily.withColumn("is_wave", is_wave)
+        .where("is_wave")
+        .withColumn("onset", F.when(~continues.eqNullSafe(True), F.col("day")))
+        .withColumn("wave", F.xxhash64("movie_id", "side", F.max("onset").over(in_time)))
+        .select("movie_id", "side", "day", "wave")
+    )
+
+
+def _concerted(in_waves: DataFrame, work: Workspace) -> DataFrame:
+    """The waves that share most of their accounts with another.
+
+    Accounts that move together have the same smallest wave. So each vote is counted towards its
+    wave's overlap with that one, and neither accounts nor waves are ever all paired up.
+    """
+    sizes = work.save(in_waves.groupBy("wave").agg(F.count("*").alias("size")))
+    sized = work.save(balanced_join(in_waves, sizes, "wave"))
+    smallest = sized.groupBy("user_id").agg(F.min(F.struct("size", "wave")).alias("smallest"))
+    return (
+        balanced_join(sized, work.save(smallest), "user_id")
+        .where(F.col("wave") != F.col("smallest.wave"))
+        .groupBy("wave", "size", "smallest")
+        .count()
+        .where(F.col("count") >= F.greatest("size", F.lit(_SMALLEST_WAVE)) * _COMMON_SHARE)
+        .select(F.explode(F.array("wave", "smallest.wave")).alias("wave"))
+        .distinct()
+    )
 
 
 def _evidence(shown: Column, votes: Column, crowd_rate: float, sign: _Sign) -> Column:

@@ -14,9 +14,13 @@ from reeltally.models.fake_raters import fake_rater_scores, without_fake_raters
 from reeltally.models.forecast import DEFAULT_CUT, forecast_reviews
 from reeltally.models.genre_inference import infer_missing_genres
 from reeltally.models.rating_prediction import predict_latest_votes
+from reeltally.models.recommender import ClusterRecommender, recommend_latest_links
 from reeltally.models.taste_segments import taste_segments
+from reeltally.operators.biases import TOLERANCE, fit_biases
+from reeltally.operators.graph import Links
+from reeltally.operators.votes import pair_totals
 from reeltally.sources.tables import MOVIES, RATINGS, read_table, read_tables
-from tests.support import assert_same_rows, frame, sql_over, tuples
+from tests.support import assert_same_rows, frame, sql_over, tuples, write_data_dir
 
 CUT = int(DEFAULT_CUT.timestamp())
 
@@ -79,6 +83,17 @@ def test_a_held_out_score_does_not_move_its_prediction(spark):
     assert predicted(0.5) == predicted(5.0) == 2.0
 
 
+def test_a_further_round_barely_moves_the_offsets(spark, tiny_dir):
+    with Links(pair_totals(read_table(spark, tiny_dir, "ratings"))) as scores:
+        biases = fit_biases(scores, movie_damping=2, user_damping=4)
+        links, movies, users = map(tuples, (scores.rows, biases.movies, biases.users))
+    users, residuals, counts = dict(users), Counter(), Counter()
+    for user, movie, count, total in links:
+        residuals[movie] += total - count * (biases.mean + users[user])
+        counts[movie] += count
+    assert np.std([residuals[m] / (counts[m] + 2) - offset for m, offset in movies]) < TOLERANCE
+
+
 def test_recommendations(spark, data):
     training, held_out = split(data.histories())
     popularity = Counter(movie for own in training.values() for movie, _ in own)
@@ -101,6 +116,42 @@ def test_recommendations(spark, data):
         assert len({row.movie_id for row in rows}) >= 2 * len(set().union(*baseline.values()))
 
 
+def test_recommendations_are_the_exact_top_of_a_model_that_weighs_every_link(spark):
+    rng = random.Random(3)
+    history = {
+        user: rng.sample(range(user % 3 * 25, user % 3 * 25 + 40), rng.randint(1, 30))
+        for user in range(60)
+    }
+    rows = [(user, movie) for user in history for movie in history[user]]
+    pairs = frame(spark, "user_id BIGINT, movie_id BIGINT", rows)
+    model = ClusterRecommender(clusters=4)
+    with Links(pairs) as graph:
+        movies = model.cluster_movies(graph).collect()
+    cluster_of = {movie: cluster for movie, cluster, _ in movies}
+    volumes = Counter(cluster_of[movie] for own in history.values() for movie in own)
+
+    expected = []
+    for user, own in history.items():
+        counts = Counter(map(cluster_of.get, own))
+        scores = {
+            movie: (counts[c] / volumes[c] + 20 / volumes.total()) / (len(own) + 20) * links
+            for movie, c, links in movies
+            if movie not in own
+        }
+        best = sorted(scores, key=lambda movie: (-scores[movie], movie))[:10]
+        expected += [(user, place, movie, scores[movie]) for place, movie in enumerate(best, 1)]
+    assert_same_rows(model.recommend(pairs, pairs.select("user_id").distinct()), expected)
+
+
+def test_a_link_older_than_ten_others_moves_a_score(spark):
+    def score_of_movie_99(oldest):
+        own = [(1, movie, 3.0, time) for time, movie in enumerate([*oldest, *range(12)])]
+        ratings = frame(spark, RATINGS, [*own, (2, 50, 3.0, 1), (2, 99, 3.0, 1)])
+        return recommend_latest_links(ratings).where("movie_id = 99").first().score
+
+    assert score_of_movie_99(oldest=[50]) > score_of_movie_99(oldest=[51])
+
+
 def test_taste_segments(spark, data):
     genres = sorted(set().union(*data.genres.values()))
     sizes, profiles = {}, {}
@@ -122,7 +173,17 @@ def test_taste_segments(spark, data):
     assert not data.has_patterns or sum(row.distance**2 for row in rows) <= 0.6 * single_segment
 
 
-def test_more_genres_than_dimensions_and_fewer_raters_than_segments(spark):
+def test_groups_that_differ_only_in_rare_genres_are_told_apart(spark):
+    genres = [movie if movie < 70 else movie // 100 + 70 for movie in range(900)]
+    movies = frame(spark, MOVIES, [(m, "", f"Genre {genre}") for m, genre in enumerate(genres)])
+    tastes = [[*range(70), *range(first, first + 30)] for first in range(100, 900, 100)]
+    ratings = frame(spark, RATINGS, [(u, m, 3.0, 1) for u in range(40) for m in tastes[u % 8]])
+    rows = taste_segments(movies, ratings).collect()
+    assert len({r.segment for r in rows}) == len({(r.user_id % 8, r.segment) for r in rows}) == 8
+    assert max(row.distance for row in rows) < 1e-9
+
+
+def test_many_genres_and_fewer_raters_than_segments(spark):
     movies = frame(spark, MOVIES, [(movie, "", f"Genre {movie}") for movie in range(200)])
     ratings = frame(spark, RATINGS, [(movie % 2, movie, None, None) for movie in range(200)] * 2)
     rows = taste_segments(movies, ratings).collect()
@@ -216,8 +277,17 @@ def test_forecast(spark, data):
     assert_same_rows(blind, [(row.movie_id, row.forecast) for row in rows])
 
 
-def test_a_ring_is_caught_and_honest_enthusiasts_are_not(spark):
-    # All accounts are made up for the test: a crowd, a ring, and one who loves everything at once.
+def test_the_forecast_looks_back_over_half_of_a_long_life(spark):
+    def forecast(days_ago):
+        rows = [(1, 1, 3.0, CUT - days * DAY) for days in [4_000, *[days_ago] * 200]]
+        return forecast_reviews(frame(spark, RATINGS, rows), backtests=0).first().forecast
+
+    assert (forecast(1_900), forecast(2_100)) == (9, 0)
+
+
+def test_a_ring_is_caught_and_honest_enthusiasts_are_not(spark, tmp_path):
+    # All accounts are made up for the test: a crowd, a ring, one who loves everything at once, and
+    # fans who each rate a few new releases just after their launch.
     rng, start = random.Random(11), 1_600_000_000
     crowd = [
         (user, movie, rng.randint(1, 10) / 2, start + rng.randrange(700 * DAY))
@@ -231,10 +301,22 @@ def test_a_ring_is_caught_and_honest_enthusiasts_are_not(spark):
     ]
     enthusiast = [(2_000, movie, 5.0, start + movie) for movie in range(20, 60)]
     odd = [(None, 1, 5.0, start), (3_000, 1, 5.0, None), (3_001, 1, None, start)]
-    ratings = frame(spark, RATINGS, crowd + ring + enthusiast + odd)
+    fans = [
+        (user, movie, 5.0, start + (movie - 100) * 30 * DAY + rng.randrange(3 * DAY))
+        for user in range(4_000, 4_400)
+        for movie in rng.sample(range(100, 110), 2 + user % 10 // 8)
+    ]
+    honest = crowd + enthusiast + odd + fans
+    ratings = frame(spark, RATINGS, honest + ring)
 
     scores = {row.user_id: row for row in fake_rater_scores(ratings).collect()}
     assert {user for user, row in scores.items() if row.fake_score >= 0.9} == {r[0] for r in ring}
     assert max(scores[user].fake_score for user in range(600)) < scores[2_000].fake_score
     assert scores[2_000].rushed_share == scores[2_000].extreme_share == 1
-    assert_same_rows(without_fake_raters(ratings), crowd + enthusiast + odd)
+    assert_same_rows(without_fake_raters(ratings), honest)
+
+    puffed = [(user, 200, 5.0, start) for user in range(1_000, 1_012)]
+    data_dir = write_data_dir(tmp_path, {"ratings": honest + ring + puffed})
+    listed = queries.top_rated_without_fakes(spark, data_dir)
+    reviews = sorted((n, movie) for movie, n in Counter(vote[1] for vote in fans).items())
+    assert tuples(listed) == [(m, place, "", 5.0, n) for place, (n, m) in enumerate(reviews, 1)]
