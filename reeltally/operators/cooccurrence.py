@@ -3,8 +3,10 @@
 This is the sparse product of the user-by-movie matrix with itself, computed row by row. A link is
 sent to its movie, the anchor, with a stripe: the list of the same user's *more popular* movies. The
 anchor's task counts those partners and lets only pairs that reach the threshold leave, so the pairs
-of a user never become rows. Three measures keep the work bounded and even without losing a pair:
+of a user never become rows. Four measures keep the work bounded and even without losing a pair:
 
+- A user's links that go to the same task travel as one bundle, with only the longest of their
+  stripes, and the others are cut from it on arrival. A task never gets a list twice.
 - Movies with too few raters, and users left with a single movie, are dropped first.
 - The most popular anchors are split over several tasks by user. They have few partners, so adding
   up their partial counts afterwards is cheap.
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.operators.list_totals import Measure, selected_totals
+from reeltally.operators.list_totals import Measure, selected_totals_in_place
 from reeltally.operators.ordering import top_per_group, with_place
 from reeltally.operators.skew import balanced_join
 from reeltally.session import shuffle_partitions, slice_count
@@ -91,7 +93,7 @@ class _PairCounter:
         activity = links.groupBy("user_id").agg(F.count("*").alias("movies"))
         busy_users = self.work.save(activity.where(F.col("movies") > self.longest_list))
         if busy_users.isEmpty():
-            parts = self._candidates(self._stripes(links.withColumn("skipped", F.lit(0))))
+            parts = self._candidates(self._bundles(links.withColumn("skipped", F.lit(0))))
         else:
             parts = self._count_with_busy_users(links, busy_users)
         totals = [measure.of_totals(name) for name, measure in self.measures.items()]
@@ -109,8 +111,8 @@ class _PairCounter:
         ordinary = balanced_join(links, busy_users, "user_id", "left_anti")
         sent = balanced_join(links, busy_users, "user_id", "left_semi")
         sent = self.work.save(sent.join(skipped, ["user_id", "anchor"], "left_anti"))
-        stripes = self._stripes(ordinary).unionByName(self._busy_stripes(sent, busy))
-        candidates = self.work.save(self._candidates(stripes))
+        bundles = self._bundles(ordinary).unionByName(self._busy_bundles(sent, busy))
+        candidates = self.work.save(self._candidates(bundles))
 
         probes = balanced_join(candidates.select("anchor", "partner").distinct(), skipped, "anchor")
         partners = busy.select("user_id", "anchor", *self.scores("rating"))
@@ -119,19 +121,57 @@ class _PairCounter:
         totals = [measure.of_rows().alias(name) for name, measure in self.measures.items()]
         return candidates.unionByName(found.groupBy("anchor", "partner").agg(*totals))
 
-    def _stripes(self, links: DataFrame) -> DataFrame:
-        """Each link with the part of its user's sorted list that comes before it."""
-        lists = self._lists(links, "user_id").where(F.size("links") > 1)
-        own = lists.select("*", F.posexplode("links").alias("earlier", "link"))
-        return self._cut(own.select("*", "link.*"))
-
-    def _busy_stripes(self, sent: DataFrame, busy: DataFrame) -> DataFrame:
+    def _bundles(self, links: DataFrame) -> DataFrame:
+        """For each user and `task`, the links that it gets and as much of the list as they need."""
+
+        def opens_bundle(index: Column) -> Column:
+            task = [F.get("links", place)["task"] for place in (index - 1, index)]
+            return ~task[0].eqNullSafe(task[1])
+
+        lists = self._lists(links, "user_id").where(F.size("partner") > 1)
+        with_partners = F.slice(F.transform("links", self._routed), 2, F.size("partner"))
+        lists = lists.withColumn("links", F.sort_array(with_partners))
+        borders = F.filter(F.sequence(F.lit(0), F.size("links")), opens_bundle)
+        bundles = lists.withColumn("borders", borders).select("*", F.posexplode_outer("borders"))
+        start, end = F.get("borders", F.col("pos") - 1), F.col("col")
+        own = F.slice("links", start + 1, end - start)
+        bundles = bundles.where("pos > 0").withColumn("own", own)
+        last = F.element_at("own", -1)
+        return bundles.select(last["task"].alias("task"), "own", *self._cut(last["earlier"]))
+
+    def _busy_bundles(self, sent: DataFrame, busy: DataFrame) -> DataFrame:
         """The same for the `sent` links of busy users, whose movies are dealt into many lists."""
         list_no = F.pmod(F.xxhash64("anchor"), F.ceil(F.col("movies") / self.longest_list))
         lists = self._lists(busy.withColumn("list_no", list_no), "user_id", "list_no").drop("links")
-        earlier = F.size(F.filter("partner", lambda partner: partner < F.col("anchor")))
-        sent = sent.repartition(shuffle_partitions(sent.sparkSession), "anchor")
-        return self._cut(balanced_join(sent, lists, "user_id").withColumn("earlier", earlier))
+        tasks = shuffle_partitions(sent.sparkSession)
+        link = self._routed(F.struct(*sent.columns), F.lit(None).cast("int"))
+        # Of this many consecutive anchors, about `longest_list` go to one task.
+        stretch = F.floor(F.col("anchor") / (tasks * self.longest_list))
+        bundles = (
+            sent.select("user_id", link["task"], stretch, link)
+            .toDF("user_id", "task", "stretch", "link")
+            .repartition(tasks, "task")
+            .groupBy("user_id", "task", "stretch")
+            .agg(F.collect_list("link").alias("own"))
+        )
+        joined = balanced_join(bundles, lists, "user_id")
+        return joined.select("task", "own", "partner", *self.scores("partner_rating"))
+
+    def _routed(self, link: Column, earlier: Column) -> Column:
+        """A link with its `task`, its `slice` of the anchor, and the count `needed` there."""
+        spark = self.work.spark
+        # The n-th most popular movie has at most an n-th of all links.
+        slices = F.ceil(slice_count(spark) / link["anchor"])
+        slice_no = F.pmod(F.xxhash64("user_id"), slices)
+        task = F.pmod(F.hash(link["anchor"], slice_no), F.lit(shuffle_partitions(spark)))
+        return F.struct(
+            task.alias("task"),
+            earlier.alias("earlier"),
+            link["anchor"].alias("anchor"),
+            slice_no.alias("slice"),
+            F.when(slices > 1, 1).otherwise(self.at_least - link["skipped"]).alias("needed"),
+            *self.scores(link["rating"].alias("rating")),
+        )
 
     def _lists(self, links: DataFrame, *keys: str) -> DataFrame:
         """Each key's `links`, most popular first, and their movies and ratings as plain arrays."""
@@ -145,24 +185,21 @@ class _PairCounter:
             *self.scores(ordered["rating"].alias("partner_rating")),
         )
 
-    def _cut(self, links: DataFrame) -> DataFrame:
+    def _cut(self, length: Column) -> list[Column]:
         arrays = ["partner", *self.scores("partner_rating")]
-        stripes = [F.slice(name, 1, F.col("earlier")).alias(name) for name in arrays]
-        own = ["user_id", "anchor", "skipped", *self.scores("rating")]
-        return links.where(F.col("earlier") > 0).select(*own, *stripes)
+        return [F.slice(name, 1, length).alias(name) for name in arrays]
 
-    def _candidates(self, stripes: DataFrame) -> DataFrame:
+    def _candidates(self, bundles: DataFrame) -> DataFrame:
         """The partial totals of those pairs that can still reach the threshold."""
-        # The n-th most popular movie has at most an n-th of all links.
-        slices = F.ceil(slice_count(stripes.sparkSession) / F.col("anchor"))
-        keys = {
-            "slice": F.pmod(F.xxhash64("user_id"), slices),
-            "needed": F.when(slices > 1, 1).otherwise(self.at_least - F.col("skipped")),
-        }
-        return selected_totals(
-            stripes.withColumns(keys).drop("user_id", "skipped"),
-            ["anchor", *keys],
+        arrived = bundles.repartitionById(shuffle_partitions(bundles.sparkSession), "task")
+        links = arrived.select("partner", *self.scores("partner_rating"), F.inline("own"))
+        more_popular = F.filter("partner", lambda partner: partner < F.col("anchor"))
+        stripes = self._cut(F.coalesce("earlier", F.size(more_popular)))
+        keys = ["anchor", "slice", "needed"]
+        return selected_totals_in_place(
+            links.select(*keys, *self.scores("rating"), *stripes),
+            keys,
             "partner",
             self.measures,
             lambda pairs: pairs.filter(pc.greater_equal(pairs["shared_users"], pairs["needed"])),
-        ).drop(*keys)
+        ).drop("slice", "needed")

@@ -70,9 +70,20 @@ def selected_totals(
 
     Nothing may be null, and as a key's lists meet in one task, hot keys must be split beforehand.
     """
-    schema = exploded_totals(lists, keys, item, measures).schema
     # Lists stand for much more work than their size, so the number of tasks must not follow it.
     by_key = lists.repartition(shuffle_partitions(lists.sparkSession), *keys)
+    return selected_totals_in_place(by_key, keys, item, measures, select)
+
+
+def selected_totals_in_place(
+    by_key: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    measures: Mapping[str, Measure],
+    select: Callable[[pa.Table], pa.Table],
+) -> DataFrame:
+    """`selected_totals` for lists that already share a partition with all others of their key."""
+    schema = exploded_totals(by_key, keys, item, measures).schema
     task = partial(_stream_totals, keys=keys, item=item, measures=measures, select=select)
     return by_key.sortWithinPartitions(*keys).mapInArrow(task, schema)
 

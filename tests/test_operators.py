@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reeltally.operators.components import connected_components
-from reeltally.operators.cooccurrence import movie_pairs
+from reeltally.operators.cooccurrence import _PairCounter, movie_pairs
 from reeltally.operators.list_totals import Measure, exploded_totals, selected_totals
 from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
 from reeltally.operators.set_similarity import similar_users
@@ -16,6 +16,7 @@ from reeltally.operators.skew import SALT, balanced_join, hot_keys, salt
 from reeltally.operators.suggestions import best_unrated
 from reeltally.operators.waves import in_waves
 from reeltally.session import sibling_session, slice_count
+from reeltally.sources.scratch import Workspace
 from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 KEYED = "key INT, value INT"
@@ -41,6 +42,17 @@ def test_salting_cuts_a_hot_key_down_to_size(spark_at_scale):
     assert largest < 1.5 * len(SKEWED) / slice_count(spark_at_scale)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_hot_null_key_is_spread_over_the_tasks(spark_at_scale, how):
+    key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
+    facts = spark_at_scale.range(3_000).select("id", key)
+    joined = balanced_join(facts, spark_at_scale.range(100).toDF("key"), "key", how)
+    rows = joined.select("key", F.spark_partition_id()).collect()
+    nulls_by_task = Counter(task for key, task in rows if key is None)
+    assert nulls_by_task.total() == 1_000
+    assert max(nulls_by_task.values()) < 700
+
+
 def test_salting_splits_exact_copies(spark):
     copies = spark.range(1_000, numPartitions=20).select(F.lit(1).alias("key"))
     sizes = salt(copies, hot_keys(copies, ["key"])).groupBy(SALT).count()
@@ -161,6 +173,15 @@ def test_movie_pairs_are_exact_however_active_the_users(spark_at_scale, at_least
     )
 
 
+def test_a_long_list_goes_to_each_task_only_once(spark_at_scale):
+    links = spark_at_scale.range(1, 501).select(F.lit(1), "id", F.lit(0))
+    with Workspace(spark_at_scale) as work:
+        counter = _PairCounter(work, 1, {}, longest_list=1_000)
+        bundles = counter._bundles(links.toDF("user_id", "anchor", "skipped")).collect()
+    assert sorted(bundle.task for bundle in bundles) == [0, 1, 2]
+    assert sorted(link.anchor for bundle in bundles for link in bundle.own) == list(range(2, 501))
+
+
 def test_a_user_who_likes_everything_costs_no_quadratic_work(spark):
     everything = spark.range(100_000).select(F.lit(-1), "id")
     two_more_fans_each = spark.range(200_000).select("id", F.floor(F.col("id") / 2))
