@@ -46,9 +46,14 @@ def with_running_totals(
     keys = keys or ["_all"]
 
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first key of a range can continue an earlier one: at most one row per range.
+    # Only the keys at the borders of a range can span several, and only its first can continue an
+    # earlier one. So both tables that are broadcast have at most one row per range.
+    key = F.struct(*keys)
+    borders = ranged.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
     carried = (
-        ranged.groupBy(*keys, "_range")
+        ranged.join(F.broadcast(borders), "_range")
+        .where((key == F.col("_first")) | (key == F.col("_last")))
+        .groupBy(*keys, "_range")
         .agg(*[F.sum(name).alias(name) for name in amounts])
         .select(
             "_range",
@@ -61,7 +66,7 @@ def with_running_totals(
 
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = F.when(F.col("_continued") == F.struct(*keys), F.col("_carry"))
+    carry = F.when(F.col("_continued") == key, F.col("_carry"))
     totals = [
         (F.zeroifnull(carry[name]) + F.zeroifnull(F.sum(name).over(so_far))).alias(name)
         for name in amounts
