@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reeltally.functions.ratings import or_zero
 from reeltally.operators.skew import balanced_join
@@ -13,7 +14,7 @@ from reeltally.sources.versions import VersionedFolder
 
 _VERDICTS = (
     "file_name STRING, skipped_lines BIGINT, good_lines BIGINT, bad_lines BIGINT, "
-    "first_bad_line BIGINT, accepted BOOLEAN"
+    "first_bad_line BIGINT, accepted BOOLEAN, file_path STRING"
 )
 
 
@@ -32,14 +33,14 @@ def ingest_ratings(spark: SparkSession, path: str, folder: str) -> DataFrame:
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per rating file, its skipped, good and bad lines, the first bad one, and the verdict.
 
-    `lines` must have `position`. They are reduced to one row per split, so finding a line number
-    never orders a file's lines.
+    `lines` must have `position` and `file_path`. They are reduced to one row per split, so finding
+    a line number never orders a file's lines.
     """
     is_data = is_data_line(RATINGS_CSV)
     is_bad = is_data & F.isnotnull("problem")
     splits = (
         checked_records(lines, RATINGS_CSV)
-        .groupBy(*SPLIT)
+        .groupBy("file_path", *SPLIT)
         .agg(
             F.count("*").alias("lines"),
             F.count_if(is_data).alias("data_lines"),
@@ -47,11 +48,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
             (F.min(F.when(is_bad, F.col("position"))) - F.min("position")).alias("bad_index"),
         )
     )
-    in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
+    in_file = Window.partitionBy("file_path").orderBy(*SPLIT)
     lines_before = F.sum("lines").over(in_file) - F.col("lines")
     return (
         splits.withColumn("bad_line_no", lines_before + F.col("bad_index") + 1)
-        .groupBy("file_name")
+        .groupBy("file_path", "file_name")
         .agg(
             (F.sum("lines") - F.sum("data_lines")).alias("skipped_lines"),
             (F.sum("data_lines") - F.sum("bad_lines")).alias("good_lines"),
@@ -59,13 +60,15 @@ def validate_files(lines: DataFrame) -> DataFrame:
             F.min("bad_line_no").alias("first_bad_line"),
         )
         .withColumn("accepted", F.col("bad_lines") == 0)
+        .select(*StructType.fromDDL(_VERDICTS).names)
     )
 
 
 class StrictRatingsTable:
     """A typed table that takes a rating file whole or not at all, and never twice.
 
-    Files are known by name. Their rows and the record of having loaded them are committed together.
+    Files are known by their full path, so two of one name in different folders are both loaded.
+    Their rows and the record of having loaded them are committed together.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -78,24 +81,24 @@ class StrictRatingsTable:
         validated again by the next run, so it can be repaired in place.
         """
         loaded = self._store.accumulated("files", _VERDICTS)
-        lines = read_lines(self._store.spark, path)
-        pending = balanced_join(with_position(lines), loaded, "file_name", "left_anti")
+        lines = read_lines(self._store.spark, path, with_path=True)
+        pending = balanced_join(with_position(lines), loaded, "file_path", "left_anti")
         verdicts = materialize(validate_files(pending))
         accepted = verdicts.where("accepted")
         if not accepted.isEmpty():
-            lines = balanced_join(lines, accepted, "file_name", "left_semi")
+            lines = balanced_join(lines, accepted, "file_path", "left_semi")
             records = checked_records(lines.where(is_data_line(RATINGS_CSV)), RATINGS_CSV)
             with self._store.commit() as version:
-                version.write("ratings", records.select("file_name", *RATING_COLUMNS))
+                version.write("ratings", records.select("file_name", *RATING_COLUMNS, "file_path"))
                 version.write("files", accepted)
         return loaded.unionByName(verdicts)
 
     def read(self) -> DataFrame:
-        """The rows of every loaded file, each with its `file_name`."""
-        return self._store.accumulated("ratings", f"file_name STRING, {RATINGS}")
+        """The rows of every loaded file, each with its `file_name` and `file_path`."""
+        return self._store.accumulated("ratings", f"file_name STRING, {RATINGS}, file_path STRING")
 
     def with_loaded_rows(self, verdicts: DataFrame) -> DataFrame:
         """Add to each verdict how many rows the table holds from that file."""
-        held = self.read().groupBy("file_name").agg(F.count("*").alias("loaded_rows"))
-        joined = verdicts.join(held, "file_name", "left")
+        held = self.read().groupBy("file_path").agg(F.count("*").alias("loaded_rows"))
+        joined = verdicts.join(held, "file_path", "left")
         return joined.select(*verdicts.columns, or_zero("loaded_rows"))

@@ -23,25 +23,30 @@ _PLAIN_FILE_NAME = """
        url_decode(replace(_metadata.file_name, '+', '%2B')),
        _metadata.file_name)
 """
+_FOLDER_OF_PIECES = "regexp_replace(_metadata.file_path, '/piece=[0-9]+/[^/]+$', '')"
 
 LINES_PER_PIECE = 500_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of a file, folder or pattern, with the columns of `SPLIT`."""
+def read_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataFrame:
+    """Every `line` of a file, folder or pattern, with the columns of `SPLIT`.
+
+    Files in different folders can share a name. `with_path` adds `file_path` to tell them apart.
+    """
     if matches_any(spark, f"{path}/file_name=*"):
         text = spark.read.schema("value STRING, file_name STRING, piece BIGINT").text(path)
-        name, piece = "coalesce(file_name, '')", "piece"
+        name, piece, location = "coalesce(file_name, '')", "piece", _FOLDER_OF_PIECES
     else:
         text = spark.read.text(path)
-        name, piece = _PLAIN_FILE_NAME, "0"
+        name, piece, location = _PLAIN_FILE_NAME, "0", "_metadata.file_path"
     return text.selectExpr(
         f"{name} AS file_name",
         f"{piece} AS piece",
         "_metadata.file_block_start AS split_start",
         "value AS line",
+        *([f"{location} AS file_path"] if with_path else []),
     )
 
 

@@ -29,7 +29,7 @@ def test_the_first_bad_line_is_found_across_splits(spark, tmp_path):
     lines = [HEADER, "", *["1,2,3.5,4"] * 70, "bad", *["1,2,3.5,4"] * 30, "worse"]
     path = write_lines(tmp_path / "long.csv", lines)
     verdicts = StrictRatingsTable(session, f"{tmp_path}/table").load(path)
-    assert tuples(verdicts) == [("long.csv", 2, 100, 2, 73, False)]
+    assert tuples(verdicts.drop("file_path")) == [("long.csv", 2, 100, 2, 73, False)]
 
 
 def test_each_file_is_loaded_whole_and_once(spark, tmp_path, stopped_before_commit, capsys):
@@ -43,8 +43,23 @@ def test_each_file_is_loaded_whole_and_once(spark, tmp_path, stopped_before_comm
 
     assert main(["strict-load", str(inbox), folder]) == 1
     assert "Line 2 of b.csv" in capsys.readouterr().err
-    assert_same_rows(table.read(), [("a.csv", 1, 1, 1.0, 1)] * 2)
+    assert_same_rows(table.read().drop("file_path"), [("a.csv", 1, 1, 1.0, 1)] * 2)
 
     write_lines(inbox / "b.csv", ["2,2,2.0,2"])
     assert main(["strict-load", str(inbox), folder]) == 0
-    assert_same_rows(table.read(), [("a.csv", 1, 1, 1.0, 1)] * 2 + [("b.csv", 2, 2, 2.0, 2)])
+    expected = [("a.csv", 1, 1, 1.0, 1)] * 2 + [("b.csv", 2, 2, 2.0, 2)]
+    assert_same_rows(table.read().drop("file_path"), expected)
+
+
+def test_files_of_one_name_in_different_folders_are_different_files(spark, tmp_path):
+    table = StrictRatingsTable(spark, f"{tmp_path}/table")
+    days = {"d1": ["1,1,1.0,1"] * 2, "d2": ["2,2,2.0,2"] * 3, "d3": ["3,3,3.0,3", "bad"]}
+    for day, lines in days.items():
+        write_lines(tmp_path / day / "ratings.csv", lines)
+    table.load(f"{tmp_path}/d1")
+    verdicts = table.with_loaded_rows(table.load(f"{tmp_path}/d*/ratings.csv")).collect()
+    assert sorted((row.file_path[-14:], row.accepted, row.loaded_rows) for row in verdicts) == [
+        ("d1/ratings.csv", True, 2),
+        ("d2/ratings.csv", True, 3),
+        ("d3/ratings.csv", False, 0),
+    ]
