@@ -27,19 +27,22 @@ from reeltally.sources.report_files import (
 _SECOND_PIECE = r'\A[^,]*+,((?:[^",]++|"[^"]*+")*+)'
 
 
-def write_legacy_popularity(movie_lines: DataFrame, rating_lines: DataFrame, folder: str) -> None:
-    """Write the count and title of each reviewed movie to one file in a new folder."""
+def write_legacy_popularity(
+    movie_lines: DataFrame, rating_lines: DataFrame, folder: str, single_file: bool = True
+) -> None:
+    """Write the count and title of each reviewed movie to a new folder, by default as one file."""
     quotes_pair_up = F.regexp_count("line", F.lit('"')) % 2 == 0
     title = F.when(quotes_pair_up, F.regexp_extract("line", _SECOND_PIECE, 1))
     totals = movie_totals(_ratings(rating_lines))
-    _write(totals, _titles(movie_lines, title), POPULARITY_REPORT, folder)
+    _write(totals, _titles(movie_lines, title), POPULARITY_REPORT, folder, single_file)
 
 
 def write_legacy_top_rated(movie_lines: DataFrame, rating_lines: DataFrame, folder: str) -> None:
     """Write the top-rated movies to one file, each labeled with all that follows its id."""
     label = F.get(split_plain(F.col("line"), limit=2), 1)
     totals = movie_totals(_ratings(rating_lines).where(F.isnotnull("rating")))
-    _write(totals.where(TOP_RATED.passed()), _titles(movie_lines, label), TOP_RATED_REPORT, folder)
+    labels = _titles(movie_lines, label)
+    _write(totals.where(TOP_RATED.passed()), labels, TOP_RATED_REPORT, folder, single_file=True)
 
 
 def report_differences(
@@ -67,9 +70,11 @@ def _titles(lines: DataFrame, raw_title: Column) -> DataFrame:
     )
 
 
-def _write(totals: DataFrame, titles: DataFrame, layout: ReportLayout, folder: str) -> None:
+def _write(
+    totals: DataFrame, titles: DataFrame, layout: ReportLayout, folder: str, single_file: bool
+) -> None:
     rows = totals.join(titles, "movie_id", "left").fillna("", ["title"]).select(*layout.columns)
     figure = layout.order[0]
     collapsed = greatest_per_key(rows, [figure, "title"], ["review_count"])
     order = [figure, utf16_order(F.col("title"))]
-    write_sorted_report(collapsed, layout, folder, single_file=True, order=order)
+    write_sorted_report(collapsed, layout, folder, single_file=single_file, order=order)

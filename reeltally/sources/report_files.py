@@ -2,20 +2,23 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import split_plain, tsv_line
-from reeltally.operators.ordering import with_place
+from reeltally.operators.skew import balanced_join
 from reeltally.sources.lines import (
-    FILE_ORDER,
+    SPLIT,
     compute_once,
     keep_leading_mark,
     opens_task,
     read_lines,
     with_position,
 )
+from reeltally.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -60,16 +63,22 @@ def write_sorted_report(
 ) -> None:
     """Write the rows in order, as files that continue each other by name or as a single file.
 
-    The sort is parallel either way. A single file has a single writer, which only lines up the
-    sorted ranges; `coalesce` is not used for that, as it may reorder them by locality.
+    A single file has a single writer, which sorts the rows itself. Otherwise the sort is parallel.
     """
     # Equal lines may stand in any order, and telling them apart lets a crowd of them span ranges.
     rows = rows.select(*layout.columns, F.spark_partition_id().alias("_origin"))
-    ordered = rows.orderBy(*(order or layout.order), "_origin")
-    if single_file:
-        numbered = ordered.withColumn("_position", F.monotonically_increasing_id())
-        ordered = numbered.repartition(1).sortWithinPartitions("_position")
-    write_report(ordered, layout, folder)
+    sort = rows.repartition(1).sortWithinPartitions if single_file else rows.orderBy
+    write_report(sort(*(order or layout.order), "_origin"), layout, folder)
+
+
+def write_title_report(rows: DataFrame, layout: ReportLayout, folder: str) -> None:
+    """Write a report by title as ordered files. Titles are sorted as they are.
+
+    Only then is a null title printed as NULL, and each tab as a space.
+    """
+    printed = F.coalesce(F.replace("title", F.lit("\t"), F.lit(" ")), F.lit("NULL"))
+    ordered = rows.select(*layout.columns).orderBy(*layout.order)
+    write_report(ordered.withColumn("title", printed), layout, folder)
 
 
 def read_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFrame:
@@ -81,9 +90,20 @@ def read_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFra
 
 
 def read_sorted_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFrame:
-    """A saved report with `place`, counting its rows from 1 through the files in name order."""
-    rows = _typed(with_position(read_lines(spark, path)), layout, *FILE_ORDER)
-    return with_place(rows, *FILE_ORDER).drop(*FILE_ORDER)
+    """A saved report with `place`, counting its rows from 1 through the files in name order.
+
+    Nothing is sorted: each split numbers its own rows, and only the splits' sizes are collected.
+    The rows are stored first, because a second scan might cut the files into other splits.
+    """
+    rows = materialize(with_position(_typed(read_lines(spark, path), layout, *SPLIT)))
+    splits = sorted(rows.groupBy(*SPLIT).agg(F.min("position"), F.count("*")).collect())
+    first_places = accumulate((split[-1] for split in splits), initial=1)
+    shifts = [place - split[-2] for place, split in zip(first_places, splits, strict=False)]
+
+    columns = {name: [split[name] for split in splits] for name in SPLIT} | {"shift": shifts}
+    schema = rows.select(*SPLIT, F.col("position").alias("shift")).schema
+    shifted = balanced_join(rows, spark.createDataFrame(pa.table(columns), schema), SPLIT)
+    return shifted.select((F.col("position") + F.col("shift")).alias("place"), *layout.columns)
 
 
 def _typed(lines: DataFrame, layout: ReportLayout, *keep: str) -> DataFrame:
