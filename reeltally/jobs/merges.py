@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import has_both_ids, has_movie, on_scale
 from reeltally.functions.times import is_dated
 from reeltally.operators.votes import PAIR
+from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.tables import MOVIE_UPDATES, RATING_COLUMNS, RATINGS
-from reeltally.sources.versions import KeyedTable, VersionedFolder
+from reeltally.sources.versions import VersionedFolder
 
 VOTE_CHANGE = (*RATING_COLUMNS, "withdrawn", "feed_id")
 
@@ -26,7 +27,25 @@ def is_usable_change() -> Column:
 def standing_votes(store: VersionedFolder) -> KeyedTable:
     """The latest change per user and movie. On a tie the history, which has no id, loses."""
     schema = f"{RATINGS}, withdrawn BOOLEAN, feed_id BIGINT"
-    return KeyedTable(store, schema, key=PAIR, precedence=["rated_at", "feed_id", "rating"])
+    return KeyedTable(store, "votes", schema, PAIR, precedence=["rated_at", "feed_id", "rating"])
+
+
+def catalog_entries(store: VersionedFolder) -> KeyedTable:
+    """The latest update per movie, or else its greatest entry of the starting catalog."""
+    precedence = ["changed_at", "update_id", "title", "genres"]
+    return KeyedTable(store, "catalog", MOVIE_UPDATES, ["movie_id"], precedence)
+
+
+def as_vote_changes(ratings: DataFrame) -> DataFrame:
+    """The rating history in the form of feed rows."""
+    return ratings.withColumns({"withdrawn": F.lit(False), "feed_id": F.lit(None).cast("bigint")})
+
+
+def as_updates(movies: DataFrame) -> DataFrame:
+    """A catalog in the form of updates that any real update beats."""
+    never = F.lit(None).cast("bigint")
+    no_update = {"update_id": never, "changed_at": never, "removed": F.lit(False)}
+    return movies.where(has_movie()).withColumns(no_update)
 
 
 class CurrentRatings:
@@ -41,8 +60,7 @@ class CurrentRatings:
 
     def load(self, ratings: DataFrame) -> None:
         """Take in the rating history."""
-        no_feed = {"withdrawn": F.lit(False), "feed_id": F.lit(None).cast("bigint")}
-        self.merge(ratings.withColumns(no_feed))
+        self.merge(as_vote_changes(ratings))
 
     def merge(self, feed: DataFrame, compact: bool = False) -> None:
         """Apply new, changed and withdrawn ratings, setting unusable rows aside.
@@ -70,17 +88,14 @@ class CurrentCatalog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._store = VersionedFolder(spark, folder)
-        precedence = ["changed_at", "update_id", "title", "genres"]
-        self._entries = KeyedTable(self._store, MOVIE_UPDATES, ["movie_id"], precedence)
+        self._entries = catalog_entries(self._store)
 
     def exists(self) -> bool:
         return self._store.newest() is not None
 
     def load(self, movies: DataFrame) -> None:
         """Take in a catalog, which any update beats. A repeated id keeps its greatest entry."""
-        never = F.lit(None).cast("bigint")
-        no_update = {"update_id": never, "changed_at": never, "removed": F.lit(False)}
-        self.merge(movies.where(has_movie()).withColumns(no_update))
+        self.merge(as_updates(movies))
 
     def merge(self, updates: DataFrame, compact: bool = False) -> None:
         """Apply additions, corrections and removals; each movie's latest decides."""

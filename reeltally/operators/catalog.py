@@ -25,7 +25,12 @@ def movie_titles(movies: DataFrame) -> DataFrame:
 
 def with_title(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add `title` to rows already aggregated by movie, '' where the catalog has none."""
-    titled = rows.join(movie_titles(movies), "movie_id", "left")
+    return with_chosen_title(rows, movie_titles(movies))
+
+
+def with_chosen_title(rows: DataFrame, titles: DataFrame) -> DataFrame:
+    """`with_title` for titles that `movie_titles` has chosen already."""
+    titled = rows.join(titles, "movie_id", "left")
     return titled.withColumn("title", F.coalesce("title", F.lit("")))
 
 

@@ -2,7 +2,7 @@
 
 Each change goes to a new numbered folder, and counts only once an empty marker file is added after
 the data. A job that stops halfway therefore leaves the previous version readable and can simply be
-run again. Nothing is renamed, overwritten or deleted. A folder has one writer at a time.
+run again. Nothing is renamed or overwritten. A folder has one writer at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reeltally.operators.ordering import greatest_per_key
 from reeltally.sources import filesystem
 from reeltally.sources.scratch import write_parquet
 
@@ -36,30 +35,47 @@ class Version:
 
 
 class VersionedFolder:
-    """A folder of versions."""
+    """Versions numbered from 0 without gaps, each attempt at one in `<number>/<attempt>/`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
 
-    def newest_first(self) -> Iterator[Version]:
-        """The committed versions."""
-        for name in reversed(filesystem.child_names(self.spark, self.path)):
-            number, folder = name.partition("_")[0], f"{self.path}/{name}"
-            if number.isdecimal() and filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-                yield Version(int(number), folder)
+    def version(self, number: int) -> Version | None:
+        """The version with this number, if it has been committed."""
+        for attempt in filesystem.child_names(self.spark, self._attempts(number)):
+            version = Version(number, f"{self._attempts(number)}/{attempt}")
+            if filesystem.exists(self.spark, version.path(_MARKER)):
+                return version
+        return None
 
     def newest(self) -> Version | None:
-        """The latest committed version, if there is any."""
-        return next(self.newest_first(), None)
+        """The latest committed version, found in logarithmically many probes, without a listing."""
+        newest, step = self.version(0), 1
+        while newest and step:
+            later = self.version(newest.number + step)
+            newest, step = (later, 2 * step) if later else (newest, step // 2)
+        return newest
+
+    def newest_first(self) -> Iterator[Version]:
+        """The committed versions."""
+        version = self.newest()
+        while version:
+            yield version
+            version = self.version(version.number - 1)
 
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[Version]:
-        """Open a version, by default the next. It is committed if the block ends without error."""
-        if number is None:
-            newest = self.newest()
-            number = newest.number + 1 if newest else 0
-        version = Version(number, f"{self.path}/{filesystem.unique_name(f'{number:010d}')}")
+        """Open the next version, which is committed if the block ends without error.
+
+        If a `number` is given, it is checked to be the next.
+        """
+        newest = self.newest()
+        following = newest.number + 1 if newest else 0
+        if number not in (None, following):
+            raise RuntimeError(f"The next version in {self.path} is {following}, not {number}")
+        attempt = filesystem.unique_name("attempt")
+        version = Version(following, f"{self._attempts(following)}/{attempt}")
         yield version
         filesystem.create_marker(self.spark, version.path(_MARKER))
 
@@ -79,49 +95,5 @@ class VersionedFolder:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return self.spark.range(0).select(*nulls).limit(0)
 
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, of which the greatest by `precedence` stands.
-
-    An upsert stores only the rows it brings, so its cost follows the size of the change and not of
-    the table. Readers resolve those against the last whole copy, and after `most_pending` upserts
-    the next one writes a new whole copy.
-    """
-
-    folder: VersionedFolder
-    schema: str
-    key: Sequence[str]
-    precedence: Sequence[str]
-    most_pending: int = 8
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The standing rows: all of them, or those with a key in `keys`."""
-        paths = self._live_paths()
-        rows = self.folder.read(paths, self.schema)
-        if keys is not None:
-            rows = rows.join(keys, list(self.key), "left_semi")
-        return self.resolve(rows) if len(paths) > 1 else rows
-
-    def resolve(self, rows: DataFrame) -> DataFrame:
-        """The row that stands for each key among `rows`."""
-        return greatest_per_key(rows, self.key, self.precedence)
-
-    def upsert(self, version: Version, rows: DataFrame, compact: bool = False) -> None:
-        """Offer at most one row per key as part of a version. `compact` forces a whole copy."""
-        paths = self._live_paths()
-        if not paths:
-            version.write("whole", rows)
-        elif compact or len(paths) > self.most_pending:
-            stored = self.folder.read(paths, self.schema)
-            version.write("whole", self.resolve(stored.unionByName(rows)))
-        else:
-            version.write("changes", rows)
-
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in self.folder.newest_first():
-            if filesystem.exists(self.folder.spark, version.path("whole")):
-                return [*paths, version.path("whole")]
-            paths.append(version.path("changes"))
-        return paths
+    def _attempts(self, number: int) -> str:
+        return f"{self.path}/{number:010d}"

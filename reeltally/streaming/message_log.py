@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.sources.scratch import Workspace
 from reeltally.sources.tables import RATING_COLUMNS, RATINGS
 from reeltally.sources.versions import Version
 from reeltally.streaming.base import FeedJob
@@ -15,23 +16,37 @@ class MessageLog(FeedJob):
     """Appends new messages and drops those sent again, however much later.
 
     `dropDuplicates` would keep an arbitrary one of the copies in a batch, and the log wants the
-    first received. So messages are aggregated instead, and one is new while it has been seen in a
-    single batch. Spark's state remembers every message, so the log itself is never read.
+    first received. So messages are aggregated instead, and one is new if its first delivery comes
+    after the last one logged. Spark's state remembers every message, so the log itself is read only
+    when the files of one delivery fall into different batches.
     """
 
     output_mode = "update"
 
     def stream(self) -> DataFrame:
-        # In a stream this is the batch's own time, which stays the same if the batch is repeated.
-        stamped = self.feed().withColumn("batch_time", F.current_timestamp())
-        messages = stamped.groupBy(*_MESSAGE).agg(
-            F.min("received_at").alias("first_received_at"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        return (
+            self.feed()
+            .groupBy(*_MESSAGE)
+            .agg(
+                F.min("received_at").alias("first_received_at"),
+                F.min("delivery_no").alias("first_delivery"),
+                F.max("delivery_no").alias("last_delivery"),
+            )
         )
-        return messages.where("is_new").drop("is_new")
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        version.write("log", batch)
+        progress = self.store.current("progress", "last_delivery INT")
+        logged = F.lit(progress.agg(F.max("last_delivery")).first()[0])
+        with Workspace(self.spark) as work:
+            seen = work.save(batch)
+            if seen.where(F.col("last_delivery") <= logged).isEmpty():
+                new = seen.where(logged.isNull() | (F.col("first_delivery") > logged))
+            else:
+                known = self.result().select(F.struct(*_MESSAGE).alias("known"))
+                new = seen.join(known, F.struct(*_MESSAGE) == F.col("known"), "left_anti")
+            version.write("log", new.select(*_MESSAGE, "first_received_at"))
+            deliveries = progress.union(seen.select("last_delivery"))
+            version.write("progress", deliveries.agg(F.max("last_delivery").alias("last_delivery")))
 
     def result(self) -> DataFrame:
         return self.store.accumulated("log", _LOG)

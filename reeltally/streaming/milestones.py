@@ -7,6 +7,7 @@ from reeltally.functions.ratings import mean_rating
 from reeltally.operators.ordering import with_running_totals
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.totals import TOTALS, TOTALS_SCHEMA, pooled, tallied
+from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.scratch import Workspace
 from reeltally.sources.versions import Version
 from reeltally.streaming.base import FeedJob
@@ -27,10 +28,13 @@ class ReviewMilestones(FeedJob):
         return self.reviews().select("movie_id", "received_at", "feed_id", "rating")
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        before = self.store.current("totals", _TOTALS)
-        combined = before.unionByName(batch.groupBy("movie_id").agg(*tallied()))
-        after = version.write("totals", combined.groupBy("movie_id").agg(*pooled()))
+        # Counts only grow, so the greatest is the latest.
+        totals = KeyedTable(self.store, "totals", _TOTALS, ["movie_id"], ["review_count"])
         with Workspace(self.spark) as work:
+            added = work.save(batch.groupBy("movie_id").agg(*tallied()))
+            before = work.save(totals.read(keys=added))
+            after = before.unionByName(added).groupBy("movie_id").agg(*pooled())
+            totals.upsert(version, after)
             reviews = balanced_join(batch, work.save(_about_to_pass(before, after)), "movie_id")
             version.write("alerts", _alerts(reviews, work))
 

@@ -9,9 +9,10 @@ from reeltally.functions.times import MOST_EARLY, is_timely, utc_day
 from reeltally.operators.totals import TOTALS, TOTALS_SCHEMA, tallied
 from reeltally.operators.waves import in_waves
 from reeltally.sources.csv_records import RATINGS_CSV, required_fields
+from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.lines import restore_files
 from reeltally.sources.tables import RATING_FEED
-from reeltally.sources.versions import KeyedTable, Version
+from reeltally.sources.versions import Version
 from reeltally.streaming.base import LATENESS, FeedJob, StreamJob
 
 
@@ -44,7 +45,7 @@ class CsvPopularity(StreamJob):
     def _counts(self) -> KeyedTable:
         # Counts only grow, so the greatest is the latest.
         schema = "movie_id BIGINT, review_count BIGINT"
-        return KeyedTable(self.store, schema, key=["movie_id"], precedence=["review_count"])
+        return KeyedTable(self.store, "counts", schema, ["movie_id"], precedence=["review_count"])
 
 
 class SlidingPopularity(FeedJob):
@@ -89,4 +90,5 @@ class SlidingPopularity(FeedJob):
 
     def _windows(self) -> KeyedTable:
         schema = f"window_start DATE, movie_id BIGINT, {TOTALS_SCHEMA}"
-        return KeyedTable(self.store, schema, ["window_start", "movie_id"], ["review_count"])
+        key = ["window_start", "movie_id"]
+        return KeyedTable(self.store, "windows", schema, key, precedence=["review_count"])

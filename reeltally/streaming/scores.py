@@ -4,19 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import TOP_RATED, Thresholds, mean_rating
-from reeltally.jobs.merges import VOTE_CHANGE, is_usable_change, standing_votes
-from reeltally.operators.catalog import with_title
+from reeltally.jobs.vote_scores import VoteScores
+from reeltally.operators.catalog import movie_titles, with_chosen_title
 from reeltally.operators.totals import movie_totals
-from reeltally.sources.scratch import Workspace
+from reeltally.sources.scratch import materialize
 from reeltally.sources.versions import Version
 from reeltally.streaming.base import FeedJob
 
 _TOP_RATED = "movie_id BIGINT, title STRING, avg_rating DOUBLE, review_count BIGINT"
 
-# Scores are summed as decimals, so that taking one back leaves no rounding behind.
-_EXACT = "DECIMAL(38, 17)"
-_SCORES = f"movie_id BIGINT, vote_count BIGINT, vote_sum {_EXACT}, withdrawn_count BIGINT"
-
 
 class LiveTopRated(FeedJob):
     """The top-rated list, published whole after each batch so that movies can drop out again."""
@@ -32,14 +28,14 @@ class LiveTopRated(FeedJob):
         thresholds: Thresholds = TOP_RATED,
     ) -> None:
         super().__init__(spark, inbox, folder)
-        self.movies = movies
+        self.titles = materialize(movie_titles(movies))
         self.thresholds = thresholds
 
     def stream(self) -> DataFrame:
         return movie_totals(self.reviews()).where(self.thresholds.passed())
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        titled = with_title(batch, self.movies)
+        titled = with_chosen_title(batch, self.titles)
         version.write("top_rated", titled.select("movie_id", "title", "avg_rating", "review_count"))
 
     def result(self) -> DataFrame:
@@ -49,39 +45,17 @@ class LiveTopRated(FeedJob):
 class LiveMovieScores(FeedJob):
     """Each movie's count and average of standing votes, as users change and withdraw them.
 
-    A batch looks up only the votes that it touches, takes them out of the stored scores and puts in
-    those that stand afterwards. Changes may arrive in any order.
+    A batch reads only the buckets of the votes and movies that it touches, and stores only what it
+    changes. Changes may arrive in any order.
     """
 
     def stream(self) -> DataFrame:
-        return self.feed().where(is_usable_change()).select(*VOTE_CHANGE)
+        return self.feed()
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:
-        votes = standing_votes(self.store)
-        with Workspace(self.spark) as work:
-            offered = work.save(votes.resolve(batch))
-            before = work.save(votes.read(keys=offered))
-            after = votes.resolve(before.unionByName(offered))
-            scores = (
-                self.store.current("scores", _SCORES)
-                .unionByName(_contributions(after, sign=1))
-                .unionByName(_contributions(before, sign=-1))
-            )
-            sums = [F.sum(name).alias(name) for name in scores.columns[1:]]
-            version.write("scores", scores.groupBy("movie_id").agg(*sums))
-            votes.upsert(version, offered)
+        VoteScores(self.store).apply(version, batch)
 
     def result(self) -> DataFrame:
         average = mean_rating(F.col("vote_sum").cast("double"), "vote_count")
-        scores = self.store.current("scores", _SCORES)
+        scores = VoteScores(self.store).read()
         return scores.select("movie_id", "vote_count", average, "withdrawn_count")
-
-
-def _contributions(votes: DataFrame, sign: int) -> DataFrame:
-    withdrawn = F.col("withdrawn")
-    return votes.select(
-        "movie_id",
-        F.when(withdrawn, 0).otherwise(sign).alias("vote_count"),
-        F.when(withdrawn, 0).otherwise(F.col("rating") * sign).cast(_EXACT).alias("vote_sum"),
-        F.when(withdrawn, sign).otherwise(0).alias("withdrawn_count"),
-    )

@@ -1,5 +1,7 @@
 """Stored tables stay right through reordered, repeated and stopped runs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,10 +9,19 @@ from reeltally.jobs.extracts import store_votes, write_sample
 from reeltally.jobs.history import MonthlyHistory
 from reeltally.jobs.incremental import MovieStats
 from reeltally.jobs.merges import CurrentCatalog, CurrentRatings
+from reeltally.sources import filesystem
+from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.tables import MOVIE_UPDATES, MOVIES, RATING_FEED, RATINGS, read_tables
-from reeltally.sources.versions import KeyedTable, VersionedFolder
+from reeltally.sources.versions import VersionedFolder
 from reeltally.sql import definition
-from tests.support import assert_matches_sql, assert_same_rows, frame, part_files, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    part_files,
+    tuples,
+    write_lines,
+)
 
 DECEMBER, JANUARY = 1_702_000_000, 1_705_000_000
 
@@ -22,15 +33,48 @@ def feed(spark, *rows, delivery=1):
     return frame(spark, RATING_FEED, received)
 
 
+def files_of(table, keys=None):
+    return set(table.read(keys).inputFiles())
+
+
 def test_a_keyed_table_compacts_itself_without_changing_its_rows(spark, tmp_path):
     store = VersionedFolder(spark, str(tmp_path))
-    table = KeyedTable(store, "key INT, value INT", ["key"], ["value"], most_pending=2)
+    table = KeyedTable(store, "t", "key INT, value INT", ["key"], ["value"], most_pending=2)
     assert table.read().isEmpty()
     for value in range(5):
         with store.commit() as version:
             table.upsert(version, frame(spark, table.schema, [(value % 3, value)]))
     assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 2)])
-    assert [path.name[0] for path in sorted(tmp_path.glob("*/[cw]*"))] == list("wccwc")
+    layers = {re.search(r"(\d)/attempt_\w+/t/(\w+)", file).groups() for file in files_of(table)}
+    assert layers == {("3", "merged_0_1"), ("4", "changes")}
+
+
+def test_a_small_change_neither_reads_nor_rewrites_a_large_table(spark, tmp_path):
+    store, schema = VersionedFolder(spark, str(tmp_path)), "key BIGINT, value BIGINT"
+    table = KeyedTable(store, "t", schema, ["key"], ["value"], most_pending=1, bucket_bytes=20_000)
+    with store.commit() as version:
+        table.upsert(version, spark.range(20_000).select("id", "id").toDF("key", "value"))
+    large = files_of(table)
+    for value in (6, 8, 9):
+        with store.commit() as version:
+            table.upsert(version, frame(spark, schema, [(7, value)]))
+
+    wanted = frame(spark, "key BIGINT", [(7,), (19_999,)])
+    assert_same_rows(table.read(wanted), [(7, 9), (19_999, 19_999)])
+    assert len(large) >= 8 and len(large & files_of(table, wanted)) <= 2
+    assert large < files_of(table) and table.read().count() == 20_000
+
+
+def test_the_newest_version_is_found_without_listing_them_all(spark, tmp_path, monkeypatch):
+    for number in range(700):
+        write_lines(tmp_path / f"{number:010d}" / "attempt" / "_COMMITTED", [])
+    write_lines(tmp_path / f"{700:010d}" / "stopped_attempt" / "rows", [])
+    listed, child_names = [], filesystem.child_names
+    monkeypatch.setattr(
+        filesystem, "child_names", lambda _, path: listed.append(path) or child_names(spark, path)
+    )
+    assert VersionedFolder(spark, str(tmp_path)).newest().number == 699
+    assert len(listed) < 40 and str(tmp_path) not in listed
 
 
 def test_storing_votes_again_replaces_them(spark, tmp_path):
