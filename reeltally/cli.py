@@ -15,12 +15,14 @@ from reeltally.session import build_session
 # What each parameter of the commands means.
 _HELP = {
     "archived": "the saved report to compare against",
+    "as_text": "write ordered tab-separated files; a null title prints as NULL, a tab as a space",
     "average_above": "a top-rated movie averages more than this (default: %(default)s)",
-    "catalog": "the movies table, as Parquet; needed by the top_rated stream",
+    "catalog": "the movies table, as Parquet; of the stream kinds, only top_rated needs it",
     "count_above": "a top-rated movie has more reviews than this (default: %(default)s)",
     "current": "the saved report to check",
     "data_dir": "the folder of Parquet tables: movies.parquet, ratings.parquet and so on",
     "database": "a database of the session's catalog",
+    "edition": "its number, from 1; an edition that is published already is left alone",
     "folder": "where the job keeps its tables and progress from run to run",
     "inbox": "the folder where files land: rating CSV for counts, else feed Parquet",
     "interval": "keep watching, with a batch this often, such as '5 minutes'",
@@ -28,6 +30,7 @@ _HELP = {
     "large": "use the large tables",
     "location": "the folder of a new database",
     "many_files": "write ordered files in parallel instead of one file",
+    "min_files": "write at least this many files (default: %(default)s)",
     "movies": "movie CSV files: a file, folder or pattern",
     "movies_large": "the movie CSV files of the large data set",
     "name": "a name that `reeltally list` shows",
@@ -35,10 +38,13 @@ _HELP = {
     "ratings": "rating CSV files: a file, folder or pattern",
     "ratings_large": "the rating CSV files of the large data set",
     "report": "which of the two reports",
+    "requests": "a Parquet table with the user_id of everyone to erase",
+    "rows_per_file": "put at most this many rows in a file (default: %(default)s)",
     "seed": "the same seed chooses the same raters (default: %(default)s)",
     "share": "the share of raters to keep (default: %(default)s)",
     "strict": "fail on an unusable line instead of setting it aside",
     "unsorted": "a new folder for the lines before sorting",
+    "updates_inbox": "the folder where catalog updates land as Parquet files",
 }
 
 

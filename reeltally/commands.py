@@ -6,24 +6,31 @@ from pyspark.sql import SparkSession
 
 from reeltally.functions.ratings import TOP_RATED, Thresholds
 from reeltally.jobs import extracts, ingest, legacy_reports
+from reeltally.jobs.compaction import MIN_FILES, ROWS_PER_FILE, CompactedRatings
 from reeltally.jobs.csv_reports import CsvReportJob
+from reeltally.jobs.editions import ReportEditions
+from reeltally.jobs.erasure import RaterRecords
 from reeltally.jobs.history import MonthlyHistory
 from reeltally.jobs.incremental import MovieStats
 from reeltally.jobs.merges import CurrentCatalog, CurrentRatings
 from reeltally.jobs.resumable_reports import REPORTS, ResumableReports
+from reeltally.jobs.title_reports import TitleReports
 from reeltally.jobs.warehouse_load import LARGE_SET, SMALL_SET, load_warehouse, table_figures
 from reeltally.plans import reports
 from reeltally.queries import named_queries
 from reeltally.sources.csv_records import MOVIES_CSV, write_csv
 from reeltally.sources.filesystem import refuse_existing
 from reeltally.sources.lines import read_lines
+from reeltally.sources.report_files import write_title_report
 from reeltally.sources.tables import MOVIES, read_table, read_tables
 from reeltally.sources.warehouse import Warehouse
+from reeltally.streaming.base import StreamJob
 from reeltally.streaming.message_log import MessageLog
 from reeltally.streaming.milestones import ReviewMilestones
 from reeltally.streaming.popularity import CsvPopularity, SlidingPopularity
 from reeltally.streaming.scores import LiveMovieScores, LiveTopRated
 from reeltally.streaming.sessions import RatingSessions
+from reeltally.streaming.unlisted import UnlistedHold
 
 Report = Literal["popularity", "top_rated"]
 Stream = Literal["counts", "top_rated", "windows", "log", "scores", "sessions", "milestones"]
@@ -108,6 +115,31 @@ def publish_reports(
         print(job.report_path(layout))
 
 
+def title_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    *,
+    count_above: int = TOP_RATED.count_above,
+    average_above: float = TOP_RATED.average_above,
+) -> None:
+    """Save both reports of a data folder by title and by movie id, and show where titles merged."""
+    movies, ratings = read_tables(spark, data_dir, "movies", "ratings")
+    job = TitleReports(spark, output)
+    job.save(movies, ratings, Thresholds(count_above, average_above))
+    job.compare().where("id_lines != 1").orderBy("report", "place").show()
+
+
+def refresh_reports(spark: SparkSession, data_dir: str, folder: str, edition: int) -> None:
+    """Publish the next edition of both reports by title, from new votes and catalog updates."""
+    editions = ReportEditions(spark, folder)
+    if not editions.exists():
+        editions.start(*read_tables(spark, data_dir, "movies", "ratings"))
+    editions.publish(edition, *read_tables(spark, data_dir, "rating_feed", "movie_updates"))
+    for report in _LAYOUTS:
+        print(editions.report_path(edition, report))
+
+
 def warehouse_load(
     spark: SparkSession,
     database: str,
@@ -130,17 +162,21 @@ def warehouse_report(
     output: str,
     *,
     large: bool = False,
+    as_text: bool = False,
     count_above: int = TOP_RATED.count_above,
     average_above: float = TOP_RATED.average_above,
 ) -> None:
-    """Write a report by title from the tables of a database, as Parquet."""
+    """Write a report by title from the tables of a database, as Parquet or as text."""
     refuse_existing(spark, output)
     movies, reviews = map(Warehouse(spark, database).read, LARGE_SET if large else SMALL_SET)
     if report == "popularity":
         rows = reports.popularity_by_title(movies, reviews)
     else:
         rows = reports.top_rated_by_title(movies, reviews, Thresholds(count_above, average_above))
-    rows.write.parquet(output)
+    if as_text:
+        write_title_report(rows, _LAYOUTS[report], output)
+    else:
+        rows.write.parquet(output)
 
 
 def ingest_ratings(spark: SparkSession, ratings: str, output: str) -> None:
@@ -151,8 +187,9 @@ def ingest_ratings(spark: SparkSession, ratings: str, output: str) -> None:
 def strict_load(spark: SparkSession, ratings: str, folder: str) -> None:
     """Load each new rating file whole or not at all, and fail if any is refused."""
     verdicts = ingest.StrictRatingsTable(spark, folder).load(ratings)
-    if refused := verdicts.where("NOT accepted").orderBy("file_name").first():
-        raise ValueError(f"Line {refused.first_bad_line} of {refused.file_name} is malformed")
+    if refused := verdicts.where("NOT accepted").orderBy("file_path").first():
+        line = f"Line {refused.first_bad_line} of {refused.file_name}"
+        raise ValueError(f"{line} is malformed: {refused.file_path}")
 
 
 def export_movies(spark: SparkSession, data_dir: str, output: str) -> None:
@@ -199,6 +236,32 @@ def backfill(spark: SparkSession, data_dir: str, folder: str) -> None:
     history.backfill(read_table(spark, data_dir, "rating_feed"))
 
 
+def compact_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    *,
+    min_files: int = MIN_FILES,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Add new deliveries to the stored ratings, and rewrite them as even files ordered by movie."""
+    table = CompactedRatings(spark, folder)
+    if not table.exists():
+        table.start(read_table(spark, data_dir, "ratings"))
+    table.add(read_table(spark, data_dir, "rating_feed"))
+    table.compact(min_files, rows_per_file)
+
+
+def erase_raters(spark: SparkSession, data_dir: str, folder: str, requests: str) -> None:
+    """Erase users from the stored ratings and feed, and fail while older copies are left."""
+    records = RaterRecords(spark, folder)
+    if not records.exists():
+        records.start(*read_tables(spark, data_dir, "ratings", "rating_feed"))
+    records.erase(spark.read.parquet(requests))
+    if stale := records.stale_copies():
+        raise RuntimeError("Remove these copies from earlier runs to finish:\n" + "\n".join(stale))
+
+
 def stream(
     spark: SparkSession,
     kind: Stream,
@@ -215,10 +278,21 @@ def stream(
         job = LiveTopRated(spark, inbox, folder, spark.read.schema(MOVIES).parquet(catalog))
     else:
         raise ValueError("The top-rated stream needs a catalog for its titles")
-    if interval:
-        job.watch(interval)
-    else:
-        job.catch_up()
+    _run_stream(job, interval)
+
+
+def hold_unlisted(
+    spark: SparkSession,
+    inbox: str,
+    updates_inbox: str,
+    catalog: str,
+    folder: str,
+    *,
+    interval: str | None = None,
+) -> None:
+    """Pass on incoming ratings, holding those of unlisted movies until an update lists them."""
+    movies = spark.read.schema(MOVIES).parquet(catalog)
+    _run_stream(UnlistedHold(spark, inbox, folder, updates_inbox, movies), interval)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
@@ -230,12 +304,21 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> None:
     queries[name](spark, data_dir).write.parquet(output)
 
 
+def _run_stream(job: StreamJob, interval: str | None) -> None:
+    if interval:
+        job.watch(interval)
+    else:
+        job.catch_up()
+
+
 COMMANDS = (
     popularity_report,
     top_rated_report,
     legacy_report,
     diff_reports,
     publish_reports,
+    title_reports,
+    refresh_reports,
     warehouse_load,
     warehouse_report,
     ingest_ratings,
@@ -246,6 +329,9 @@ COMMANDS = (
     merge_catalog,
     update_totals,
     backfill,
+    compact_ratings,
+    erase_raters,
     stream,
+    hold_unlisted,
     query,
 )

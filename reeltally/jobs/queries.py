@@ -4,15 +4,22 @@ Archived CSV lines are first restored to files. Output goes to scratch space, an
 is read back from it.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import TOP_RATED
 from reeltally.jobs import extracts, legacy_reports
+from reeltally.jobs.compaction import CompactedRatings
 from reeltally.jobs.csv_reports import CsvReportJob
+from reeltally.jobs.editions import ReportEditions
+from reeltally.jobs.erasure import RaterRecords, departed_users, erasure_effects
 from reeltally.jobs.history import MonthlyHistory
 from reeltally.jobs.ingest import StrictRatingsTable, ingest_ratings
 from reeltally.jobs.merges import CurrentCatalog, CurrentRatings, catalog_outcomes
 from reeltally.jobs.resumable_reports import ResumableReports
+from reeltally.jobs.title_reports import TitleReports
 from reeltally.jobs.warehouse_load import SMALL_SET, load_tables, load_warehouse, table_figures
 from reeltally.operators.catalog import with_printable_title
 from reeltally.operators.totals import movie_totals
@@ -41,6 +48,8 @@ from reeltally.sources.scratch import scratch_folder
 from reeltally.sources.tables import read_table, read_tables
 from reeltally.sources.warehouse import REVIEWS_TABLE, CsvTable, Warehouse
 
+FIRST_EDITION_UNTIL = datetime(2024, 1, 15, tzinfo=UTC)
+
 
 def popularity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity report, made from raw CSV files, as its one sorted file holds it."""
@@ -75,11 +84,12 @@ def legacy_top_rated_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_report_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that readers of the popularity report lose and gain by leaving its old form."""
-    archived, job = _new_path(spark, "legacy_popularity"), _report_job(spark, data_dir)
+    archived = _new_path(spark, "legacy_popularity")
+    job = _report_job(spark, data_dir, single_file=False)
     lines = read_lines(spark, job.movies_path), read_lines(spark, job.ratings_path)
     side_by_side(
         spark,
-        lambda: legacy_reports.write_legacy_popularity(*lines, archived),
+        lambda: legacy_reports.write_legacy_popularity(*lines, archived, single_file=False),
         lambda: job.popularity(spark),
     )
     return legacy_reports.report_differences(spark, POPULARITY_REPORT, archived, job.sorted_path)
@@ -98,6 +108,26 @@ def resumable_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.read()
 
 
+def title_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved reports by title, each line with how many lines by movie id have its title."""
+    job = TitleReports(spark, _new_path(spark, "title_reports"))
+    job.save(*read_tables(spark, data_dir, "movies", "ratings"))
+    return job.compare()
+
+
+def refresh_reports_job(
+    spark: SparkSession, data_dir: str, until: datetime = FIRST_EDITION_UNTIL
+) -> DataFrame:
+    """Two editions of the reports by title: with the changes up to a time, and with all."""
+    editions = ReportEditions(spark, scratch_folder(spark, "editions"))
+    editions.start(*read_tables(spark, data_dir, "movies", "ratings"))
+    feed, updates = read_tables(spark, data_dir, "rating_feed", "movie_updates")
+    received, changed = (F.col(time) < until.timestamp() for time in ("received_at", "changed_at"))
+    editions.publish(1, feed.where(received), updates.where(changed))
+    editions.publish(2, feed.where(~received), updates.where(~changed))
+    return editions.read(1, 2)
+
+
 def write_unsorted_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the large data set's top-rated report, written in no order."""
     folder = _new_path(spark, "unsorted")
@@ -168,7 +198,7 @@ def strict_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _restored(spark, data_dir, "rating_lines")
     table = StrictRatingsTable(spark, scratch_folder(spark, "strict_ratings"))
     table.load(files)
-    return table.with_loaded_rows(table.load(files))
+    return table.with_loaded_rows(table.load(files)).drop("file_path")
 
 
 def export_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,6 +257,26 @@ def late_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.month_figures()
 
 
+def erase_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each movie loses when the users whose last message is a withdrawal are erased."""
+    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
+    records = RaterRecords(spark, scratch_folder(spark, "rater_records"))
+    records.start(ratings, feed)
+    before = records.totals()
+    records.erase(departed_users(feed))
+    return erasure_effects(before, records.totals())
+
+
+def compact_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history and all deliveries after compaction, each row with the file that holds it."""
+    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
+    table = CompactedRatings(spark, scratch_folder(spark, "compacted_ratings"))
+    table.start(ratings)
+    table.add(feed)
+    table.compact()
+    return table.compacted()
+
+
 def _new_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_folder(spark, 'job')}/{name}"
 
@@ -247,9 +297,9 @@ def _exported(spark: SparkSession, data_dir: str, table: str, layout: CsvLayout)
     return write_csv(read_table(spark, data_dir, table), layout, _new_path(spark, table))
 
 
-def _report_job(spark: SparkSession, data_dir: str) -> CsvReportJob:
+def _report_job(spark: SparkSession, data_dir: str, single_file: bool = True) -> CsvReportJob:
     inputs, folder = _small_set_files(spark, data_dir), scratch_folder(spark, "report")
-    return CsvReportJob(*inputs, f"{folder}/unsorted", f"{folder}/sorted")
+    return CsvReportJob(*inputs, f"{folder}/unsorted", f"{folder}/sorted", single_file=single_file)
 
 
 def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,28 @@
 """Comparing two results as bags of rows."""
 
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class VerificationError(RuntimeError):
+    """A rewritten table does not hold the rows that it should."""
+
+
+class Fingerprint(NamedTuple):
+    rows: int
+    checksum: Decimal | None
+
+
+def fingerprint(rows: DataFrame) -> Fingerprint:
+    """Equal for the same rows, equally often, in any order. It takes a scan but no shuffle."""
+    # Hashing skips nulls, so the places of the nulls are hashed too.
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return Fingerprint(*rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38)"))).first())
+
+
 def bag_difference(left: DataFrame, right: DataFrame, sides: tuple[str, str]) -> DataFrame:
     """The rows that one result holds more often than the other, with null equal to null.
 

@@ -15,6 +15,7 @@ from reeltally.plans import (
     raters,
     reports,
     scores,
+    sequences,
     trends,
 )
 from reeltally.sources.scratch import scratch_folder, write_parquet
@@ -200,6 +201,11 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.similar_movies(read_table(spark, data_dir, "ratings"))
 
 
+def rated_next_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which movie people rate straight after which, and how often the other way round."""
+    return sequences.rated_next_movies(read_table(spark, data_dir, "ratings"))
+
+
 def movie_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike their common raters score two movies."""
     return affinity.movie_score_correlation(read_table(spark, data_dir, "ratings"))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reeltally.sources.scratch import scratch_folder
-from reeltally.sources.tables import read_table
+from reeltally.sources.tables import read_table, read_tables
 from reeltally.streaming.message_log import MessageLog
 from reeltally.streaming.milestones import ReviewMilestones
 from reeltally.streaming.popularity import CsvPopularity, SlidingPopularity
 from reeltally.streaming.scores import LiveMovieScores, LiveTopRated
 from reeltally.streaming.sessions import RatingSessions
+from reeltally.streaming.unlisted import UnlistedHold
 
 
 def stream_csv_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +49,13 @@ def stream_review_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return ReviewMilestones(spark, *_folders(spark)).replay(_feed(spark, data_dir))
 
 
+def stream_hold_unlisted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed rows that were held for an unlisted movie, and when the catalog released them."""
+    movies, updates = read_tables(spark, data_dir, "movies", "movie_updates")
+    job = UnlistedHold(spark, *_folders(spark), scratch_folder(spark, "updates"), movies)
+    return job.replay(_feed(spark, data_dir), updates)
+
+
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_feed")
 

@@ -3,15 +3,17 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reeltally.cli import main
 from reeltally.functions.times import DAY
 from reeltally.sources import filesystem
-from reeltally.sources.tables import MOVIES, RATING_FEED, read_table
+from reeltally.sources.tables import MOVIE_UPDATES, MOVIES, RATING_FEED, read_table
 from reeltally.sql import definition
 from reeltally.streaming.message_log import MessageLog
 from reeltally.streaming.milestones import ReviewMilestones
 from reeltally.streaming.popularity import CsvPopularity, SlidingPopularity
 from reeltally.streaming.scores import LiveMovieScores, LiveTopRated
 from reeltally.streaming.sessions import RatingSessions
+from reeltally.streaming.unlisted import UnlistedHold
 from tests.edge_cases import JANUARY_2024 as START
 from tests.support import assert_matches_sql, assert_same_rows, frame, tuples, write_lines
 
@@ -114,3 +116,35 @@ def test_untimely_reviews_go_to_the_side_output(spark, folders):
     windows = deliver(job, 5, *[(1, 1, 4.0, time) for time in times])
     assert [row[1:] for row in windows] == [(1, 1, 4.0)] * 7
     assert {row.rated_at for row in job.untimely().collect()} == set(times[1:])
+
+
+def test_a_delivery_that_lands_in_two_batches_is_logged_once(spark, folders):
+    job = MessageLog(spark, *folders)
+    deliver(job, 1, (None, 1, 4.0, START))
+    deliver_rest = [(1_000, 1, START + DAY, user, 1, 4.0, START, False) for user in (None, 2)]
+    frame(spark, RATING_FEED, deliver_rest).write.mode("append").parquet(job.inbox)
+    job.catch_up()
+    assert_same_rows(job.result().select("user_id"), [(None,), (2,)])
+
+
+def test_held_ratings_are_released_or_expire(spark, folders, tmp_path, stopped_before_commit):
+    updates_inbox, catalog = str(tmp_path / "updates"), str(tmp_path / "movies")
+    frame(spark, MOVIES, [(1, "Listed", None)]).write.parquet(catalog)
+    job = UnlistedHold(spark, *folders, updates_inbox, spark.read.parquet(catalog))
+    frame(spark, MOVIE_UPDATES, []).write.parquet(updates_inbox)
+    received, deadline = START + DAY, START + 8 * DAY
+    held = deliver(job, 1, *[(1, movie, 4.0, START) for movie in (1, 2, 3, None)])
+    assert held == [(1_001, 2, received, None, None), (1_002, 3, received, None, None)]
+
+    updates = [
+        (1, 2, "Just in time", None, False, deadline),
+        (2, 2, None, None, True, deadline + 1),
+        (3, 3, "Too late", None, False, deadline + 1),
+    ]
+    frame(spark, MOVIE_UPDATES, updates * 2).write.mode("append").parquet(updates_inbox)
+    with stopped_before_commit():
+        job.catch_up()
+    assert main(["hold-unlisted", job.inbox, updates_inbox, catalog, job.folder]) == 0
+    passed_on = job.ratings().select("movie_id", "released_at", "title")
+    assert_same_rows(passed_on, [(1, None, None), (2, deadline, "Just in time")])
+    assert tuples(job.expired().select("movie_id")) == [(3,)]

@@ -10,7 +10,7 @@ from reeltally.sources.filesystem import unique_name
 from reeltally.sources.tables import MOVIES, RATINGS
 from reeltally.sources.warehouse import LARGE_REVIEWS_TABLE, MOVIES_TABLE, REVIEWS_TABLE, Warehouse
 from tests import edge_cases
-from tests.support import assert_same_rows, frame, tuples, write_lines
+from tests.support import assert_same_rows, frame, tuples, write_lines, written_text
 from tests.test_reports import EXPECTED
 
 
@@ -61,6 +61,9 @@ def test_loaded_tables_answer_the_reports_and_plain_sql_alike(spark, tmp_path):
 
     written = spark.read.parquet(f"{tmp_path}/out").orderBy("place").drop("place")
     assert tuples(written) == EXPECTED[reports.top_rated_by_title]
+    assert main(["warehouse-report", "popularity", database, f"{tmp_path}/text", "--as-text"]) == 0
+    counts = [int(line.split("\t")[0]) for line in written_text(tmp_path / "text").split("\n")[:-1]]
+    assert counts == [count for count, _ in EXPECTED[reports.popularity_by_title]]
     by_sql = spark.sql(
         f"SELECT count(*), title FROM {database}.reviews JOIN {database}.movies USING (movie_id) "
         "GROUP BY ALL ORDER BY ALL"
