@@ -26,6 +26,11 @@ def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
+def exact_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A semi join that shuffles little more than the rows that it keeps."""
+    return possible_matches(rows, lookup, key).join(lookup, key, "left_semi")
+
+
 def _bits_of(key: Column) -> tuple[Column, Column]:
     """The word that holds a key's bits, and those bits."""
     hashed = F.xxhash64(key)

@@ -14,7 +14,7 @@ verified by exact shingle containment.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.bloom import possible_matches
+from reeltally.llm.bloom import exact_matches, possible_matches
 from reeltally.llm.corpus import plain_words, spread, texts, whole_text, without
 from reeltally.operators.skew import balanced_join
 from reeltally.sources.scratch import Workspace, materialize
@@ -52,7 +52,7 @@ def benchmark_matches(
         hits = balanced_join(found, sketches, "hash").where(F.col("size") >= F.col("least_size"))
         candidates = work.save(hits.select("doc_id", "item_id").distinct())
 
-        suspects = possible_matches(corpus, candidates, "doc_id")
+        suspects = exact_matches(corpus, candidates, "doc_id")
         held = work.save(_shingled(suspects, "doc_id", shingle_words, "held"))
         pairs = balanced_join(candidates, items, "item_id").join(held, "doc_id")
         share = F.try_divide(F.size(F.array_intersect("held", "wanted")), F.size("wanted"))

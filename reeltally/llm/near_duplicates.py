@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from reeltally.llm.bloom import possible_matches
+from reeltally.llm.bloom import exact_matches
 from reeltally.llm.bridges import bridges
 from reeltally.llm.components import component_roots
 from reeltally.llm.corpus import spread, texts, without
@@ -139,8 +139,8 @@ def _shingle_sets(
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": lists})
 
     wanted = work.save(members.select("doc_id").distinct())
-    chosen = possible_matches(corpus, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
-    return chosen.distinct().mapInArrow(shingle, "doc_id long, shingles array<long>")
+    chosen = exact_matches(corpus, wanted, "doc_id").distinct()
+    return chosen.mapInArrow(shingle, "doc_id long, shingles array<long>")
 
 
 def _links_to_leaders(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
