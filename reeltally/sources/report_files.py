@@ -92,18 +92,21 @@ def read_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFra
 def read_sorted_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFrame:
     """A saved report with `place`, counting its rows from 1 through the files in name order.
 
-    Nothing is sorted: each split numbers its own rows, and only the splits' sizes are collected.
-    The rows are stored first, because a second scan might cut the files into other splits.
+    Each split numbers its own rows, and only the splits' sizes are collected. The rows are stored
+    first, because a second scan might cut the files into other splits. They come back in order.
     """
     rows = materialize(with_position(_typed(read_lines(spark, path), layout, *SPLIT)))
     splits = sorted(rows.groupBy(*SPLIT).agg(F.min("position"), F.count("*")).collect())
     first_places = accumulate((split[-1] for split in splits), initial=1)
     shifts = [place - split[-2] for place, split in zip(first_places, splits, strict=False)]
 
-    columns = {name: [split[name] for split in splits] for name in SPLIT} | {"shift": shifts}
-    schema = rows.select(*SPLIT, F.col("position").alias("shift")).schema
-    shifted = balanced_join(rows, spark.createDataFrame(pa.table(columns), schema), SPLIT)
-    return shifted.select((F.col("position") + F.col("shift")).alias("place"), *layout.columns)
+    columns = {name: [split[name] for split in splits] for name in SPLIT}
+    table = pa.table({**columns, "shift": shifts, "split_no": list(range(len(splits)))})
+    schema = rows.select(*SPLIT).schema.add("shift", "long").add("split_no", "integer")
+    shifted = balanced_join(rows, spark.createDataFrame(table, schema), SPLIT)
+    lined_up = shifted.repartitionById(max(len(splits), 1), "split_no")
+    place = (F.col("position") + F.col("shift")).alias("place")
+    return lined_up.select(place, *layout.columns).sortWithinPartitions("place")
 
 
 def _typed(lines: DataFrame, layout: ReportLayout, *keep: str) -> DataFrame:

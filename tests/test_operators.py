@@ -44,13 +44,14 @@ def test_salting_cuts_a_hot_key_down_to_size(spark_at_scale):
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
 def test_a_hot_null_key_is_spread_over_the_tasks(spark_at_scale, how):
+    spark = sibling_session(spark_at_scale, {"spark.sql.shuffle.partitions": "10"})
     key = F.when(F.col("id") % 3 != 0, F.col("id")).alias("key")
-    facts = spark_at_scale.range(3_000).select("id", key)
-    joined = balanced_join(facts, spark_at_scale.range(100).toDF("key"), "key", how)
+    facts = spark.range(3_000).select("id", key)
+    joined = balanced_join(facts, spark.range(100).toDF("key"), "key", how)
     rows = joined.select("key", F.spark_partition_id()).collect()
     nulls_by_task = Counter(task for key, task in rows if key is None)
     assert nulls_by_task.total() == 1_000
-    assert max(nulls_by_task.values()) < 700
+    assert max(nulls_by_task.values()) < 400
 
 
 def test_salting_splits_exact_copies(spark):
