@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from reeltally.functions.ratings import has_movie
 from reeltally.functions.times import DAY, MOST_LATE
@@ -38,6 +38,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # A backlog is cut into batches of this size. None is for jobs that need whole deliveries.
+    batch_bytes: int | None = 64 << 30
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         self.spark = spark
         self.inbox = inbox
@@ -78,6 +81,11 @@ class StreamJob(ABC):
         finally:
             _stop(queries)
 
+    def reader(self) -> DataStreamReader:
+        """A reader that keeps to `batch_bytes`."""
+        limit = {"maxBytesPerTrigger": self.batch_bytes} if self.batch_bytes else {}
+        return self.spark.readStream.options(**limit)
+
     def writers(self) -> list[DataStreamWriter]:
         """The job's streaming queries, not yet started."""
         writer = self.stream().writeStream.outputMode(self.output_mode)
@@ -107,7 +115,7 @@ class FeedJob(StreamJob):
 
     def feed(self) -> DataFrame:
         """The deliveries as a stream."""
-        return self.spark.readStream.schema(RATING_FEED).parquet(self.inbox)
+        return self.reader().schema(RATING_FEED).parquet(self.inbox)
 
     def reviews(self) -> DataFrame:
         """The feed rows that count as a review of some movie."""

@@ -22,6 +22,7 @@ class MessageLog(FeedJob):
     """
 
     output_mode = "update"
+    batch_bytes = None
 
     def stream(self) -> DataFrame:
         return (

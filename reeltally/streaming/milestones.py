@@ -24,6 +24,8 @@ class ReviewMilestones(FeedJob):
     Only the reviews of movies that pass a milestone in the batch are put in order.
     """
 
+    batch_bytes = None
+
     def stream(self) -> DataFrame:
         return self.reviews().select("movie_id", "received_at", "feed_id", "rating")
 

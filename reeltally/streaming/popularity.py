@@ -25,7 +25,7 @@ class CsvPopularity(StreamJob):
     output_mode = "update"
 
     def stream(self) -> DataFrame:
-        lines = self.spark.readStream.text(self.inbox, recursiveFileLookup=True).toDF("line")
+        lines = self.reader().text(self.inbox, recursiveFileLookup=True).toDF("line")
         reviews = required_fields(lines, RATINGS_CSV, "movie_id").where(F.isnull("problem"))
         return reviews.groupBy("movie_id").agg(F.count("*").alias("review_count"))
 

@@ -28,6 +28,8 @@ class UnlistedHold(StreamJob):
     that has waited `longest_wait` seconds in vain goes to a side output.
     """
 
+    batch_bytes = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -45,8 +47,8 @@ class UnlistedHold(StreamJob):
         self._updates = KeyedTable(self.store, "updates", MOVIE_UPDATES, moment, ["update_id"])
 
     def stream(self) -> DataFrame:
-        feed = self.spark.readStream.schema(RATING_FEED).parquet(self.inbox)
-        updates = self.spark.readStream.schema(MOVIE_UPDATES).parquet(self.updates_inbox)
+        feed = self.reader().schema(RATING_FEED).parquet(self.inbox)
+        updates = self.reader().schema(MOVIE_UPDATES).parquet(self.updates_inbox)
         return _events(feed, updates)
 
     def store_batch(self, batch: DataFrame, version: Version) -> None:

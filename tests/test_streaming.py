@@ -78,6 +78,15 @@ def test_a_running_job_counts_plain_files_as_they_land(spark, folders, tmp_path)
         query.stop()
 
 
+def test_a_backlog_is_cut_into_batches(spark, folders, tmp_path):
+    job = CsvPopularity(spark, *folders)
+    job.batch_bytes = 10
+    for name in "abcd":
+        write_lines(tmp_path / "inbox" / f"{name}.csv", ["1,7"])
+    job.catch_up()
+    assert tuples(job.result()) == [(7, 4)] and job.store.newest().number == 1
+
+
 def test_a_movie_drops_off_the_live_list_when_its_average_falls(spark, folders):
     job = LiveTopRated(spark, *folders, movies=frame(spark, MOVIES, [(1, "Fad", None)]))
     assert job.result().isEmpty()
