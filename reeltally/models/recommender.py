@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reeltally.functions.ratings import has_both_ids
 from reeltally.models.holdout import hold_out_latest
 from reeltally.operators.graph import Links
-from reeltally.operators.ordering import top_per_group, with_running_totals
+from reeltally.operators.ordering import top_per_group, with_place, with_running_totals
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import PAIR
 from reeltally.sources.scratch import materialize
@@ -67,20 +67,25 @@ class ClusterRecommender:
     def cluster_movies(self, graph: Links) -> DataFrame:
         """Each movie's `cluster` and `links`, by Barber's method for bipartite modularity.
 
-        Users and movies in turn join the cluster that holds most of their links beyond chance.
-        Neither step can lower the modularity.
+        The most rated movies found one cluster each. Users and movies then in turn join the cluster
+        that holds most of their links beyond chance. Movies that are never reached are dealt out.
         """
-        at_random = F.pmod(F.hash("movie_id"), F.lit(self.clusters)).alias("cluster")
-        movies = graph.rows.groupBy("movie_id").agg(at_random, F.count("*").alias("links"))
-        movies = graph.save(movies)
-        volumes, modularity = self._totals(movies, "links")[0], -math.inf
-        while True:
+        sizes = graph.save(graph.rows.groupBy("movie_id").agg(F.count("*").alias("links")))
+        total = sizes.agg(F.sum("links")).first()[0] or 1
+        most_rated = [F.desc("links"), "movie_id"]
+        founders = with_place(sizes.orderBy(*most_rated).limit(self.clusters), *most_rated)
+        movies = founders.select("movie_id", (F.col("place") - 1).alias("cluster"), "links")
+
+        volumes, modularity, gain = self._totals(movies, "links")[0], -math.inf, math.inf
+        while gain >= self.min_gain:
             users = self._join_best(graph, movies, volumes, "user_id")
             movies = self._join_best(graph, users, *self._totals(users, "links"), "movie_id")
             volumes, surpluses = self._totals(movies, "links", "surplus")
-            earlier, modularity = modularity, sum(surpluses) / max(sum(volumes), 1)
-            if modularity - earlier < self.min_gain:
-                return movies.drop("surplus")
+            modularity, gain = sum(surpluses) / total, sum(surpluses) / total - modularity
+
+        cluster = F.coalesce("cluster", F.pmod(F.hash("movie_id"), F.lit(self.clusters)))
+        reached = sizes.join(movies.select("movie_id", "cluster"), "movie_id", "left")
+        return graph.save(reached.select("movie_id", cluster.alias("cluster"), "links"))
 
     def _join_best(
         self, graph: Links, partners: DataFrame, volumes: list[int], end: str
