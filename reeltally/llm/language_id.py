@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.corpus import spread, texts
+from reeltally.llm.corpus import identified, spread, texts, whole_text
 from reeltally.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -42,7 +42,8 @@ def learn_profiles(
                 langs = pa.repeat(pa.scalar(lang, pa.string()), len(grams))
                 yield pa.record_batch({"lang": langs, "gram": grams, "count": counts})
 
-    examples = documents.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    labelled = identified(documents).where(F.isnotnull("lang"))
+    examples = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     partial = spread(examples).mapInArrow(count_grams, "lang string, gram long, count long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_per_group(totals, "lang", [F.desc("count"), "gram"], profile_size)

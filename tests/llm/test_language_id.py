@@ -15,7 +15,9 @@ from tests.llm.brute_force import named
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 from tests.support import assert_same_rows, frame, tuples
 
-EXAMPLES = "lang STRING, text STRING"
+
+def examples(spark, rows):
+    return frame(spark, "lang STRING, text STRING", rows).withColumn("doc_id", F.lit(1))
 
 
 def profile(text, size):
@@ -45,7 +47,7 @@ def test_held_out_labels_teach_nothing(spark, tiny_dir, tmp_path):
 def test_odd_rows_match_brute_force(spark_at_scale):
     texts = {"aa": prose(7, 500), "ab": prose(7, 500), "fr": "école élève 日本語 straße"}
     unusable = [(None, "unlabelled"), ("zz", None), ("zz", "123 !")]
-    profiles = learn_profiles(frame(spark_at_scale, EXAMPLES, [*texts.items(), *unusable]), 300)
+    profiles = learn_profiles(examples(spark_at_scale, [*texts.items(), *unusable]), 300)
     assert profiles == {lang: profile(text, 300) for lang, text in texts.items()}
 
     def distance(own, ranked):
@@ -60,11 +62,11 @@ def test_odd_rows_match_brute_force(spark_at_scale):
 
 
 def test_no_examples_and_no_documents(spark):
-    profiles = learn_profiles(frame(spark, EXAMPLES, []))
+    profiles = learn_profiles(examples(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "text")]), profiles)) == [(1, "und", 0)]
     assert identify_languages(documents(spark, []), profiles).isEmpty()
 
 
 def test_too_many_languages_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2 languages"):
-        learn_profiles(frame(spark, EXAMPLES, [(lang, "text") for lang in "abc"]), max_languages=2)
+        learn_profiles(examples(spark, [(lang, "text") for lang in "abc"]), max_languages=2)
