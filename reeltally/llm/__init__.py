@@ -8,6 +8,8 @@ The operators take a DataFrame with `doc_id` and `text`, and agree on awkward in
 - Texts are read whole, however long they are. An empty table gives an empty result.
 - Other columns are ignored whatever their names. Functions that return the documents themselves
   pass them on unchanged.
+
+If a session sets no limit to the bytes of an Arrow batch, the operators give it one of 2 MB.
 """
 
 import sys

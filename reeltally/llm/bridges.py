@@ -40,7 +40,10 @@ def bridges(
     tiles = work.save(_tiles(work, _families(work, prefixes), block_shingles))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _joining_links(tile, min_percent)
+        links = _joining_links(tile, min_percent)
+        # Python workers outlive the task, and would hold on to their largest tile's memory.
+        pa.default_memory_pool().release_unused()
+        return links
 
     dealt = sets.join(tiles, "doc_id").groupBy("family", "left_block", "right_block")
     return dealt.applyInArrow(compare, "a long, b long")

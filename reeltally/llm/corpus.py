@@ -10,6 +10,9 @@ from reeltally.session import estimated_bytes
 _LEAST_BYTES_PER_TASK = 1 << 20
 _MOST_BYTES_PER_TASK = 8 << 20
 
+# Batches of the default size cost each task some 200 MB of buffers, outside the executor's heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, with whatever columns it has."""
@@ -17,7 +20,10 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def identified(documents: DataFrame) -> DataFrame:
-    """The rows that have a `doc_id`."""
+    """The rows that have a `doc_id`. Every operator starts here, so batches are bounded here."""
+    settings = documents.sparkSession.conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
     return documents.where(F.col("doc_id").isNotNull())
 
 

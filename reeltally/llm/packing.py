@@ -25,7 +25,7 @@ from reeltally.llm.differencing import fitting_windows
 from reeltally.llm.tokens import CachingEncoder
 
 _ID_TYPE = np.dtype("<u4")
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _FILLED_SHARE = 0.75
 
 # A sequence's id is its task's number above this many bits, and its number in the task below them.
@@ -137,11 +137,14 @@ def _encoded(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int
 ) -> Iterator[list[Piece]]:
     """Each document as one piece, a few megabytes of text at a time."""
+    # A task has one core, and each further thread would only hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
     for batch in batches:
         encoder = encoder or CachingEncoder(definition)
         for first, end in batches_of(flat_bytes(batch["text"])[1], _BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"][first:end])
+            pa.default_memory_pool().release_unused()
             ids = np.insert(ids.astype(_ID_TYPE, copy=False), offsets[1:], end_id)
             bounds = pairwise((offsets + np.arange(len(offsets))).tolist())
             doc_ids = batch["doc_id"][first:end].to_pylist()
