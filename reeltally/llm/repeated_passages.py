@@ -9,12 +9,13 @@ suffixes into buckets by the anchor of their first window (see `text_block`):
    and those outside the earliest document are marked.
 4. Blocks cut the marked windows out.
 
-An anchor that very many documents have is split: its windows go to buckets by their own hash. What
+An anchor that occurs very often is split: its windows go to buckets by their own hash. What
 a block has for a bucket, or a bucket for a block, travels as one row of arrays. It is all one plan,
 in which the texts are shuffled once and nothing is stored.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,17 +42,20 @@ from reeltally.llm.text_block import Runs, TextBlock
 from reeltally.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
-HOT_DOCUMENTS = 16_384
+HOT_OCCURRENCES = 16_384
 
 _SUFFIXES_AT_ONCE = 1 << 17
 _LONGEST_WINDOW = 10_000
 
+# Fragments are most of what is shuffled, and Spark's default codec does little for text.
+_CODEC = "zstd"
+
 # An anchor is known by its bucket and a tag of 32 bits. Tags that collide only cost some work.
 _TAG_BITS = 32
 
 _INTS = pa.list_(pa.int32())
 _BLOCK, _BUCKET, _TAGS = ("block", pa.int64()), ("bucket", pa.int64()), ("tags", _INTS)
-_ANCHORS = pa.schema([_BLOCK, _BUCKET, _TAGS, ("holders", _INTS)])
+_ANCHORS = pa.schema([_BLOCK, _BUCKET, _TAGS, ("holders", _INTS), ("occurrences", _INTS)])
 _SHARED = pa.schema([_BLOCK, _BUCKET, _TAGS, ("hot", pa.list_(pa.bool_()))])
 
 # A mark says that some windows are repeats, or that they are if those at its source are.
@@ -74,7 +78,7 @@ def remove_repeated_passages(
     documents: DataFrame,
     min_bytes: int = 50,
     block_bytes: int = BLOCK_BYTES,
-    hot_documents: int = HOT_DOCUMENTS,
+    hot_occurrences: int = HOT_OCCURRENCES,
 ) -> DataFrame:
     """For each row `doc_id`, `n_bytes`, the `removed` spans (start, end) and the bytes `kept`.
 
@@ -83,14 +87,14 @@ def remove_repeated_passages(
     character, so `kept` is binary.
 
     A null, empty or too short text loses nothing, and neither does a text that only repeats itself
-    or another row of its id. `block_bytes` and `hot_documents` shape the work, not the result.
+    or another row of its id. `block_bytes` and `hot_occurrences` shape the work, not the result.
     """
     if not 1 <= min_bytes <= _LONGEST_WINDOW:
         raise ValueError(f"min_bytes must be from 1 to {_LONGEST_WINDOW}")
     corpus = texts(documents)
     size = corpus.agg(F.sum(F.octet_length("text") + F.lit(8).cast("long"))).first()[0] or 0
     parts = max(-(-size // block_bytes), shuffle_partitions(documents.sparkSession))
-    steps = _Steps(min_bytes, parts, hot_documents)
+    steps = _Steps(min_bytes, parts, hot_occurrences)
 
     dealt = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
     blocks = dealt.groupBy("block")
@@ -119,10 +123,10 @@ class _Steps:
 
     window: int
     buckets: int
-    hot_documents: int
+    hot_occurrences: int
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
-        """A block's anchors, each with the number of its documents that have it."""
+        """A block's anchors, each with how many documents have it and how often it occurs."""
         block = TextBlock(rows, self.window)
         runs = self._routed(block.runs())
         owners, offsets = block.owners(runs.start), run_offsets(runs.anchor)
@@ -130,17 +134,18 @@ class _Steps:
         is_new[1:] = owners[1:] != owners[:-1]
         is_new[offsets[:-1]] = True
         holders = np.add.reduceat(is_new, offsets[:-1], dtype=np.int32)
-        columns = _by_bucket(runs.anchor[offsets[:-1]], holders=holders)
+        anchors = runs.anchor[offsets[:-1]]
+        columns = _by_bucket(anchors, holders=holders, occurrences=np.diff(offsets))
         return _from_block(rows, columns, _ANCHORS)
 
     def find_shared(self, rows: pa.Table) -> pa.Table:
         """Of a bucket's anchors, those that several documents have."""
         tags = flat_values(rows["tags"])
         _, numbers = np.unique(tags, return_inverse=True)
-        holders = np.bincount(numbers, flat_values(rows["holders"]))[numbers]
-        shared = holders > 1
+        shared = np.bincount(numbers, flat_values(rows["holders"]))[numbers] > 1
+        occurrences = np.bincount(numbers, flat_values(rows["occurrences"]))[numbers]
         offsets = offsets_of(shared)[offsets_of(_lengths(rows["tags"]))]
-        hot = holders[shared] > self.hot_documents
+        hot = occurrences[shared] > self.hot_occurrences
         lists = [list_array(tags[shared], offsets), list_array(hot, offsets)]
         answers = pa.table([rows["block"], rows["bucket"], *lists], schema=_SHARED)
         return answers.filter(np.diff(offsets) > 0)
@@ -165,7 +170,9 @@ class _Steps:
             runs.anchor, owners=block.owners(runs.start), starts=runs.start, counts=runs.count
         )
         data, offsets = block.fragments(runs)
-        columns["bytes"] = binary_array(data, offsets[columns["tags"].offsets.to_numpy()])
+        parts = pairwise(offsets[columns["tags"].offsets.to_numpy()])
+        codec = pa.Codec(_CODEC)
+        columns["bytes"] = [codec.compress(data[start:end], asbytes=True) for start, end in parts]
         # The block's own marks reach the last step by way of the bucket of its number.
         marks = {name: [copies[name], window_copies[name]] for name in copies}
         marks["bucket"] = [rows["block"][0].as_py()] * 2
@@ -231,8 +238,10 @@ def _distinct(block: TextBlock, runs: Runs) -> tuple[Runs, dict[str, np.ndarray]
 def _repeated_windows(rows: pa.Table, counts: np.ndarray, window: int) -> np.ndarray:
     """For each window of each fragment, whether a fragment with a smaller owner has it too."""
     tags, owners = flat_values(rows["tags"]), flat_values(rows["owners"])
-    data, lengths = flat_bytes(rows["bytes"])[0], counts + window - 1
+    lengths = counts + window - 1
     byte_offsets, window_offsets = offsets_of(lengths), offsets_of(counts)
+    frames, _ = flat_bytes(rows["bytes"])
+    data = np.frombuffer(pa.decompress(frames, byte_offsets[-1], _CODEC), np.uint8)
     by_tag = np.argsort(tags)
     groups = run_offsets(tags[by_tag])
 

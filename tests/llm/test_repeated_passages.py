@@ -28,15 +28,15 @@ def test_the_query_matches_brute_force(spark, tiny_dir):
     )
 
 
-@pytest.mark.parametrize("window, hot_documents", [(50, 10_000), (50, 3), (9, 4), (1, 2)])
-def test_odd_rows_match_brute_force(spark_at_scale, window, hot_documents):
+@pytest.mark.parametrize("window, hot_occurrences", [(50, 10_000), (50, 3), (9, 4), (1, 2)])
+def test_odd_rows_match_brute_force(spark_at_scale, window, hot_occurrences):
     rng, passage = random.Random(window), prose("passage", 30)
     texts = [passage[:49], passage[:50], passage[:30], passage[30:60], passage[5:60]]
     texts += [f"{prose(n, 3)}{passage[rng.randrange(40) :]}{prose(-n, 5)}" * 2 for n in range(40)]
     texts += ["".join(rng.choices("ab\0", k=rng.randrange(90))) for _ in range(60)]
     rows = ODD_ROWS + list(enumerate(texts, 100))
     corpus = documents(spark_at_scale, rows)
-    cleaned = remove_repeated_passages(corpus, window, 40_000, hot_documents)
+    cleaned = remove_repeated_passages(corpus, window, 40_000, hot_occurrences)
     assert_same_rows(cleaned, brute_force.without_repeated_passages(rows, window))
 
 
