@@ -55,7 +55,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     id that links lead to, and that document is kept.
 
     A null or wordless text has no shingles and no links. A text with too few words for a shingle
-    is one. Rows that share an id each get a row, and are linked if any of their texts is.
+    is one. Rows that share an id each get a row. One whose set a smaller id has too joins that id's
+    group; the others pool their links.
     """
     corpus = texts(documents)
     with Workspace(documents.sparkSession) as work:
@@ -76,7 +77,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents that have the smallest id of their group."""
+    """The documents that have the smallest id of their group, in every row that they have."""
     return without(documents, near_duplicate_groups(documents, likeness).where(~F.col("kept")))
 
 

@@ -51,6 +51,11 @@ def test_the_query_matches_its_sql(spark, tiny_dir):
     assert_matches_definition(result, definition("near_duplicates"), tiny_dir)
 
 
+def test_of_two_texts_under_one_id_only_the_copy_follows_its_original(spark):
+    groups = near_duplicate_groups(documents(spark, [(1, "same"), (2, "same"), (2, "other")]))
+    assert_same_rows(groups, [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 2, True)])
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
