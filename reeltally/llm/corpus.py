@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.skew import balanced_join
 from reeltally.session import estimated_bytes
+from reeltally.sources.scratch import materialize
 
 # A table of a few files within these sizes for each core is worth a shuffle to use every core.
 _LEAST_BYTES_PER_TASK = 1 << 20
@@ -54,4 +55,6 @@ def spread(rows: DataFrame) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the unwanted."""
     boxed = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    return balanced_join(boxed, unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
+    # Stored, the ids have their true size, and if they are few the texts need no shuffle.
+    ids = materialize(unwanted.select("doc_id").distinct())
+    return balanced_join(boxed, ids, "doc_id", "left_anti").select("row.*")
