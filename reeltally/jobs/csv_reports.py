@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import TOP_RATED, Thresholds, has_movie
-from reeltally.operators.catalog import with_title
+from reeltally.operators.catalog import with_chosen_title
 from reeltally.session import side_by_side
 from reeltally.sources.csv_records import MOVIES_CSV, RATINGS_CSV, required_fields
 from reeltally.sources.filesystem import refuse_existing
@@ -18,9 +18,8 @@ from reeltally.sources.report_files import (
     POPULARITY_REPORT,
     TOP_RATED_REPORT,
     ReportLayout,
-    read_report,
+    sort_saved_report,
     write_report,
-    write_sorted_report,
 )
 from reeltally.sources.scratch import Workspace
 
@@ -75,13 +74,15 @@ class CsvReportJob:
                 raise RejectedLineError(f"Bad {bad.problem} in {bad.file_name}: {bad.line}")
 
             rows = figures.withColumnRenamed("copies", "review_count").where(has_movie() & listed)
+            titled = with_chosen_title(rows, titles.where(has_movie()).select("movie_id", "title"))
             side_by_side(
                 spark,
-                lambda: write_report(with_title(rows, titles), layout, self.unsorted_path),
+                lambda: write_report(titled, layout, self.unsorted_path),
                 lambda: rejects.write.parquet(self.rejected_path),
             )
-        unsorted = read_report(spark, layout, self.unsorted_path)
-        write_sorted_report(unsorted, layout, self.sorted_path, single_file=self.single_file)
+        sort_saved_report(
+            spark, layout, self.unsorted_path, self.sorted_path, single_file=self.single_file
+        )
 
 
 def _by_movie_or_reject(records: DataFrame, *aggregates: Column) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions.fields import split_plain, tsv_line
-from reeltally.operators.skew import balanced_join
+from reeltally.operators.skew import balanced_join, fits_broadcast
 from reeltally.sources.lines import (
+    FILE_ORDER,
     SPLIT,
     compute_once,
     keep_leading_mark,
@@ -71,6 +72,17 @@ def write_sorted_report(
     write_report(sort(*(order or layout.order), "_origin"), layout, folder)
 
 
+def sort_saved_report(
+    spark: SparkSession, layout: ReportLayout, path: str, folder: str, *, single_file: bool
+) -> None:
+    """`write_sorted_report` of a saved report. A single writer reads it without a shuffle."""
+    rows = read_report(spark, layout, path)
+    if single_file:
+        write_report(rows.coalesce(1).sortWithinPartitions(*layout.order), layout, folder)
+    else:
+        write_sorted_report(rows, layout, folder, single_file=False)
+
+
 def write_title_report(rows: DataFrame, layout: ReportLayout, folder: str) -> None:
     """Write a report by title as ordered files. Titles are sorted as they are.
 
@@ -92,10 +104,21 @@ def read_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFra
 def read_sorted_report(spark: SparkSession, layout: ReportLayout, path: str) -> DataFrame:
     """A saved report with `place`, counting its rows from 1 through the files in name order.
 
-    Each split numbers its own rows, and only the splits' sizes are collected. The rows are stored
-    first, because a second scan might cut the files into other splits. They come back in order.
+    The rows come back in order. A report within the broadcast limit is numbered as it is read.
+    """
+    rows = with_position(_typed(read_lines(spark, path), layout, *SPLIT))
+    if not fits_broadcast(rows):
+        return _numbered_by_split(rows, layout)
+    place = (F.monotonically_increasing_id() + 1).alias("place")
+    return rows.coalesce(1).sortWithinPartitions(*FILE_ORDER).select(place, *layout.columns)
+
+
+def _numbered_by_split(rows: DataFrame, layout: ReportLayout) -> DataFrame:
+    """Each split numbers its own rows, and only the splits' sizes are collected.
+
+    The rows are stored first, because a second scan might cut the files into other splits.
     """
-    rows = materialize(with_position(_typed(read_lines(spark, path), layout, *SPLIT)))
+    spark, rows = rows.sparkSession, materialize(rows)
     splits = sorted(rows.groupBy(*SPLIT).agg(F.min("position"), F.count("*")).collect())
     first_places = accumulate((split[-1] for split in splits), initial=1)
     shifts = [place - split[-2] for place, split in zip(first_places, splits, strict=False)]
