@@ -27,6 +27,9 @@ _FOLDER_OF_PIECES = "regexp_replace(_metadata.file_path, '/piece=[0-9]+/[^/]+$',
 
 LINES_PER_PIECE = 500_000
 
+# Packing goes by the number of files, so only those are packed of which a lot stays within 128 MB.
+_SMALL_FILE_BYTES, _SMALL_FILES_PER_TASK = 4 << 20, 32
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -53,17 +56,25 @@ def read_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
 def read_past_first_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` less the first line of each file, whatever it holds, and without a shuffle.
 
-    Spark packs small files into one task unless opening a file counts as much as a whole split.
-    The rows belong to a sibling session with that setting, where a file can only begin with the
-    first row of a task.
+    Spark packs small files into one partition unless opening a file counts as much as a whole
+    split. The rows belong to a sibling session with that setting, where a file can only begin with
+    the first row of a partition. Once that row is gone, small files are packed into tasks again.
     """
     one_split_per_task = {
         "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
     }
     lines = read_lines(sibling_session(spark, one_split_per_task), path)
-    marked = lines.withColumn("opens_task", opens_task())
-    return marked.where("piece > 0 OR split_start > 0 OR NOT opens_task").drop("opens_task")
+
+    def past_first(files: Column) -> DataFrame:
+        marked = lines.where(files).withColumn("opens_task", opens_task())
+        return marked.where("piece > 0 OR split_start > 0 OR NOT opens_task").drop("opens_task")
+
+    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    tasks = max(
+        -(-len(lines.inputFiles()) // _SMALL_FILES_PER_TASK), spark.sparkContext.defaultParallelism
+    )
+    return past_first(~is_small).unionByName(past_first(is_small).coalesce(tasks))
 
 
 def opens_task() -> Column:

@@ -23,7 +23,15 @@ from reeltally.sources.report_files import (
 )
 from reeltally.sources.tables import LINE_ARCHIVE, MOVIES
 from tests.edge_cases import csv_line
-from tests.support import assert_same_rows, frame, part_files, physical_plan, tuples, write_lines
+from tests.support import (
+    assert_same_rows,
+    frame,
+    part_files,
+    physical_plan,
+    tuples,
+    write_lines,
+    written_text,
+)
 
 REPORT_ROWS = "title STRING, avg_rating DOUBLE, review_count BIGINT"
 
@@ -115,7 +123,22 @@ def test_only_the_first_line_of_each_file_is_dropped(spark_with_tiny_splits, tmp
     assert_same_rows(lines.select("line"), [(x,) for kept in files.values() for x in kept[1:]])
 
 
-def test_places_continue_across_the_splits_of_a_file(spark_with_tiny_splits, tmp_path):
+def test_small_files_share_tasks_and_still_lose_their_first_lines(spark, tmp_path):
+    files = {f"small{n}": ["header", f"row {n}"] for n in range(64)}
+    files["large"] = ["header", *["x" * 100_000] * 50]
+    for name, lines in files.items():
+        write_lines(tmp_path / "raw" / name, lines)
+    read_past_first_lines(spark, f"{tmp_path}/raw").select("line").write.text(f"{tmp_path}/loaded")
+    assert len(part_files(tmp_path / "loaded")) == 4
+    kept = [line for lines in files.values() for line in lines[1:]]
+    assert sorted(written_text(tmp_path / "loaded").splitlines()) == sorted(kept)
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_places_continue_across_the_splits_of_a_file(spark_with_tiny_splits, tmp_path, limit):
+    spark_with_tiny_splits.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     path = write_lines(tmp_path / "report", [f"{-n}\ttitle" for n in range(1, 100)])
     report = read_sorted_report(spark_with_tiny_splits, POPULARITY_REPORT, path)
     assert tuples(report) == [(n, -n, "title") for n in range(1, 100)]
+    assert_same_rows(report.where("review_count = -7"), [(7, -7, "title")])
+    assert_same_rows(report.union(report), tuples(report) * 2)
