@@ -9,6 +9,9 @@ Items are partitioned by size, and each partition takes k from its largest possi
 than the shingles that a document may lack. So short items have short sketches, no match can be
 missed, and a document too short for a partition is never a candidate for it. Candidates are then
 verified by exact shingle containment.
+
+Shingles that several items share rank behind all others. A prompt that a whole benchmark opens with
+thus stays out of the sketches, where it would pair every item with every document that quotes it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -45,7 +48,7 @@ def benchmark_matches(
     with Workspace(documents.sparkSession) as work:
         named = benchmark.where(F.col("item_id").isNotNull())
         items = work.save(_shingled(named, "item_id", shingle_words, "wanted").distinct())
-        sketches = work.save(_sketches(items, min_containment))
+        sketches = work.save(_sketches(_in_sketch_order(work, items), min_containment))
 
         hashes = _hashes(spread(corpus), shingle_words)
         found = work.save(possible_matches(hashes, sketches, "hash"))
@@ -71,17 +74,28 @@ def drop_contaminated(
     return without(documents, matches)
 
 
+def _in_sketch_order(work: Workspace, items: DataFrame) -> DataFrame:
+    """Sort each item's `wanted` hashes by how many items have them, and then by value."""
+    item = ["item_id", "variant"]
+    entries = items.withColumn("variant", F.xxhash64("wanted"))
+    entries = entries.select(*item, F.explode("wanted").alias("hash"))
+    counts = entries.groupBy("hash").agg(F.count("*").alias("holders"))
+    counted = balanced_join(entries, work.save(counts.where(F.col("holders") > 1)), "hash", "left")
+    ranked = F.sort_array(F.collect_list(F.struct(F.zeroifnull("holders"), "hash")))
+    return counted.groupBy(*item).agg(ranked["hash"].alias("wanted"))
+
+
 def _sketches(items: DataFrame, min_containment: float) -> DataFrame:
-    """Each item's least hashes, with the `least_size` that a document needs for its partition."""
+    """Each item's first hashes, with the `least_size` that a document needs for its partition."""
     size = F.size("wanted")
     partition = F.floor(F.log2(size) * _PARTITIONS_PER_DOUBLING)
     smallest = F.floor(F.pow(2.0, partition / _PARTITIONS_PER_DOUBLING))
     largest = F.ceil(F.pow(2.0, (partition + 1) / _PARTITIONS_PER_DOUBLING))
     length = largest - F.floor(largest * min_containment) + 1
-    return items.where(size > 0).select(
+    return items.select(
         "item_id",
         F.floor(smallest * min_containment).alias("least_size"),
-        F.explode(F.slice(F.sort_array("wanted"), 1, length)).alias("hash"),
+        F.explode(F.slice("wanted", 1, length)).alias("hash"),
     )
 
 

@@ -8,6 +8,7 @@ from reeltally.llm import queries
 from reeltally.llm.bloom import possible_matches
 from reeltally.llm.decontamination import benchmark_matches, drop_contaminated
 from reeltally.llm.sql import definition
+from reeltally.sources.scratch import Workspace
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_extras, words
 from tests.llm.support import assert_matches_definition, only_native_plans
@@ -38,6 +39,24 @@ def test_no_match_is_missed_at_any_size(spark_at_scale, monkeypatch, least):
     assert_same_rows(matches, expected)
 
 
+def test_a_prompt_that_all_items_share_makes_no_candidates(spark, monkeypatch):
+    prompt = prose("prompt", 10)
+    items = [(n, f"{prompt} {prose(f'item {n}', 30)}") for n in range(200)]
+    rows = [(n, f"{prose(n)} {prompt}") for n in range(200)] + [(500, items[7][1])]
+    pair_counts, save = [], Workspace.save
+
+    def counting(work, table):
+        saved = save(work, table)
+        if {"doc_id", "item_id"} <= set(saved.columns):
+            pair_counts.append(saved.count())
+        return saved
+
+    monkeypatch.setattr(Workspace, "save", counting)
+    matches = benchmark_matches(documents(spark, rows), frame(spark, BENCHMARK, items))
+    assert_same_rows(matches, [(500, 7, 1.0)])
+    assert pair_counts == [1]
+
+
 def test_the_query_matches_its_sql(spark, tiny_dir):
     leaks = queries.benchmark_leaks(spark, tiny_dir)
     assert not leaks.isEmpty()
