@@ -24,8 +24,14 @@ from reeltally.sources.scratch import materialize
 # The templates are broadcast, so there is a limit to the characters that they may have together.
 MAX_TEMPLATE_CHARS = 16 << 20
 
-# What separates paragraphs, lines and sentences.
-_SEPARATORS = (r"\n[ \t\r]*+\n", r"\n", r"[.!?]\s|\n")
+# What separates each kind of passage. In a comment, a line of bare markers stands for a blank one.
+_SEPARATORS = {
+    "paragraph": r"\n[ \t\r]*+\n",
+    "paragraph of a comment": r"\n[^\p{L}\p{N}\n]*+\n",
+    "line": r"\n",
+    "sentence within a line": r"[.!?]\s|\n",
+    "sentence over several lines": r"[.!?]\s|\n[^\p{L}\p{N}\n]*+\n",
+}
 
 # Keeps rounding from tightening a bound.
 _SLACK = 1e-9
@@ -52,7 +58,7 @@ def license_passages(
     def is_telling(bigrams: Column) -> Column:
         return F.size(F.array_intersect(bigrams, telltales)) > 0
 
-    parts = [F.array("text"), *[F.split("text", separator) for separator in _SEPARATORS]]
+    parts = [F.array("text"), *[F.split("text", separator) for separator in _SEPARATORS.values()]]
     parts = F.when(is_telling(_bigrams(F.col("text"))), F.array_distinct(F.concat(*parts)))
     passages = (
         spread(texts(documents))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -49,6 +50,20 @@ def test_whole_licenses_sentences_and_odd_rows(spark_at_scale, monkeypatch):
     assert_same_rows(found.drop("licenses"), expected)
 
 
+def test_licenses_wrapped_in_source_comments(spark):
+    def commented(text, marker):
+        paragraphs = [textwrap.fill(part, 36) for part in text.split("\n\n")]
+        header = textwrap.indent("\n\n".join(paragraphs), marker, lambda line: True)
+        return f"{prose(1, 300)}\n{marker}\n{header}\n{marker}\n{prose(2, 300)}"
+
+    notice = f"{prose(3, 20)} This project is licensed under the terms of the ISC License."
+    cases = [("MIT", full_text("MIT"), "# "), ("GPL-3.0", full_text("GPL-3.0"), " * ")]
+    cases.append(("ISC", notice, "// "))
+    rows = [(doc_id, commented(text, marker)) for doc_id, (_, text, marker) in enumerate(cases)]
+    found = scan_licenses(documents(spark, rows)).drop("licenses")
+    assert_same_rows(found, [(doc_id, name, 1.0) for doc_id, (name, *_) in enumerate(cases)])
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, min_dice):
     rng = random.Random(1)
