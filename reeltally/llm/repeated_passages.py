@@ -14,6 +14,7 @@ a block has for a bucket, or a bucket for a block, travels as one row of arrays.
 in which the texts are shuffled once and nothing is stored.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -41,9 +42,13 @@ from reeltally.llm.suffix_sort import sort_suffixes
 from reeltally.llm.text_block import Runs, TextBlock
 from reeltally.session import shuffle_partitions
 
-BLOCK_BYTES = 4 << 20
 HOT_OCCURRENCES = 16_384
 
+_LEAST_BLOCK_BYTES = 4 << 20
+
+# About how much text there is to an anchor with the default window.
+_BYTES_PER_ANCHOR = 13
+
 _SUFFIXES_AT_ONCE = 1 << 17
 _LONGEST_WINDOW = 10_000
 
@@ -77,7 +82,7 @@ _FRAGMENTS = pa.schema(
 def remove_repeated_passages(
     documents: DataFrame,
     min_bytes: int = 50,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
     hot_occurrences: int = HOT_OCCURRENCES,
 ) -> DataFrame:
     """For each row `doc_id`, `n_bytes`, the `removed` spans (start, end) and the bytes `kept`.
@@ -93,6 +98,7 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be from 1 to {_LONGEST_WINDOW}")
     corpus = texts(documents)
     size = corpus.agg(F.sum(F.octet_length("text") + F.lit(8).cast("long"))).first()[0] or 0
+    block_bytes = block_bytes or balanced_block_bytes(size)
     parts = max(-(-size // block_bytes), shuffle_partitions(documents.sparkSession))
     steps = _Steps(min_bytes, parts, hot_occurrences)
 
@@ -117,6 +123,15 @@ def remove_repeated_passages(
     )
 
 
+def balanced_block_bytes(corpus_bytes: int) -> int:
+    """A block size at which a passage that is everywhere at most doubles the load of a bucket.
+
+    Its bucket gets one entry from each block, and otherwise as many as a block has anchors. So past
+    a terabyte, blocks grow with the square root of the corpus: to 36 MB at 100 TB.
+    """
+    return max(math.isqrt(corpus_bytes * _BYTES_PER_ANCHOR), _LEAST_BLOCK_BYTES)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What a task does with one block or one bucket."""

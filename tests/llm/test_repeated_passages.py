@@ -5,13 +5,15 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reeltally.llm import queries
-from reeltally.llm.repeated_passages import remove_repeated_passages
+from reeltally.llm.repeated_passages import balanced_block_bytes, remove_repeated_passages
 from reeltally.llm.suffix_sort import sort_suffixes
+from reeltally.llm.text_block import TextBlock
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
 from tests.support import assert_same_rows
@@ -46,6 +48,15 @@ def test_nothing_to_remove(spark, rows):
     assert_same_rows(cleaned, brute_force.without_repeated_passages(rows))
 
 
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_blocks_hardly_outnumber_the_anchors_of_one(corpus_bytes):
+    block = TextBlock(pa.table({"doc_id": [1], "text": [prose(1, 20_000)]}), 50)
+    anchors_per_byte = len(block.runs().anchor) / len(block.data)
+    block_bytes = balanced_block_bytes(corpus_bytes)
+    assert corpus_bytes / block_bytes <= 1.1 * block_bytes * anchors_per_byte
+    assert block_bytes < 40 << 20
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(st.sampled_from([0, 1, 200]), min_size=12, max_size=150), st.integers(1, 12), st.data()
