@@ -71,7 +71,8 @@ def find_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
 
     A kind is a name in `RULES`, or `RANDOM` for a token that only the battery finds. Spans of
     different rules may overlap; those that start together are in the order of the rules.
-    A null or empty text has no spans. Repeated rows each get their own.
+    A null or empty text has no spans. Repeated rows each get their own. At a length for which no
+    prose in the corpus is long enough to give a decoy, the battery decides alone.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
