@@ -67,6 +67,8 @@ def pack_documents(
     """
     if capacity < 1 or pool_sequences < 1:
         raise ValueError("capacity and pool_sequences must be positive")
+    if not tokenizer_file and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Give a tokenizer file, or set TOKENIZER_DIR to the folder of the default")
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     definition = Path(path).read_text(encoding="utf-8")
 
