@@ -1,29 +1,29 @@
-"""A Bloom filter of fixed size, made of DataFrame operations, that keeps rows out of a shuffle."""
+"""A Bloom filter of bounded size, made of DataFrame operations, to keep rows out of a shuffle.
+
+`lookup` is read several times, so it should be a stored table. Its key must have the same type as
+that of the rows, since the type decides the hash.
+"""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter is a table of at most this many 64-bit words, however many keys there are.
-_WORDS = 1 << 17
+from reeltally.operators.skew import balanced_join, fits_broadcast
+
+# The filter is a table of 64-bit words. It grows with the keys, but only between these bounds.
+_LEAST_WORDS, _MOST_WORDS = 1 << 17, 1 << 21
+_KEYS_PER_WORD = 8
 _BITS_PER_KEY = 3
 
 # With more keys than this, the filter would let too many rows pass to be worth applying.
-_MOST_KEYS = 24 * _WORDS
+_MOST_KEYS = 24 * _MOST_WORDS
 
 
 def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Every row whose `key` is in `lookup`, and few others. An exact join has to follow.
-
-    `lookup` is read twice, so it should be a stored table.
-    """
-    if lookup.count() > _MOST_KEYS:
-        return rows
-    word, mask = _bits_of(F.col(key))
-    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    """Every row whose `key` is in `lookup`, and few others. An exact join has to follow."""
+    possible, _ = _sifted(rows, lookup, key)
+    return possible
 
 
 def exact_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -31,10 +31,29 @@ def exact_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return possible_matches(rows, lookup, key).join(lookup, key, "left_semi")
 
 
-def _bits_of(key: Column) -> tuple[Column, Column]:
+def exact_misses(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """An anti join that shuffles little more than the rows that it drops."""
+    if fits_broadcast(lookup):
+        return balanced_join(rows, lookup, key, "left_anti")
+    possible, impossible = _sifted(rows, lookup, key)
+    return impossible.unionByName(balanced_join(possible, lookup, key, "left_anti"))
+
+
+def _sifted(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in `lookup`, and those whose key is surely not."""
+    keys = lookup.count()
+    if keys > _MOST_KEYS:
+        return rows, rows.where(F.lit(False))
+    word, mask = _bits_of(F.col(key), min(max(keys // _KEYS_PER_WORD, _LEAST_WORDS), _MOST_WORDS))
+    words = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(words, all_set, "left_semi"), rows.join(words, all_set, "left_anti")
+
+
+def _bits_of(key: Column, words: int) -> tuple[Column, Column]:
     """The word that holds a key's bits, and those bits."""
     hashed = F.xxhash64(key)
     places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    return F.pmod(F.shiftright(hashed, 32), F.lit(_WORDS)), mask
+    return F.pmod(F.shiftright(hashed, 32), F.lit(words)), mask

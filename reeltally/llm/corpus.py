@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reeltally.operators.skew import balanced_join
+from reeltally.llm.bloom import exact_misses
 from reeltally.session import estimated_bytes
 from reeltally.sources.scratch import materialize
 
@@ -54,7 +54,8 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the unwanted."""
-    boxed = identified(documents).select("doc_id", F.struct("*").alias("row"))
-    # Stored, the ids have their true size, and if they are few the texts need no shuffle.
-    ids = materialize(unwanted.select("doc_id").distinct())
-    return balanced_join(boxed, ids, "doc_id", "left_anti").select("row.*")
+    doc_id = F.col("doc_id").cast("long")
+    boxed = identified(documents).select(doc_id, F.struct("*").alias("row"))
+    # Stored, the ids have their true size, which decides how many texts need a shuffle.
+    ids = materialize(unwanted.select(doc_id).distinct())
+    return exact_misses(boxed, ids, "doc_id").select("row.*")
