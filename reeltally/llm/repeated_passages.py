@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -59,7 +59,7 @@ _CODEC = "zstd"
 _TAG_BITS = 32
 
 _INTS = pa.list_(pa.int32())
-_BLOCK, _BUCKET, _TAGS = ("block", pa.int64()), ("bucket", pa.int64()), ("tags", _INTS)
+_BLOCK, _BUCKET, _TAGS = ("block", pa.int32()), ("bucket", pa.int32()), ("tags", _INTS)
 _ANCHORS = pa.schema([_BLOCK, _BUCKET, _TAGS, ("holders", _INTS), ("occurrences", _INTS)])
 _SHARED = pa.schema([_BLOCK, _BUCKET, _TAGS, ("hot", pa.list_(pa.bool_()))])
 
@@ -99,25 +99,30 @@ def remove_repeated_passages(
     corpus = texts(documents)
     size = corpus.agg(F.sum(F.octet_length("text") + F.lit(8).cast("long"))).first()[0] or 0
     block_bytes = block_bytes or balanced_block_bytes(size)
-    parts = max(-(-size // block_bytes), shuffle_partitions(documents.sparkSession))
+    tasks = shuffle_partitions(documents.sparkSession)
+    parts = max(-(-size // block_bytes), tasks)
     steps = _Steps(min_bytes, parts, hot_occurrences)
 
-    dealt = corpus.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)))
-    blocks = dealt.groupBy("block")
+    def in_turn(rows: DataFrame, part: str) -> GroupedData:
+        """Dealt by hash, the parts would give some tasks several times their share."""
+        return rows.repartitionById(tasks, part).groupBy(part)
+
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
+    blocks = in_turn(corpus.withColumn("block", block), "block")
     # Spark counts a function's parameters, `self` included, so the methods are wrapped.
     anchors = blocks.applyInArrow(
         lambda rows: steps.count_anchors(rows), from_arrow_schema(_ANCHORS)
     )
-    shared = anchors.groupBy("bucket").applyInArrow(
+    shared = in_turn(anchors, "bucket").applyInArrow(
         lambda rows: steps.find_shared(rows), from_arrow_schema(_SHARED)
     )
-    fragments = blocks.cogroup(shared.groupBy("block")).applyInArrow(
+    fragments = blocks.cogroup(in_turn(shared, "block")).applyInArrow(
         lambda rows, answers: steps.send_fragments(rows, answers), from_arrow_schema(_FRAGMENTS)
     )
-    marks = fragments.groupBy("bucket").applyInArrow(
+    marks = in_turn(fragments, "bucket").applyInArrow(
         lambda rows: steps.mark_repeats(rows), from_arrow_schema(_MARKS)
     )
-    return blocks.cogroup(marks.groupBy("block")).applyInArrow(
+    return blocks.cogroup(in_turn(marks, "block")).applyInArrow(
         lambda rows, answers: steps.cut_repeats(rows, answers),
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
@@ -170,7 +175,7 @@ class _Steps:
         if not len(shared):
             return _FRAGMENTS.empty_table()
         block = TextBlock(rows, self.window)
-        buckets = np.repeat(shared["bucket"].to_numpy(), _lengths(shared["tags"]))
+        buckets = np.repeat(shared["bucket"].to_numpy().astype(np.int64), _lengths(shared["tags"]))
         anchors = buckets << _TAG_BITS | flat_values(shared["tags"]).view(np.uint32)
         runs = self._routed(block.runs())
         runs, copies = _distinct(block, runs.take(_among(runs.anchor, anchors)))

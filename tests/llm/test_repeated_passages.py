@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reeltally.llm import queries
 from reeltally.llm.repeated_passages import balanced_block_bytes, remove_repeated_passages
@@ -16,7 +17,7 @@ from reeltally.llm.suffix_sort import sort_suffixes
 from reeltally.llm.text_block import TextBlock
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def test_the_query_matches_brute_force(spark, tiny_dir):
@@ -48,6 +49,20 @@ def test_nothing_to_remove(spark, rows):
     assert_same_rows(cleaned, brute_force.without_repeated_passages(rows))
 
 
+def test_the_texts_are_shuffled_once(spark_at_scale, tiny_dir):
+    cleaned = queries.repeated_passages(spark_at_scale, tiny_dir)
+    cleaned.collect()
+    final_plan, _ = physical_plan(cleaned).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1 and final_plan.count("- Exchange") == 5
+
+
+def test_every_task_gets_as_many_blocks(spark_at_scale):
+    corpus = documents(spark_at_scale, [(n, prose(n, 10)) for n in range(900)])
+    sizes = remove_repeated_passages(corpus).select(F.spark_partition_id().alias("task"))
+    sizes = [row["count"] for row in sizes.groupBy("task").count().collect()]
+    assert len(sizes) == 3 and max(sizes) < 1.3 * min(sizes)
+
+
 @pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
 def test_blocks_hardly_outnumber_the_anchors_of_one(corpus_bytes):
     block = TextBlock(pa.table({"doc_id": [1], "text": [prose(1, 20_000)]}), 50)
