@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.ratings import HIGHEST_SCORE
 from reeltally.functions.times import is_dated, rated_day
+from reeltally.operators.cooccurrence import movie_pairs
 from reeltally.operators.skew import balanced_join
 from reeltally.operators.votes import latest_votes
 from reeltally.sources.scratch import Workspace, materialize
@@ -94,7 +95,7 @@ def _count_signs(votes: DataFrame, work: Workspace) -> DataFrame:
     in_waves = balanced_join(extremes, work.save(_waves(extremes)), cell).select("user_id", "wave")
     in_waves = work.save(in_waves)
     lockstep = (
-        balanced_join(in_waves, work.save(_concerted(in_waves, work)), "wave", "left_semi")
+        balanced_join(in_waves, work.save(_concerted(in_waves)), "wave", "left_semi")
         .groupBy("user_id")
         .agg(F.count("*").alias("lockstep"))
         .where(F.col("lockstep") >= _SEVERAL_WAVES)
@@ -141,24 +142,16 @@ def _waves(extremes: DataFrame) -> DataFrame:
     )
 
 
-def _concerted(in_waves: DataFrame, work: Workspace) -> DataFrame:
+def _concerted(in_waves: DataFrame) -> DataFrame:
     """The waves that share most of their accounts with another.
 
-    Accounts that move together have the same smallest wave. So each vote is counted towards its
-    wave's overlap with that one, and neither accounts nor waves are ever all paired up.
+    An account has at most one vote in a wave, so waves pair up as movies do by their raters.
     """
-    sizes = work.save(in_waves.groupBy("wave").agg(F.count("*").alias("size")))
-    sized = work.save(balanced_join(in_waves, sizes, "wave"))
-    smallest = sized.groupBy("user_id").agg(F.min(F.struct("size", "wave")).alias("smallest"))
-    return (
-        balanced_join(sized, work.save(smallest), "user_id")
-        .where(F.col("wave") != F.col("smallest.wave"))
-        .groupBy("wave", "size", "smallest")
-        .count()
-        .where(F.col("count") >= F.greatest("size", F.lit(_SMALLEST_WAVE)) * _COMMON_SHARE)
-        .select(F.explode(F.array("wave", "smallest.wave")).alias("wave"))
-        .distinct()
-    )
+    links = in_waves.withColumnRenamed("wave", "movie_id")
+    pairs = movie_pairs(links, at_least=math.ceil(_SMALLEST_WAVE * _COMMON_SHARE))
+    # The other wave of a pair is the larger one.
+    concerted = pairs.where(F.col("shared_users") >= F.col("other_users") * _COMMON_SHARE)
+    return concerted.select(F.explode(F.array("movie_id", "other_id")).alias("wave")).distinct()
 
 
 def _evidence(shown: Column, votes: Column, crowd_rate: float, sign: _Sign) -> Column:

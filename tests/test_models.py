@@ -320,3 +320,16 @@ def test_a_ring_is_caught_and_honest_enthusiasts_are_not(spark, tmp_path):
     listed = queries.top_rated_without_fakes(spark, data_dir)
     reviews = sorted((n, movie) for movie, n in Counter(vote[1] for vote in fans).items())
     assert tuples(listed) == [(m, place, "", 5.0, n) for place, (n, m) in enumerate(reviews, 1)]
+
+
+def test_a_ring_is_caught_when_its_members_also_join_different_smaller_waves(spark):
+    # All accounts are made up for the test: a crowd, and a ring with two smaller waves inside it.
+    start = 1_600_000_000
+    crowd = [(user, user % 7, 3.0, start + user % 700 * DAY) for user in range(1_000, 11_000)]
+    waves = {10: range(100), 11: range(100), 12: range(100), 13: range(30), 14: range(30, 60)}
+    ring = [(user, movie, 5.0, start + movie * 9 * DAY) for movie in waves for user in waves[movie]]
+
+    fakes = fake_rater_scores(frame(spark, RATINGS, crowd + ring)).where("fake_score >= 0.9")
+    # The small waves hold less than half of a large one, so they are not concerted themselves.
+    expected = [(user, 3 / 4 if user < 60 else 1.0) for user in range(100)]
+    assert_same_rows(fakes.select("user_id", "lockstep_share"), expected)
