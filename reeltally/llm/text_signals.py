@@ -47,7 +47,11 @@ _BYTE_CLASSES = _byte_classes()
 
 
 class TextSignals:
-    """The words of one text, each with its outline and whether it repeats earlier ones."""
+    """The words of one text, each with its outline and whether it repeats earlier ones.
+
+    A word repeats if it echoes one of the two before it, or ends a triple that has come twice
+    already, however far back. Saying a thing a second time is ordinary in prose.
+    """
 
     def __init__(self, text: str) -> None:
         encoded = text.encode()
@@ -61,6 +65,14 @@ class TextSignals:
         for distance in (1, 2):
             self._echoes[distance:] |= self.words[distance:] == self.words[:-distance]
 
+        pairs = self.words[:-1] * np.uint64(31) + self.words[1:]
+        triples = pairs[:-1] * np.uint64(31) + self.words[2:]
+        self._repeats = self._echoes.copy()
+        self._repeats[2:] |= _seen_twice_before(triples)
+        self._commonest = np.unique(self.words, return_counts=True)[1].max(initial=0)
+        self._repeated_pairs = _repeat_count(pairs)
+        self._repeated_triples = _repeat_count(triples)
+
     def votes(self) -> list[int]:
         """The vote of each of the `LABELLERS`."""
         if len(self.words) < MIN_WORDS:
@@ -72,11 +84,12 @@ class TextSignals:
         ]
 
     def features(self, dimensions: int) -> np.ndarray:
-        """The shares of the text's word shapes and of their parts, hashed into a vector."""
+        """The shares of word shapes, of their parts and of repetition, hashed into a vector."""
         shapes = ((self._first * 6 + self._second) * 6 + self._last).astype(np.int64)
-        traits = [2 * shapes + self._echoes, self._first, self._second, self._last, self._echoes]
+        traits = [2 * shapes + self._repeats, self._first, self._second, self._last, self._repeats]
         numbered = np.concatenate([trait + np.int64(512 * n) for n, trait in enumerate(traits)])
-        counts = np.bincount(numbered)
+        repetition = [self._commonest, self._repeated_pairs, self._repeated_triples]
+        counts = np.append(np.bincount(numbered, minlength=512 * len(traits)), repetition)
         present = np.flatnonzero(counts)
         slots = scramble(present.astype(np.uint64)) % np.uint64(dimensions)
         shares = counts[present] / max(len(self.words), MIN_WORDS)
@@ -86,21 +99,26 @@ class TextSignals:
         count, words = self._classes.count, len(self.words)
         symbolic = (self._first == _SYMBOL) | (self._last == _SYMBOL)
         shouted = (self._first == _CAPITAL) & (self._second == _CAPITAL)
-        pairs = self.words[:-1] * np.uint64(31) + self.words[1:]
-        triples = pairs[:-1] * np.uint64(31) + self.words[2:]
         return {
             "symbol_characters": count(_SYMBOL) / (len(self._classes) - count(_SPACE)),
             "words_ending_in_symbol": np.count_nonzero(self._last == _SYMBOL) / words,
-            "irregular_words": np.count_nonzero(symbolic | shouted | self._echoes) / words,
+            "irregular_words": np.count_nonzero(symbolic | shouted | self._repeats) / words,
             "capital_letters": count(_CAPITAL) / max(count(_CAPITAL) + count(_LETTER), 1),
             "shouted_words": np.count_nonzero(shouted) / words,
             "words_echoing_a_neighbor": np.count_nonzero(self._echoes) / words,
-            "commonest_word": np.unique(self.words, return_counts=True)[1].max() / words,
-            "repeated_word_pairs": _repeated_share(pairs),
-            "repeated_word_triples": _repeated_share(triples),
+            "commonest_word": self._commonest / words,
+            "repeated_word_pairs": self._repeated_pairs / (words - 1),
+            "repeated_word_triples": self._repeated_triples / (words - 2),
         }
 
 
-def _repeated_share(hashes: np.ndarray) -> float:
+def _repeat_count(hashes: np.ndarray) -> int:
     ordered = np.sort(hashes)
-    return np.count_nonzero(ordered[1:] == ordered[:-1]) / len(ordered)
+    return np.count_nonzero(ordered[1:] == ordered[:-1])
+
+
+def _seen_twice_before(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes, kind="stable")
+    seen = np.zeros(len(hashes), bool)
+    seen[order[2:]] = hashes[order[2:]] == hashes[order[:-2]]
+    return seen

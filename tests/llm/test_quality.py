@@ -18,6 +18,10 @@ SPOILED = [
     for kind, spoil in enumerate([str.upper, "{}###".format, "{} |".format, lambda _: "buy now"])
 ]
 
+# Spam made up for the test: plain phrases and whole sentences, over and over.
+REPEATED = [(2_000 + n, " ".join(words(n, n) * 30)) for n in (3, 4, 5, 8)]
+REPEATED += [(2_000 + n, " ".join([prose(n, n)] * times)) for n, times in [(12, 1_000), (30, 10)]]
+
 
 def test_it_agrees_with_the_true_labels(spark, small_dir):
     kept = {row.doc_id: row.kept for row in queries.quality_scores(spark, small_dir).collect()}
@@ -41,6 +45,12 @@ def test_only_junk_goes_even_with_a_small_sample(spark):
     assert_same_rows(drop_low_quality(corpus, model), with_extras(CLEAN))
 
 
+def test_repeated_plain_phrases_go_and_the_same_sentences_said_once_stay(spark):
+    good = CLEAN + [(n, prose(n, n)) for n in (12, 30)]
+    kept = drop_low_quality(documents(spark, good + SPOILED + REPEATED))
+    assert_same_rows(kept, with_extras(good))
+
+
 @pytest.mark.parametrize("rows", [[], CLEAN[:1], CLEAN, [(1, "Too short to vote on.")]])
 def test_a_corpus_without_junk_is_kept_whole(spark, rows):
     assert_same_rows(drop_low_quality(documents(spark, rows)), with_extras(rows))
