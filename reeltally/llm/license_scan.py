@@ -8,6 +8,9 @@ a coefficient of at least t, a passage must
   the rest. Texts and passages without any such telltale bigram are passed over.
 - have between t / (2 - t) and (2 - t) / t times as many bigrams. Templates are listed under every
   size that they allow, and a passage is joined with those listed under its own.
+
+A notice may also stand inside a longer sentence, so each template is compared with the windows of
+its own length too. By the first bound, only windows with enough of its bigrams need a look.
 """
 
 import json
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 from reeltally.llm.corpus import plain_words, spread, texts
 from reeltally.llm.license_templates import standard_templates
 from reeltally.operators.skew import balanced_join
-from reeltally.sources.scratch import materialize
+from reeltally.sources.lines import compute_once
+from reeltally.sources.scratch import Workspace, materialize
 
 # The templates are broadcast, so there is a limit to the characters that they may have together.
 MAX_TEMPLATE_CHARS = 16 << 20
@@ -46,69 +50,199 @@ def license_passages(
     of a license and a wording. Case, punctuation and the spelling "licence" do not count, so a text
     or template of fewer than two words matches nothing.
     """
-    if not 0 < min_dice <= 1:
-        raise ValueError("min_dice must be in (0, 1]")
-    wordings = _template_table(documents.sparkSession, templates)
-    ratio, size = min_dice / (2 - min_dice), F.size("wording")
-    least, most = F.ceil(size * ratio - _SLACK), F.floor(size / ratio + _SLACK)
-    sizes = wordings.select("template", F.explode(F.sequence(least, most)).alias("size"))
-    telltales = wordings.select(F.explode(F.slice("wording", 1, size - least + 1)).alias("bigram"))
-    telltales = telltales.agg(F.collect_set("bigram")).scalar()
+    wordings = _template_table(documents.sparkSession, templates, min_dice)
+    return _passage_matches(_telling_texts(documents, wordings), wordings, min_dice).drop("bigrams")
+
+
+def scan_licenses(
+    documents: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
+) -> DataFrame:
+    """For each row `doc_id`, its main `license` with its best `dice`, and all `licenses` found.
+
+    Licenses are found in the `license_passages`, and in windows of words anywhere in the text.
+    The main license is the one with the most matching bigrams, then the first by name. A document
+    without any, such as a null or empty one, has nulls and an empty list. Rows that share an id
+    all get the licenses of all their texts.
+    """
+    wordings = _template_table(documents.sparkSession, templates, min_dice)
+    with Workspace(documents.sparkSession) as work:
+        telling = spread(work.save(_telling_texts(documents, wordings)))
+        passages = work.save(_passage_matches(telling, wordings, min_dice).drop("passage"))
+        windows = _beyond_passages(_window_matches(telling, wordings, min_dice), passages)
+        evidence = materialize(
+            passages.unionByName(windows)
+            .groupBy("doc_id", "license")
+            .agg((-F.sum("shared")).alias("weakness"), F.max("dice").alias("dice"))
+            .select("doc_id", F.struct("weakness", "license", "dice").alias("found"))
+            .groupBy("doc_id")
+            .agg(F.sort_array(F.collect_list("found")).alias("found"))
+        )
+    rows = balanced_join(texts(documents).select("doc_id"), evidence, "doc_id", "left")
+    main = F.get("found", 0)
+    return rows.select(
+        "doc_id",
+        main["license"].alias("license"),
+        main["dice"].alias("dice"),
+        F.coalesce("found.license", F.array()).alias("licenses"),
+    )
+
 
-    def is_telling(bigrams: Column) -> Column:
-        return F.size(F.array_intersect(bigrams, telltales)) > 0
+def _telling_texts(documents: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The texts with a telltale bigram. A filter would be run before they are spread."""
+    telling = F.when(_is_telling(_bigrams(F.col("text")), wordings), F.array("text"))
+    return spread(texts(documents)).select("doc_id", F.explode(telling).alias("text"))
 
+
+def _passage_matches(telling: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """The `license_passages`, each with its distinct `bigrams`."""
+    sizes = wordings.select("template", F.explode(F.sequence("least", "most")).alias("size"))
     parts = [F.array("text"), *[F.split("text", separator) for separator in _SEPARATORS.values()]]
-    parts = F.when(is_telling(_bigrams(F.col("text"))), F.array_distinct(F.concat(*parts)))
     passages = (
-        spread(texts(documents))
-        .select("doc_id", F.explode(parts).alias("passage"))
+        telling.select("doc_id", F.explode(F.array_distinct(F.concat(*parts))).alias("passage"))
         .withColumn("bigrams", F.array_distinct(_bigrams(F.col("passage"))))
-        .where(is_telling(F.col("bigrams")))
+        .where(_is_telling(F.col("bigrams"), wordings))
         .withColumn("size", F.size("bigrams"))
     )
     matches = (
         passages.join(F.broadcast(sizes), "size")
         .join(F.broadcast(wordings), "template")
         .withColumn("shared", F.size(F.array_intersect("bigrams", "wording")))
-        .withColumn("dice", 2 * F.col("shared") / (F.col("size") + size))
+        .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.size("wording")))
         .where(F.col("dice") >= min_dice)
         .groupBy("doc_id", "bigrams", "license")
         .agg(F.min("passage").alias("passage"), F.max(F.struct("dice", "shared")).alias("best"))
     )
     place = F.rank().over(Window.partitionBy("doc_id", "bigrams").orderBy(F.desc("best.dice")))
     winners = matches.withColumn("place", place).where(F.col("place") == 1)
-    return winners.select("doc_id", "passage", "license", "best.*")
+    return winners.select("doc_id", "passage", "license", "best.*", "bigrams")
 
 
-def scan_licenses(
-    documents: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_dice: float = 0.8
-) -> DataFrame:
-    """For each row `doc_id`, its main `license` with its best `dice`, and all `licenses` found.
+def _window_matches(telling: DataFrame, wordings: DataFrame, min_dice: float) -> DataFrame:
+    """The best of overlapping windows, each with the `bigrams` that it shares with its template.
 
-    The main license is the one with the most matching bigrams, then the first by name. A document
-    without any, such as a null or empty one, has nulls and an empty list. Rows that share an id
-    all get the licenses of all their texts.
+    A window needs a bigram that names the license. Otherwise "This work is licensed under the"
+    would match however it goes on.
     """
-    evidence = (
-        license_passages(documents, templates, min_dice)
-        .groupBy("doc_id", "license")
-        .agg((-F.sum("shared")).alias("weakness"), F.max("dice").alias("dice"))
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("weakness", "license", "dice"))).alias("found"))
+
+    def window(start: Column) -> Column:
+        return F.array_distinct(F.slice("bigrams", start + 1, F.col("length")))
+
+    def fit(start: Column) -> Column:
+        shared = F.size(F.array_intersect(window(start), "wording"))
+        dice = 2 * shared / (F.size(window(start)) + F.size("wording"))
+        return F.struct(dice.alias("dice"), shared.alias("shared"))
+
+    def is_match(start: Column) -> Column:
+        return F.arrays_overlap(window(start), "naming") & (fit(start)["dice"] >= min_dice)
+
+    def described(start: Column) -> Column:
+        return F.struct(
+            start.alias("start"),
+            (start + F.col("length")).alias("end"),
+            fit(start).alias("fit"),
+            F.array_except("wording", window(start)).alias("missing"),
+        )
+
+    found = F.inline(F.transform(F.filter(_window_starts(), is_match), described))
+    matches = _template_hits(telling, wordings).select("doc_id", "text_hash", "template", found)
+    reach = wordings.agg(F.max("length")).first()[0] or 0
+    # Each template settles on its place first, so that a shifted window cannot oust a neighbor.
+    winners = _unbeaten(_unbeaten(matches, reach, "template"), reach)
+    return winners.join(F.broadcast(wordings), "template").select(
+        "doc_id", "license", "fit.*", F.array_except("wording", "missing").alias("bigrams")
     )
-    rows = balanced_join(texts(documents).select("doc_id"), materialize(evidence), "doc_id", "left")
-    main = F.get("found", 0)
-    return rows.select(
-        "doc_id",
-        main["license"].alias("license"),
-        main["dice"].alias("dice"),
-        F.coalesce("found.license", F.array()).alias("licenses"),
+
+
+def _template_hits(telling: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each text's `bigrams` with every template that it may hold, whose bigrams are at `hits`."""
+    rows = compute_once(telling, {"bigrams": _bigrams(F.col("text"))})
+    known = F.array_intersect("bigrams", _all_of(wordings, "wording"))
+    rows = compute_once(rows, {"known": known, "text_hash": F.xxhash64("text")}).drop("text")
+    names = wordings.select("template", F.explode("naming").alias("name"))
+    hits = F.transform("bigrams", lambda pair, at: F.when(F.array_contains("wording", pair), at))
+    candidates = (
+        rows.withColumn("name", F.explode("known"))
+        .join(F.broadcast(names), "name")
+        .join(F.broadcast(wordings), "template")
+        .where(F.col("name") == F.array_min(F.array_intersect("naming", "known")))
+        .where(F.size(F.array_intersect("wording", "known")) >= F.col("least"))
     )
+    return compute_once(candidates, {"hits": F.array_compact(hits)})
 
 
-def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]] | None) -> DataFrame:
-    """Each `template`'s `license` and `wording`: its distinct bigrams, the likely rarest first."""
+def _window_starts() -> Column:
+    """Where the windows with `least` hits or more start, listed under the first hit of each."""
+
+    def starts(hit: Column, index: Column) -> Column:
+        needed = F.get("hits", index + F.col("least") - 1)
+        first = F.greatest(F.get("hits", index - 1) + 1, needed - F.col("length") + 1, F.lit(0))
+        last = F.least(hit, F.size("bigrams") - F.col("length"))
+        return F.when(needed.isNotNull() & (first <= last), F.sequence(first, last))
+
+    return F.flatten(F.array_compact(F.transform("hits", starts)))
+
+
+def _unbeaten(windows: DataFrame, reach: int, *keys: str) -> DataFrame:
+    """The windows, at most `reach` long, that overlap no better one of the same text and keys."""
+
+    def beats(rival: Column) -> Column:
+        overlaps = (rival["start"] < F.col("end")) & (F.col("start") < rival["end"])
+        return overlaps & (rival["fit"] > F.col("fit"))
+
+    in_text = Window.partitionBy("doc_id", "text_hash", *keys).orderBy("start")
+    nearby = in_text.rangeBetween(-reach, reach)
+    rivals = F.collect_set(F.struct("start", "end", "fit")).over(nearby)
+    return windows.withColumn("rivals", rivals).where(~F.exists("rivals", beats)).drop("rivals")
+
+
+def _beyond_passages(windows: DataFrame, passages: DataFrame) -> DataFrame:
+    """The distinct windows, less those whose bigrams all lie in a passage that matches as well."""
+    covered = (
+        (F.col("window.doc_id") == F.col("passage.doc_id"))
+        & (F.col("window.dice") <= F.col("passage.dice"))
+        & (F.size(F.array_except("window.bigrams", "passage.bigrams")) == 0)
+    )
+    return windows.distinct().alias("window").join(passages.alias("passage"), covered, "left_anti")
+
+
+def _is_telling(bigrams: Column, wordings: DataFrame) -> Column:
+    return F.size(F.array_intersect(bigrams, _all_of(wordings, "telltales"))) > 0
+
+
+def _all_of(wordings: DataFrame, bigrams: str) -> Column:
+    return wordings.select(F.explode(bigrams).alias("bigram")).agg(F.collect_set("bigram")).scalar()
+
+
+def _template_table(
+    spark: SparkSession, templates: Sequence[tuple[str, str]] | None, min_dice: float
+) -> DataFrame:
+    """The `_wordings` with their `telltales`, and the `least` and `most` bigrams of a match.
+
+    A template's `naming` bigrams are those of its own that the fewest licenses have.
+    """
+    if not 0 < min_dice <= 1:
+        raise ValueError("min_dice must be in (0, 1]")
+    wordings = _wordings(spark, templates)
+    licenses = F.size(F.collect_set("license").over(Window.partitionBy("bigram")))
+    naming = (
+        wordings.select("template", "license", F.explode("wording").alias("bigram"))
+        .withColumn("licenses", licenses)
+        .groupBy("template", "licenses")
+        .agg(F.collect_list("bigram").alias("naming"))
+        .groupBy("template")
+        .agg(F.min_by("naming", "licenses").alias("naming"))
+    )
+    ratio, size = min_dice / (2 - min_dice), F.size("wording")
+    least, most = F.ceil(size * ratio - _SLACK).cast("int"), F.floor(size / ratio + _SLACK)
+    bounds = {"least": least, "most": most, "telltales": F.slice("wording", 1, size - least + 1)}
+    return materialize(wordings.join(naming, "template").withColumns(bounds))
+
+
+def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]] | None) -> DataFrame:
+    """Each `template`'s `license` and `wording`: its distinct bigrams, the likely rarest first.
+
+    `length` counts its bigrams with their repeats.
+    """
     templates = standard_templates() if templates is None else templates
     listed = json.dumps([{"license": name, "text": text} for name, text in templates])
     if len(listed) > MAX_TEMPLATE_CHARS:
@@ -122,7 +256,8 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]] |
 
     by_rarity = F.sort_array(F.transform(_word_pairs(F.col("row.text")), ranked), asc=False)
     wording = F.array_distinct(by_rarity["bigram"]).alias("wording")
-    return materialize(rows.select("template", "row.license", wording)).where(F.size("wording") > 0)
+    rows = rows.select("template", "row.license", wording, F.size(by_rarity).alias("length"))
+    return materialize(rows).where(F.size("wording") > 0)
 
 
 def _bigrams(text: Column) -> Column:

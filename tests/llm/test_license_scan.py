@@ -64,6 +64,26 @@ def test_licenses_wrapped_in_source_comments(spark):
     assert_same_rows(found, [(doc_id, name, 1.0) for doc_id, (name, *_) in enumerate(cases)])
 
 
+def test_notices_inside_longer_sentences(spark):
+    # All notices are made up for the test.
+    filler, reserved = " ".join(["and so on"] * 100), "LicenseRef-All-Rights-Reserved"
+    gpl = "work is licensed under the GNU General Public License, version"
+    cases = [
+        ("This library is released under the MIT License.", 1.0, ["MIT"]),
+        ("Copyright 2020 Acme, all rights reserved.", 1.0, [reserved]),
+        (f"{filler} this {gpl} 2 {filler}", 1.0, ["GPL-2.0"]),
+        (f"This {gpl} 3.\n{filler} an older {gpl} 2 {filler}", 1.0, ["GPL-3.0", "GPL-2.0"]),
+        (f"Released under the ISC License, all rights reserved {filler}", 1.0, ["ISC", reserved]),
+        (f"{filler} {full_text('MPL-2.0')[:-1]} {filler}", 1.0, ["MPL-2.0"]),
+        (f"{filler} {full_text('Unlicense').replace('software', 'code')}", 0.8, ["Unlicense"]),
+        (f"This work is licensed under the terms agreed with Acme {filler}", None, []),
+        (f"All rights {filler} rights reserved", None, []),
+    ]
+    found = scan_licenses(documents(spark, [(n, case[0]) for n, case in enumerate(cases)]))
+    expected = [(n, *case[1:]) for n, case in enumerate(cases)]
+    assert sorted(tuples(found.drop("license"))) == expected
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_bounds_lose_no_match(spark, min_dice):
     rng = random.Random(1)
