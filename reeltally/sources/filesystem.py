@@ -5,6 +5,8 @@ removes only folders that the running application has made itself.
 """
 
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -48,6 +50,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as source:
+        return all(source.read() == byte for byte in prefix)
+
+
+def concatenate(spark: SparkSession, parts: Sequence[str], path: str, prefix: bytes = b"") -> None:
+    """Stream `prefix` and the files into a new one, which readers see only once it is whole."""
+    folder, _, name = path.rpartition("/")
+    filesystem, hidden = _resolve(spark, f"{folder}/_{name}")
+    streams = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+    with closing(filesystem.create(hidden, False)) as target:
+        target.write(prefix)
+        for part in parts:
+            origin, location = _resolve(spark, part)
+            with closing(origin.open(location)) as source:
+                streams.copyBytes(source, target, 1 << 20)
+    if not filesystem.rename(hidden, _resolve(spark, path)[1]):
+        raise OSError(f"Could not publish {path}")
+
+
 def claim_new_folder(spark: SparkSession, path: str) -> None:
     """Note that this application is about to make the folder, and so may remove it later."""
     refuse_existing(spark, path)

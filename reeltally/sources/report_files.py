@@ -1,5 +1,6 @@
 """Reports as tab-separated text, without header or quoting. Existing folders are refused."""
 
+from codecs import BOM_UTF8
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -10,6 +11,13 @@ from pyspark.sql import functions as F
 
 from reeltally.functions.fields import split_plain, tsv_line
 from reeltally.operators.skew import balanced_join, fits_broadcast
+from reeltally.sources.filesystem import (
+    child_names,
+    concatenate,
+    create_marker,
+    refuse_existing,
+    starts_with,
+)
 from reeltally.sources.lines import (
     FILE_ORDER,
     SPLIT,
@@ -19,7 +27,7 @@ from reeltally.sources.lines import (
     read_lines,
     with_position,
 )
-from reeltally.sources.scratch import materialize
+from reeltally.sources.scratch import Workspace, materialize
 
 
 @dataclass(frozen=True)
@@ -64,21 +72,24 @@ def write_sorted_report(
 ) -> None:
     """Write the rows in order, as files that continue each other by name or as a single file.
 
-    A single file has a single writer, which sorts the rows itself. Otherwise the sort is parallel.
+    The sort is parallel, unless a single file is wanted of rows within the broadcast limit.
     """
-    # Equal lines may stand in any order, and telling them apart lets a crowd of them span ranges.
-    rows = rows.select(*layout.columns, F.spark_partition_id().alias("_origin"))
-    sort = rows.repartition(1).sortWithinPartitions if single_file else rows.orderBy
-    write_report(sort(*(order or layout.order), "_origin"), layout, folder)
+    rows, order = rows.select(*layout.columns), order or layout.order
+    if not single_file:
+        write_report(_in_ranges(rows, order), layout, folder)
+        return
+    with Workspace(rows.sparkSession) as work:
+        # Estimates for joins are far too high. Stored, the rows have their true size.
+        _write_single_file(rows if fits_broadcast(rows) else work.save(rows), layout, folder, order)
 
 
 def sort_saved_report(
     spark: SparkSession, layout: ReportLayout, path: str, folder: str, *, single_file: bool
 ) -> None:
-    """`write_sorted_report` of a saved report. A single writer reads it without a shuffle."""
+    """`write_sorted_report` of a saved report, whose size is known from its files."""
     rows = read_report(spark, layout, path)
     if single_file:
-        write_report(rows.coalesce(1).sortWithinPartitions(*layout.order), layout, folder)
+        _write_single_file(rows, layout, folder, layout.order)
     else:
         write_sorted_report(rows, layout, folder, single_file=False)
 
@@ -113,6 +124,33 @@ def read_sorted_report(spark: SparkSession, layout: ReportLayout, path: str) ->
     return rows.coalesce(1).sortWithinPartitions(*FILE_ORDER).select(place, *layout.columns)
 
 
+def _in_ranges(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    # Equal lines may stand in any order, and telling them apart lets a crowd of them span ranges.
+    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
+
+
+def _write_single_file(
+    rows: DataFrame, layout: ReportLayout, folder: str, order: Sequence[str | Column]
+) -> None:
+    """A large report is sorted and printed in parallel, and only its bytes are joined in turn."""
+    if fits_broadcast(rows):
+        write_report(rows.coalesce(1).sortWithinPartitions(*order), layout, folder)
+        return
+    spark = rows.sparkSession
+    refuse_existing(spark, folder)
+    with Workspace(spark) as work:
+        ranges = work.new_path()
+        lines = _in_ranges(rows, order).select(layout.line())
+        lines.write.options(maxRecordsPerFile=0, compression="none").text(ranges)
+        names = [name for name in child_names(spark, ranges) if name.startswith("part-")]
+        names.sort(key=lambda name: int(name.split("-")[1]))
+        parts = [f"{ranges}/{name}" for name in names]
+        # Readers drop a byte order mark that opens a file, so text that starts with one gets two.
+        mark = BOM_UTF8 if starts_with(spark, parts[0], BOM_UTF8) else b""
+        concatenate(spark, parts, f"{folder}/{names[0]}", mark)
+    create_marker(spark, f"{folder}/_SUCCESS")
+
+
 def _numbered_by_split(rows: DataFrame, layout: ReportLayout) -> DataFrame:
     """Each split numbers its own rows, and only the splits' sizes are collected.
 

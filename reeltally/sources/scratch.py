@@ -66,9 +66,13 @@ class Workspace:
         self.spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark), "work")
 
+    def new_path(self) -> str:
+        """An unused path, whose contents last until the end of the block."""
+        return f"{self._folder.path}/{unique_name('table')}"
+
     def save(self, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Like `materialize`, but only until the end of the block."""
-        return write_parquet(rows, f"{self._folder.path}/{unique_name('table')}", schema)
+        return write_parquet(rows, self.new_path(), schema)
 
     def save_all(self, *tables: DataFrame) -> list[DataFrame]:
         """Save tables that do not depend on each other, all at once."""

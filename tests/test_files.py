@@ -4,6 +4,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from reeltally.sources.csv_records import MOVIES_CSV, scan_csv, write_csv
 from reeltally.sources.lines import (
@@ -18,6 +19,7 @@ from reeltally.sources.report_files import (
     TOP_RATED_REPORT,
     read_report,
     read_sorted_report,
+    sort_saved_report,
     write_report,
     write_sorted_report,
 )
@@ -79,6 +81,35 @@ def test_a_sorted_report_reads_back_in_order(spark_at_scale, tmp_path_factory, r
     assert tuples(read_sorted_report(spark_at_scale, TOP_RATED_REPORT, folder)) == expected
 
 
+@pytest.mark.parametrize("saved", [False, True])
+def test_a_large_single_file_is_sorted_in_parallel(spark_at_scale, tmp_path, monkeypatch, saved):
+    rows = [(f"\N{BYTE ORDER MARK}{n * 7 % 300:03d}", 4.5, n) for n in range(300)]
+    report, layout = frame(spark_at_scale, REPORT_ROWS, rows), TOP_RATED_REPORT
+    unsorted, folder = str(tmp_path / "unsorted"), str(tmp_path / "sorted")
+    write_report(report, layout, unsorted)
+    lines_per_task, write = [], DataFrameWriter.text
+
+    def recording(writer, path):
+        write(writer, path)
+        parts = part_files(path.removeprefix("file:"))
+        lines_per_task.extend(part.read_bytes().count(b"\n") for part in parts)
+
+    monkeypatch.setattr(DataFrameWriter, "text", recording)
+    if saved:
+        sort_saved_report(spark_at_scale, layout, unsorted, folder, single_file=True)
+    else:
+        write_sorted_report(report, layout, folder, single_file=True)
+    assert max(lines_per_task) < len(rows) / 2 and len(part_files(folder)) == 1
+    expected = [(place, *row) for place, row in enumerate(sorted(rows), 1)]
+    assert tuples(read_sorted_report(spark_at_scale, layout, folder)) == expected
+
+
+def test_a_report_without_rows_is_one_empty_file(spark_at_scale, tmp_path):
+    rows, folder = frame(spark_at_scale, REPORT_ROWS, []), str(tmp_path / "sorted")
+    write_sorted_report(rows, TOP_RATED_REPORT, folder, single_file=True)
+    assert [part.read_bytes() for part in part_files(folder)] == [b""]
+
+
 def test_a_title_may_open_a_file_with_a_byte_order_mark(spark, tmp_path):
     rows = [("\N{BYTE ORDER MARK}A", 4.5, count) for count in range(5)]
     write_report(frame(spark, REPORT_ROWS, rows), TOP_RATED_REPORT, str(tmp_path / "report"))
