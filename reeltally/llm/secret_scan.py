@@ -25,14 +25,14 @@ from reeltally.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
-    """A match is a secret if its `group` has at least `min_length` characters."""
+    """A whole match is a secret's span if its `group` has at least `min_length` characters."""
 
     pattern: str
     group: int
     min_length: int
 
 
-# The known forms: a value assigned to a telling name, a cloud access key id, a long hex string.
+# The known forms: a telling name with its assigned value, a cloud access key id, a long hex string.
 RULES = {
     "assign": Rule(
         r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -113,7 +113,7 @@ def doubt_limit(trials: Counter, length_class: int, false_discovery_rate: float)
 
 def _findings(text: str) -> dict[str, list[tuple]]:
     spans = [
-        (kind, *match.span(rule.group), None, None)
+        (kind, *match.span(), None, None)
         for kind, rule in RULES.items()
         for match in re.finditer(rule.pattern, text)
         if len(match[rule.group]) >= rule.min_length

@@ -44,7 +44,7 @@ def test_known_forms_match_their_patterns(spark_at_scale, tiny_dir, tmp_path):
     expected = []
     for doc_id, text in named(rows):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(KNOWN_FORMS)
             for match in pattern.finditer(text)
             if len(match[group]) >= least
@@ -54,7 +54,14 @@ def test_known_forms_match_their_patterns(spark_at_scale, tiny_dir, tmp_path):
 
     found = queries.secret_spans(spark_at_scale, str(tmp_path)).collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
-    assert "assign:6:30,hex:6:30,assign:82:110,access:82:110,hex:86:110" in {r.spans for r in found}
+    assert "assign:0:30,hex:6:30,assign:75:110,access:82:110,hex:86:110" in {r.spans for r in found}
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    # Made up for the test.
+    rows = [(1, "my Password = 'abcdef'"), (2, "my Password = 'abcde'")]
+    spans = dict(find_secrets(documents(spark, rows)).collect())
+    assert spans == {1: [("assign", 3, 21)], 2: []}
 
 
 def test_random_tokens_are_found_and_long_words_are_not(spark):

@@ -10,7 +10,7 @@ from reeltally.sources.filesystem import unique_name
 from reeltally.sources.tables import MOVIES, RATINGS
 from reeltally.sources.warehouse import LARGE_REVIEWS_TABLE, MOVIES_TABLE, REVIEWS_TABLE, Warehouse
 from tests import edge_cases
-from tests.support import assert_same_rows, frame, tuples, write_lines, written_text
+from tests.support import assert_same_rows, frame, part_files, tuples, write_lines, written_text
 from tests.test_reports import EXPECTED
 
 
@@ -47,6 +47,15 @@ def test_exported_ratings_keep_every_row_and_number(spark, warehouse, tmp_path):
     assert set(tuples(warehouse.read(LARGE_REVIEWS_TABLE))) == set(rows)
 
 
+def test_a_load_takes_less_than_half_the_space_of_its_text(warehouse, tmp_path):
+    rows = [(n, n % 100, 3.5, 1_600_000_000 + n) for n in range(5_000)]
+    source = tmp_path / "ratings.csv"
+    lines = ["header", *(",".join(map(str, row)) for row in rows)]
+    warehouse.load(REVIEWS_TABLE, write_lines(source, lines))
+    assert_same_rows(warehouse.read(REVIEWS_TABLE), rows)
+    assert 0 < sum(file.stat().st_size for file in part_files(tmp_path)) < source.stat().st_size / 2
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="database name"):
         Warehouse(spark, "a`.`b")
