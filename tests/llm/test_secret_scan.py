@@ -64,6 +64,15 @@ def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
     assert spans == {1: [("assign", 3, 21)], 2: []}
 
 
+def test_the_digest_orders_an_assignment_by_where_its_name_starts(spark, tmp_path):
+    # Made up for the test: an assignment within an access key id, after a character of four bytes.
+    text = f"\N{FERRIS WHEEL} AKIA{'X' * 11}TOKEN={'0' * 24}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "access:2:22,assign:17:47,hex:23:47"
+    found = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert found == [(1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_random_tokens_are_found_and_long_words_are_not(spark):
     rng, rows, planted = random.Random(7), [], set()
     for doc_id in range(300):
