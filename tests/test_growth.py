@@ -10,6 +10,7 @@ import pytest
 from reeltally.functions.ratings import Thresholds
 from reeltally.jobs.merges import as_vote_changes
 from reeltally.jobs.vote_scores import VoteScores
+from reeltally.models.holdout import hold_out_latest
 from reeltally.models.rating_prediction import predict_scores
 from reeltally.models.recommender import ClusterRecommender
 from reeltally.models.taste_segments import taste_segments
@@ -200,3 +201,21 @@ def test_any_scores_reach_their_pairs_unchanged(spark, levels):
     measures = {"xy": Measure("sum", ["rating", "partner_rating"])}
     pairs = movie_pairs(frame(spark, RATINGS, rows), 1, measures)
     assert_same_rows(pairs.select("xy"), [(sum((n + 3) ** -2 for n in range(levels)),)])
+
+
+def test_recommending_shuffles_no_offers_whatever_the_broadcast_limit(at_scale, cost):
+    users = materialize(at_scale.selectExpr("user_id", "-user_id AS tag").distinct())
+    model = ClusterRecommender(clusters=4, min_gain=1)
+
+    def check():
+        tags = model.recommend(at_scale, users, keep=["tag"]).select("user_id", "tag")
+        assert_same_rows(tags, [(user, -user) for user in range(USERS)] * model.limit)
+
+    assert cost(check)["shuffled"] < 3 * LINKS
+
+
+def test_a_user_in_several_slices_gives_up_only_their_latest_row(lopsided):
+    pairs = lopsided.distinct()
+    training, held_out = hold_out_latest(pairs)
+    assert_same_rows(held_out.select("user_id", "movie_id"), [(0, 29)])
+    assert_same_rows(training, [row for row in tuples(pairs) if row[:2] != (0, 29)])
