@@ -86,6 +86,13 @@ def cost(spark, tmp_path):
     return measure
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """The ratings are then several times what one task or block may hold."""
+    monkeypatch.setattr("reeltally.session.TASK_BYTES", 15_000)
+    monkeypatch.setattr("reeltally.operators.blocks.BLOCK_LINKS", LINKS // 6)
+
+
 def assert_same_in_small_blocks(monkeypatch, compute):
     whole = tuples(compute())
     monkeypatch.setattr("reeltally.operators.blocks.BLOCK_LINKS", 30)
@@ -219,3 +226,7 @@ def test_a_user_in_several_slices_gives_up_only_their_latest_row(lopsided):
     training, held_out = hold_out_latest(pairs)
     assert_same_rows(held_out.select("user_id", "movie_id"), [(0, 29)])
     assert_same_rows(training, [row for row in tuples(pairs) if row[:2] != (0, 29)])
+
+
+def test_offsets_take_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
+    assert cost(lambda: networks.bias_adjusted_scores(ratings, 2))["largest_task"] < LINKS / 4
