@@ -230,3 +230,7 @@ def test_a_user_in_several_slices_gives_up_only_their_latest_row(lopsided):
 
 def test_offsets_take_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
     assert cost(lambda: networks.bias_adjusted_scores(ratings, 2))["largest_task"] < LINKS / 4
+
+
+def test_influence_takes_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
+    assert cost(lambda: networks.movie_influence_rank(ratings, 1))["largest_task"] < LINKS / 4
