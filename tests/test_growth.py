@@ -11,7 +11,7 @@ from reeltally.functions.ratings import Thresholds
 from reeltally.jobs.merges import as_vote_changes
 from reeltally.jobs.vote_scores import VoteScores
 from reeltally.models.holdout import hold_out_latest
-from reeltally.models.rating_prediction import predict_scores
+from reeltally.models.rating_prediction import predict_latest_votes, predict_scores
 from reeltally.models.recommender import ClusterRecommender
 from reeltally.models.taste_segments import taste_segments
 from reeltally.operators.communities import find_communities
@@ -234,3 +234,7 @@ def test_offsets_take_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks)
 
 def test_influence_takes_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
     assert cost(lambda: networks.movie_influence_rank(ratings, 1))["largest_task"] < LINKS / 4
+
+
+def test_holding_votes_out_does_not_shuffle_them_again(at_scale, cost):
+    assert cost(lambda: predict_latest_votes(at_scale))["shuffled"] < 3 * LINKS
