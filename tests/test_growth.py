@@ -14,6 +14,7 @@ from reeltally.models.holdout import hold_out_latest
 from reeltally.models.rating_prediction import predict_latest_votes, predict_scores
 from reeltally.models.recommender import ClusterRecommender
 from reeltally.models.taste_segments import taste_segments
+from reeltally.operators import communities
 from reeltally.operators.communities import find_communities
 from reeltally.operators.cooccurrence import movie_pairs
 from reeltally.operators.list_totals import Measure
@@ -22,7 +23,7 @@ from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import MOVIES, RATINGS
 from reeltally.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples
 
 USERS, MOVIE_COUNT, LINKS = 1_000, 100, 20_000
 
@@ -238,3 +239,17 @@ def test_influence_takes_more_tasks_as_the_ratings_grow(ratings, cost, small_tas
 
 def test_holding_votes_out_does_not_shuffle_them_again(at_scale, cost):
     assert cost(lambda: predict_latest_votes(at_scale))["shuffled"] < 3 * LINKS
+
+
+def test_a_sweep_shuffles_the_ties_once(spark, monkeypatch):
+    plans, move = [], communities._move
+
+    def watched(*arguments):
+        moved = move(*arguments)
+        plans.append(physical_plan(moved))
+        return moved
+
+    monkeypatch.setattr(communities, "_move", watched)
+    rows = [(node, node ^ 1, 1.0) for node in range(8)]
+    find_communities(frame(spark, "node BIGINT, neighbor BIGINT, weight DOUBLE", rows), patience=1)
+    assert {plan.split("FlatMapCoGroups")[0].count("Exchange") for plan in plans} == {1}
