@@ -253,3 +253,8 @@ def test_a_sweep_shuffles_the_ties_once(spark, monkeypatch):
     rows = [(node, node ^ 1, 1.0) for node in range(8)]
     find_communities(frame(spark, "node BIGINT, neighbor BIGINT, weight DOUBLE", rows), patience=1)
     assert {plan.split("FlatMapCoGroups")[0].count("Exchange") for plan in plans} == {1}
+
+
+def test_reputations_take_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
+    moved = cost(lambda: networks.reputation_weighted_scores(ratings, 1))
+    assert moved["largest_task"] < LINKS / 4
