@@ -4,17 +4,14 @@
 that of the rows, since the type decides the hash.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.operators.key_filter import KEYS_PER_WORD, MOST_WORDS, sift
 from reeltally.operators.skew import balanced_join, fits_broadcast
 
 # The filter is a table of 64-bit words. It grows with the keys, but only between these bounds.
-_LEAST_WORDS, _MOST_WORDS = 1 << 17, 1 << 21
-_KEYS_PER_WORD = 8
-_BITS_PER_KEY = 3
+_LEAST_WORDS, _MOST_WORDS = 1 << 17, MOST_WORDS
 
 # With more keys than this, the filter would let too many rows pass to be worth applying.
 _MOST_KEYS = 24 * _MOST_WORDS
@@ -44,16 +41,4 @@ def _sifted(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, Da
     keys = lookup.count()
     if keys > _MOST_KEYS:
         return rows, rows.where(F.lit(False))
-    word, mask = _bits_of(F.col(key), min(max(keys // _KEYS_PER_WORD, _LEAST_WORDS), _MOST_WORDS))
-    words = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(words, all_set, "left_semi"), rows.join(words, all_set, "left_anti")
-
-
-def _bits_of(key: Column, words: int) -> tuple[Column, Column]:
-    """The word that holds a key's bits, and those bits."""
-    hashed = F.xxhash64(key)
-    places = [F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    return F.pmod(F.shiftright(hashed, 32), F.lit(words)), mask
+    return sift(rows, lookup, [key], min(max(keys // KEYS_PER_WORD, _LEAST_WORDS), _MOST_WORDS))

@@ -258,3 +258,15 @@ def test_a_sweep_shuffles_the_ties_once(spark, monkeypatch):
 def test_reputations_take_more_tasks_as_the_ratings_grow(ratings, cost, small_tasks):
     moved = cost(lambda: networks.reputation_weighted_scores(ratings, 1))
     assert moved["largest_task"] < LINKS / 4
+
+
+def test_a_lookup_too_large_to_broadcast_does_not_shuffle_the_table(at_scale, cost, tmp_path):
+    store = VersionedFolder(at_scale.sparkSession, str(tmp_path / "store"))
+    table = KeyedTable(store, "t", RATINGS, ["user_id", "movie_id"], ["rated_at"])
+    with store.commit() as version:
+        table.upsert(version, at_scale)
+    wanted = materialize(at_scale.where("rated_at % 25 = 0"))
+    moved = cost(lambda: assert_same_rows(table.read(wanted), tuples(wanted)))
+    assert moved["shuffled"] < LINKS / 4
+    narrow = wanted.selectExpr("int(user_id) AS user_id", "movie_id")
+    assert_same_rows(table.read(narrow), tuples(wanted))
