@@ -17,8 +17,9 @@ from reeltally.models.taste_segments import taste_segments
 from reeltally.operators import communities
 from reeltally.operators.communities import find_communities
 from reeltally.operators.cooccurrence import movie_pairs
-from reeltally.operators.list_totals import Measure
+from reeltally.operators.list_totals import Measure, selected_totals_in_place
 from reeltally.plans import networks, trends
+from reeltally.plans.affinity import movie_score_correlation
 from reeltally.sources.keyed import KeyedTable
 from reeltally.sources.scratch import materialize
 from reeltally.sources.tables import MOVIES, RATINGS
@@ -270,3 +271,17 @@ def test_a_lookup_too_large_to_broadcast_does_not_shuffle_the_table(at_scale, co
     assert moved["shuffled"] < LINKS / 4
     narrow = wanted.selectExpr("int(user_id) AS user_id", "movie_id")
     assert_same_rows(table.read(narrow), tuples(wanted))
+
+
+def test_a_partner_and_its_score_are_sorted_as_one_narrow_integer(spark, monkeypatch):
+    arrays = []
+
+    def watched(lists, *arguments):
+        arrays.extend(kind for _, kind in lists.dtypes if kind.startswith("array"))
+        return selected_totals_in_place(lists, *arguments)
+
+    monkeypatch.setattr("reeltally.operators.cooccurrence.selected_totals_in_place", watched)
+    rows = [(u, m, u + 1.0 if m == 1 else 5.0 - u, 1) for u in range(4) for m in (1, 2)]
+    pairs = movie_score_correlation(frame(spark, RATINGS, rows), raters_above=3)
+    assert_same_rows(pairs, [(1, 2, 4, -1.0)])
+    assert arrays == ["array<int>"]
