@@ -18,6 +18,7 @@ from reeltally.operators import communities
 from reeltally.operators.communities import find_communities
 from reeltally.operators.cooccurrence import movie_pairs
 from reeltally.operators.list_totals import Measure, selected_totals_in_place
+from reeltally.operators.ordering import with_running_totals
 from reeltally.plans import networks, trends
 from reeltally.plans.affinity import movie_score_correlation
 from reeltally.sources.keyed import KeyedTable
@@ -285,3 +286,9 @@ def test_a_partner_and_its_score_are_sorted_as_one_narrow_integer(spark, monkeyp
     pairs = movie_score_correlation(frame(spark, RATINGS, rows), raters_above=3)
     assert_same_rows(pairs, [(1, 2, 4, -1.0)])
     assert arrays == ["array<int>"]
+
+
+def test_the_borders_of_ranges_are_found_without_sorting_their_rows(ratings):
+    amounts = {"total": ratings["rating"]}
+    plan = physical_plan(with_running_totals(ratings, ["movie_id"], ["user_id"], amounts))
+    assert "HashAggregate" in plan.split("partial_min")[1].split("FileScan")[0]
