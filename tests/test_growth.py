@@ -19,6 +19,7 @@ from reeltally.operators.communities import find_communities
 from reeltally.operators.cooccurrence import movie_pairs
 from reeltally.operators.list_totals import Measure, selected_totals_in_place
 from reeltally.operators.ordering import with_running_totals
+from reeltally.operators.skew import balanced_join, in_even_tasks
 from reeltally.plans import networks, trends
 from reeltally.plans.affinity import movie_score_correlation
 from reeltally.sources.keyed import KeyedTable
@@ -292,3 +293,26 @@ def test_the_borders_of_ranges_are_found_without_sorting_their_rows(ratings):
     amounts = {"total": ratings["rating"]}
     plan = physical_plan(with_running_totals(ratings, ["movie_id"], ["user_id"], amounts))
     assert "HashAggregate" in plan.split("partial_min")[1].split("FileScan")[0]
+
+
+def test_genres_too_large_to_broadcast_are_joined_in_bounded_tasks(at_scale, cost, monkeypatch):
+    rows = [(movie, "", f"{movie % 7}|{movie % 5}") for movie in range(MOVIE_COUNT)]
+    movies = frame(at_scale.sparkSession, MOVIES, rows)
+    whole = tuples(taste_segments(movies, at_scale))
+    monkeypatch.setattr("reeltally.session.TASK_BYTES", 2_000)
+    moved = cost(lambda: assert_same_rows(taste_segments(movies, at_scale), whole))
+    assert moved["largest_task"] < LINKS / 4
+
+
+def test_a_hot_key_gets_more_slices_as_a_join_gets_more_tasks(spark_at_scale, cost):
+    rows = [(n % 2 * (n % 1_000), n) for n in range(LINKS)]
+    facts = frame(spark_at_scale, "id BIGINT, n BIGINT", rows)
+    joined = balanced_join(facts, spark_at_scale.range(1_000), "id", tasks=60)
+    assert cost(lambda: assert_same_rows(joined, rows))["largest_task"] < LINKS / 16
+
+
+def test_a_hot_key_gets_more_slices_as_its_table_grows(spark, cost, monkeypatch):
+    rows = [(n % 2 * n, n) for n in range(LINKS)]
+    monkeypatch.setattr("reeltally.session.TASK_BYTES", 2_000)
+    dealt = in_even_tasks(materialize(frame(spark, "id BIGINT, n BIGINT", rows)), ["id"])
+    assert cost(lambda: assert_same_rows(dealt, rows))["largest_task"] < LINKS / 16
