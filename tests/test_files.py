@@ -143,6 +143,17 @@ def test_restored_files_keep_their_names_and_order_across_pieces(spark_with_tiny
     )
 
 
+def test_gzipped_pieces_lose_only_the_first_line_of_a_file(spark_with_tiny_splits, tmp_path):
+    texts = ["", "second", "\N{BYTE ORDER MARK}opens a piece", "long " * 200, "", "last"]
+    rows = [(name, no, line) for name in ("a.csv", "b.gz") for no, line in enumerate(texts, 1)]
+    archive = frame(spark_with_tiny_splits, LINE_ARCHIVE, rows[::-1])
+    folder = restore_files(archive, str(tmp_path), 2, gzipped=True)
+    assert_same_rows(
+        read_past_first_lines(spark_with_tiny_splits, folder).select("file_name", "line"),
+        [(name, line) for name, no, line in rows if no > 1],
+    )
+
+
 @pytest.mark.parametrize("most_tasks", [1, 1_000])
 def test_only_the_first_line_of_each_file_is_dropped(spark_with_tiny_splits, tmp_path, most_tasks):
     spark_with_tiny_splits.conf.set("spark.sql.files.maxPartitionNum", most_tasks)

@@ -9,6 +9,7 @@ import pytest
 
 from reeltally.functions.ratings import Thresholds
 from reeltally.jobs.merges import as_vote_changes
+from reeltally.jobs.queries import warehouse_load_job
 from reeltally.jobs.vote_scores import VoteScores
 from reeltally.models.holdout import hold_out_latest
 from reeltally.models.rating_prediction import predict_latest_votes, predict_scores
@@ -23,10 +24,11 @@ from reeltally.operators.skew import balanced_join, in_even_tasks
 from reeltally.plans import networks, trends
 from reeltally.plans.affinity import movie_score_correlation
 from reeltally.sources.keyed import KeyedTable
+from reeltally.sources.lines import read_lines, restore_files
 from reeltally.sources.scratch import materialize
-from reeltally.sources.tables import MOVIES, RATINGS
+from reeltally.sources.tables import LINE_ARCHIVE, MOVIES, RATINGS
 from reeltally.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, frame, physical_plan, tuples
+from tests.support import assert_same_rows, frame, physical_plan, tuples, write_data_dir
 
 USERS, MOVIE_COUNT, LINKS = 1_000, 100, 20_000
 
@@ -83,6 +85,7 @@ def cost(spark, tmp_path):
                 totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 totals["bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 totals["written"] += task["Output Metrics"]["Records Written"]
+                totals["written_bytes"] += task["Output Metrics"]["Bytes Written"]
                 received = task["Shuffle Read Metrics"]["Total Records Read"]
                 totals["largest_task"] = max(totals["largest_task"], received)
         return totals
@@ -316,3 +319,24 @@ def test_a_hot_key_gets_more_slices_as_its_table_grows(spark, cost, monkeypatch)
     monkeypatch.setattr("reeltally.session.TASK_BYTES", 2_000)
     dealt = in_even_tasks(materialize(frame(spark, "id BIGINT, n BIGINT", rows)), ["id"])
     assert cost(lambda: assert_same_rows(dealt, rows))["largest_task"] < LINKS / 16
+
+
+def test_restoring_files_takes_more_tasks_as_the_archive_grows(spark, cost, monkeypatch, tmp_path):
+    rows = [(f"{n % 25}.csv", n // 25 + 1, f"line {n}") for n in range(5_000)]
+    archive, folder = materialize(frame(spark, LINE_ARCHIVE, rows)), str(tmp_path / "files")
+    monkeypatch.setattr("reeltally.session.TASK_BYTES", 1_000)
+    assert cost(lambda: restore_files(archive, folder))["largest_task"] < len(rows) / 4
+    restored = read_lines(spark, folder).select("file_name", "line")
+    assert_same_rows(restored, [(name, line) for name, _, line in rows])
+
+
+def test_restoring_and_loading_twice_write_less_than_the_text_once(spark, cost, tmp_path):
+    lines = ["header", *(f"{n // 50},{n % 100},3.5,{1_600_000_000 + n}" for n in range(5_000))]
+    archive = [("ratings.csv", no, line) for no, line in enumerate(lines, 1)]
+    folder = write_data_dir(tmp_path, {"rating_lines": archive})
+
+    def check():
+        figures = warehouse_load_job(spark, folder).where("table_name = 'reviews'")
+        assert_same_rows(figures, [("reviews", 5_000, 100, 0, 0, 17_500.0)])
+
+    assert cost(check)["written_bytes"] < sum(map(len, lines))
